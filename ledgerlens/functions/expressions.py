@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact money arithmetic: amounts are summed as decimals so totals do not
-# depend on partition order (float sums do), which keeps ranks, ties and
-# zero-variance tests reproducible.
-MONEY = "decimal(18,4)"
+# Exact money arithmetic: amounts are summed as whole numbers of 1/10000 of
+# a currency unit (a 64-bit sum), so totals do not depend on partition order
+# as float sums do; ranks, ties and zero-variance tests stay reproducible,
+# and the sum runs as fast as a float sum inside generated code.
+UNITS_PER_MONEY = 10000.0
 
 # Texts that the loaders read as a missing value.
 NULL_TOKENS = ["N/A", "NA", "NaN", "nan", "null", "NULL", "None", "n/a"]
@@ -29,24 +30,34 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money(c: str | Column) -> Column:
-    """The value as an exact decimal, for sums."""
-    return col(c).cast(MONEY)
+def units(c: str | Column) -> Column:
+    """The value as a whole number of 1/10000 units, for exact sums."""
+    return F.rint(col(c) * F.lit(UNITS_PER_MONEY)).cast("bigint")
+
+
+def from_units(c: str | Column) -> Column:
+    """A sum of units back as a value."""
+    return col(c) / F.lit(UNITS_PER_MONEY)
+
+
+def usum(c: str | Column) -> Column:
+    """Exact sum in units; null when there are no values."""
+    return F.sum(units(c))
 
 
 def dsum(c: str | Column) -> Column:
-    """Exact decimal sum; null when there are no values."""
-    return F.sum(money(c))
+    """Exact sum as a value; null when there are no values."""
+    return from_units(usum(c))
 
 
 def xsum(c: str | Column) -> Column:
-    """Exact sum of the non-null values as a double, 0 when there are none."""
-    return F.coalesce(F.sum(money(c)), F.lit(0).cast(MONEY)).cast("double")
+    """Exact sum of the non-null values, 0 when there are none."""
+    return F.coalesce(dsum(c), F.lit(0.0))
 
 
 def xmean(c: str | Column) -> Column:
     """Mean of the non-null values derived from the exact sum; null when none."""
-    return F.try_divide(F.sum(money(c)), F.count(col(c))).cast("double")
+    return F.try_divide(usum(c), F.count(col(c))) / F.lit(UNITS_PER_MONEY)
 
 
 def rnd(c: str | Column, places: int) -> Column:

@@ -13,15 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import MONEY, earliest_by, rnd
+from ledgerlens.functions.expressions import earliest_by, from_units, rnd, usum
 
 YEAR = ("year",)
 
 
 def category_months(lines: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
-    """``(keys, category, month)`` with exact revenue (decimal) and line count."""
+    """``(keys, category, month)`` with exact revenue (in units) and line count."""
     return lines.groupBy(*keys, "category", "month").agg(
-        F.coalesce(F.sum(F.col("amount").cast(MONEY)), F.lit(0).cast(MONEY)).alias("revenue_dec"),
+        F.coalesce(usum("amount"), F.lit(0).cast("bigint")).alias("revenue_units"),
         F.count(F.lit(1)).alias("records"))
 
 
@@ -32,9 +32,9 @@ def top_categories(lines: DataFrame, n: int = 5, keys: Sequence[str] = YEAR,
     (1 place), months of lowest and highest revenue and line count."""
     keys = list(keys)
     cm = (cat_months if cat_months is not None else category_months(lines, keys))
-    cm = cm.where(F.col("category").isNotNull()).withColumn("revenue", F.col("revenue_dec").cast("double"))
+    cm = cm.where(F.col("category").isNotNull()).withColumn("revenue", from_units("revenue_units"))
     per_cat = cm.groupBy(*keys, "category").agg(
-        F.sum("revenue_dec").alias("_total"),
+        F.sum("revenue_units").alias("_total"),
         F.avg("revenue").alias("avg_monthly"),
         F.stddev_samp("revenue").alias("std_monthly"),
         earliest_by("month", "revenue", largest=False).alias("min_month"),
@@ -49,8 +49,8 @@ def top_categories(lines: DataFrame, n: int = 5, keys: Sequence[str] = YEAR,
     avg, std = F.col("avg_monthly"), F.col("std_monthly")
     return ranked.select(
         *keys, "rank", "category",
-        F.col("_total").cast("double").alias("total_revenue"),
-        rnd(F.try_divide(F.col("_total"), F.when(F.col("_grand") != 0, F.col("_grand"))).cast("double") * 100.0,
+        from_units("_total").alias("total_revenue"),
+        rnd(F.try_divide(F.col("_total"), F.when(F.col("_grand") != 0, F.col("_grand"))) * 100.0,
             1).alias("pct_of_total"),
         "avg_monthly", "std_monthly",
         F.when(std.isNull(), F.lit(None).cast("double"))
@@ -66,11 +66,11 @@ def category_month_matrix(lines: DataFrame, n: int = 5, keys: Sequence[str] = YE
     cm = cat_months if cat_months is not None else category_months(lines, keys)
     top = top_categories(lines, n, keys, cm).select(*keys, "category")
     months = cm.select(*keys, "month").distinct()
-    sums = cm.where(F.col("category").isNotNull()).select(*keys, "category", "month", "revenue_dec")
+    sums = cm.where(F.col("category").isNotNull()).select(*keys, "category", "month", "revenue_units")
     return (top.join(months, keys, "inner")
             .join(sums, [*keys, "category", "month"], "left")
             .select(*keys, "category", F.col("month").cast("int"),
-                    F.coalesce(F.col("revenue_dec").cast("double"), F.lit(0.0)).alias("revenue")))
+                    F.coalesce(from_units("revenue_units"), F.lit(0.0)).alias("revenue")))
 
 
 def category_evolution(lines: DataFrame, n: int = 10, keys: Sequence[str] = YEAR,
@@ -78,9 +78,9 @@ def category_evolution(lines: DataFrame, n: int = 10, keys: Sequence[str] = YEAR
     """The top ``n`` categories by revenue within each month, ranked 1..n."""
     keys = list(keys)
     cm = cat_months if cat_months is not None else category_months(lines, keys)
-    w = Window.partitionBy(*keys, "month").orderBy(F.col("revenue_dec").desc(), F.col("category").asc())
+    w = Window.partitionBy(*keys, "month").orderBy(F.col("revenue_units").desc(), F.col("category").asc())
     return (cm.where(F.col("category").isNotNull())
             .withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= n)
             .select(*keys, F.col("month").cast("int"), "rank", "category",
-                    F.col("revenue_dec").cast("double").alias("revenue")))
+                    from_units("revenue_units").alias("revenue")))

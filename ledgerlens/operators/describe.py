@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerlens.functions.expressions import (
-    direction, dsum, earliest_by, invoice_period, numeric_text, pct_change, rnd, xmean, xsum,
+    direction, earliest_by, from_units, usum, invoice_period, numeric_text, pct_change, rnd, xmean, xsum,
 )
 from ledgerlens.operators.checks import fail_if_empty
 from ledgerlens.operators.distribution import distribution
@@ -349,12 +349,12 @@ def top_by_value(lines: DataFrame, n: int = 10, group: str = "category",
 def category_share(lines: DataFrame) -> DataFrame:
     """Each category's total amount and its % share of all categories' total."""
     totals = (lines.where(F.col("category").isNotNull()).groupBy("category")
-              .agg(dsum("amount").alias("_t")))
+              .agg(usum("amount").alias("_t")))
     grand = totals.agg(F.sum("_t").alias("_g"))
     return totals.crossJoin(F.broadcast(grand)).select(
-        "category", F.coalesce(F.col("_t").cast("double"), F.lit(0.0)).alias("total"),
+        "category", F.coalesce(from_units("_t"), F.lit(0.0)).alias("total"),
         (F.try_divide(F.coalesce(F.col("_t"), F.lit(0)), F.when(F.col("_g") != 0, F.col("_g")))
-         .cast("double") * 100.0).alias("share_pct"))
+         * 100.0).alias("share_pct"))
 
 
 def top_category_overview(lines: DataFrame, n: int = 5) -> DataFrame:
@@ -383,11 +383,10 @@ def compare_periods(lines: DataFrame, period1: str = "003", period2: str = "004"
     """Total amount of two invoice periods, their difference and % change
     (2 places; 0 when the first total is 0). A period without rows is an error."""
     p = invoice_period("invoice_id")
-    a = F.col("amount").cast("decimal(18,4)")
+    a = F.col("amount")
     one, two = p == F.lit(str(period1)), p == F.lit(str(period2))
     sums = lines.agg(F.count_if(one).alias("n1"), F.count_if(two).alias("n2"),
-                     F.coalesce(F.sum(F.when(one, a)), F.lit(0)).cast("double").alias("t1"),
-                     F.coalesce(F.sum(F.when(two, a)), F.lit(0)).cast("double").alias("t2"))
+                     xsum(F.when(one, a)).alias("t1"), xsum(F.when(two, a)).alias("t2"))
     missing = (F.col("n1") == 0) | (F.col("n2") == 0)
     t1 = F.when(missing, F.raise_error(F.lit(f"invoice period {period1!s} or {period2!s} has no rows"))
                 ).otherwise(F.col("t1"))

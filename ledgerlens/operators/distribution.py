@@ -1,28 +1,23 @@
 """Exact distribution statistics of one value column per group.
 
-Lines are first reduced to a histogram ``(group, value, count)``, with a
-map-side combine, so the shuffle carries distinct values rather than rows.
-Count, exact sum, mean, min, max, quantiles (linear interpolation at
-``p * (n - 1)``, via ``percentile`` with a frequency) and a two-pass sample
-standard deviation all come from that histogram. A group's final task holds
-its distinct values, never its rows, and a hot group costs no more than a
-cold one with the same distinct values.
+One grouped aggregate gives count, exact sum (in units), mean, min, max, a
+sample standard deviation and exact quantiles (``percentile``: linear
+interpolation at ``p * (n - 1)``). Spark's ``percentile`` keeps a map of
+distinct value to count per group and combines those maps on the map side
+before the shuffle, so a group's final task holds its distinct values, never
+its rows: a hot group costs no more than a cold one with the same distinct
+amounts. For groups with too many distinct values, the approximate
+operators (``percentile_approx``) bound memory instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import MONEY
-
-
-def histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``(keys, value, cnt)``; null values form their own bucket so every group
-    with rows appears."""
-    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+from ledgerlens.functions.expressions import from_units, usum
 
 
 def distribution(df: DataFrame, keys: Sequence[str], value: str,
@@ -34,37 +29,16 @@ def distribution(df: DataFrame, keys: Sequence[str], value: str,
     """
     keys = list(keys)
     v = F.col(value)
-    hist = histogram(df, keys, value)
-    present = v.isNotNull()
-    weighted = F.when(present, v.cast(MONEY) * F.col("cnt"))
+    aggs = [F.count(v).alias("n"), usum(v).alias("_total"), F.min(v).alias("min"), F.max(v).alias("max")]
     if with_std:
-        if keys:
-            w = Window.partitionBy(*keys)
-            hist = hist.withColumn(
-                "_mean", (F.sum(weighted).over(w)
-                          / F.sum(F.when(present, F.col("cnt"))).over(w)).cast("double"))
-        else:
-            means = hist.agg((F.sum(weighted) / F.sum(F.when(present, F.col("cnt"))))
-                             .cast("double").alias("_mean"))
-            hist = hist.crossJoin(F.broadcast(means))
-    n = F.sum(F.when(present, F.col("cnt"))).cast("bigint")
-    aggs = [
-        F.coalesce(n, F.lit(0).cast("bigint")).alias("n"),
-        F.sum(weighted).alias("_total"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-    ]
+        aggs.append(F.stddev_samp(v).alias("std"))
     if quantiles:
-        aggs.append(F.percentile(F.when(present, v), list(quantiles), F.col("cnt")).alias("_q"))
-    if with_std:
-        dev = F.col(value) - F.col("_mean")
-        aggs.append(F.sum(F.when(present, F.col("cnt") * dev * dev)).alias("_ss"))
-    out = hist.groupBy(*keys).agg(*aggs)
-    cols = [*keys, "n", F.col("_total").cast("double").alias("total"),
-            F.try_divide(F.col("_total"), F.col("n")).cast("double").alias("mean"), "min", "max"]
+        aggs.append(F.percentile(v, list(quantiles)).alias("_q"))
+    out = df.groupBy(*keys).agg(*aggs)
+    cols = [*keys, "n", from_units("_total").alias("total"),
+            from_units(F.try_divide(F.col("_total"), F.col("n"))).alias("mean"), "min", "max"]
     if with_std:
-        cols.append(F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
-                    .alias("std"))
+        cols.append("std")
     for i, p in enumerate(quantiles):
         cols.append(F.get(F.col("_q"), i).alias(quantile_name(p)))
     return out.select(*cols)
@@ -76,5 +50,4 @@ def quantile_name(p: float) -> str:
 
 def median_of(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
     """Exact median of the non-null values per group (null when none)."""
-    hist = histogram(df.where(F.col(value).isNotNull()), keys, value)
-    return hist.groupBy(*keys).agg(F.percentile(value, 0.5, F.col("cnt")).alias(name))
+    return df.groupBy(*keys).agg(F.median(value).alias(name))

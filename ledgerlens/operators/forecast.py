@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import MONEY, xmean
+from ledgerlens.functions.expressions import xmean, xsum
 
 YEAR = ("year",)
 Z95 = 1.96
@@ -33,7 +33,7 @@ def monthly_totals(lines: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
     a = F.col("amount")
     s = lines.groupBy(*keys, "month").agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(a.cast(MONEY)), F.lit(0).cast(MONEY)).cast("double").alias("revenue"),
+        xsum(a).alias("revenue"),
         F.coalesce(xmean(a), F.lit(0.0)).alias("avg_price"))
     return s.select(*keys, F.col("month").cast("int"), "records", "revenue", "avg_price")
 

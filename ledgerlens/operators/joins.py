@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      bound: DataFrame | None = None) -> DataFrame:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows.
 
-    The count runs one cheap job over the small side (a file listing or a
-    per-file summary). Beyond the bound the side is returned unmarked, so the
+    The rows are counted on ``bound`` when given: a plain source with at least
+    as many rows as ``small`` (e.g. the raw file listing behind a selection of
+    files), which is much cheaper to count than the derived side. The count
+    runs one small job. Beyond the bound the side is returned unmarked, so the
     planner falls back to a shuffle join, where adaptive execution splits
     skewed keys.
     """
-    n = small.limit(max_rows + 1).count()
+    n = (bound if bound is not None else small).limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import (
-    MONEY, direction, earliest_by, pct_change, rnd,
+    direction, earliest_by, from_units, pct_change, rnd, usum,
 )
 from ledgerlens.operators.distribution import distribution, median_of
 from ledgerlens.tables import LINE_COLUMNS, SOURCE_COLUMNS
@@ -41,8 +41,8 @@ def monthly_metrics(lines: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
     a, q = F.col("amount"), F.col("quantity")
     per_invoice = lines.groupBy(*g, "invoice_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(a.cast(MONEY)).alias("a_sum"), F.count(a).alias("a_n"),
-        F.sum(q.cast(MONEY)).alias("q_sum"), F.count(q).alias("q_n"))
+        usum(a).alias("a_sum"), F.count(a).alias("a_n"),
+        usum(q).alias("q_sum"), F.count(q).alias("q_n"))
     monthly = per_invoice.groupBy(*g).agg(
         F.sum("n").cast("bigint").alias("records"),
         F.sum("a_sum").alias("a_sum"), F.sum("a_n").alias("a_n"),
@@ -52,11 +52,11 @@ def monthly_metrics(lines: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
     zero = F.lit(0.0)
     return (monthly.join(medians, g, "left").select(
         *[F.col(k) for k in keys], F.col("month").cast("int").alias("month"), "records",
-        F.coalesce(F.col("a_sum").cast("double"), zero).alias("revenue"),
+        F.coalesce(from_units("a_sum"), zero).alias("revenue"),
         "invoices",
-        F.coalesce(F.try_divide("a_sum", "a_n").cast("double"), zero).alias("avg_price"),
+        F.coalesce(from_units(F.try_divide("a_sum", "a_n")), zero).alias("avg_price"),
         F.coalesce("median_price", zero).alias("median_price"),
-        F.coalesce(F.try_divide("q_sum", "q_n").cast("double"), zero).alias("avg_quantity")))
+        F.coalesce(from_units(F.try_divide("q_sum", "q_n")), zero).alias("avg_quantity")))
 
 
 def yearly_summary(metrics: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:

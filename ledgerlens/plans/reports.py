@@ -175,7 +175,7 @@ def file_report(spark: SparkSession, lines: DataFrame, files: DataFrame, top_n:
            .groupBy("file_id").agg(F.transform(F.sort_array(F.collect_list(F.struct("rank", "category"))),
                                                lambda s: s["category"]).alias("top_categories")))
     records = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"))
-    listing = bounded_broadcast(files.select("file_id", "path", "size_bytes"))
+    listing = bounded_broadcast(files.select("file_id", "path", "size_bytes"), bound=files)
     report = (records.join(listing, "file_id", "inner").join(stats, "file_id", "inner")
               .join(top, "file_id", "left")
               .select("file_id", "path",

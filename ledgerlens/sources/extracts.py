@@ -17,7 +17,7 @@ from ledgerlens.functions.expressions import (
     NULL_TOKENS, null_token, numeric_text, strip_cr, trim_space, whole_number_text,
 )
 from ledgerlens.operators.joins import bounded_broadcast
-from ledgerlens.sources.files import folder_of, select_period_files
+from ledgerlens.sources.files import folder_of, kept_file_periods, select_period_files
 from ledgerlens.tables import (
     HEADER_TO_COLUMN, LINE_COLUMNS, NUMERIC_COLUMNS, SOURCE_COLUMNS, SOURCE_HEADER,
     WHOLE_NUMBER_COLUMNS,
@@ -55,9 +55,9 @@ def _data_lines(text: DataFrame) -> DataFrame:
             .where(F.col("clean") != ""))
 
 
-def _split_with_layout(text: DataFrame) -> DataFrame:
+def _split_with_layout(text: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     lines = _data_lines(text).withColumn("fields", split_fields(F.col("clean")))
-    return (lines.join(bounded_broadcast(file_layouts(text)), "file_id", "inner")
+    return (lines.join(bounded_broadcast(file_layouts(text), bound=bound), "file_id", "inner")
             .withColumn("field_count", F.size("fields").cast("int")))
 
 
@@ -101,14 +101,14 @@ def _typed(name: str):
 
 
 def _kept_text(text: DataFrame, files: DataFrame) -> DataFrame:
-    kept = bounded_broadcast(select_period_files(files).select("file_id", "year", "month"))
-    return text.join(kept, "file_id", "inner")
+    return text.join(kept_file_periods(files), "file_id", "inner")
 
 
 def parse_kept_extracts(text: DataFrame, files: DataFrame) -> DataFrame:
     """Raw lines of the kept files, split and bound to their header, with the
     file's period and a flag for a field count that differs from the header's."""
-    parsed = _split_with_layout(_kept_text(text, files))
+    # Layouts of kept files are at most one per listed file.
+    parsed = _split_with_layout(_kept_text(text, files), bound=files)
     return parsed.withColumn("malformed", F.col("field_count") != F.col("expected_fields"))
 
 
@@ -166,8 +166,7 @@ def merged_lines(lines: DataFrame, files: DataFrame, text: DataFrame) -> DataFra
     Every folder and period holds exactly the lines of its kept file, from
     whichever source has them: loaded lines first, otherwise parsed raw lines.
     """
-    kept = bounded_broadcast(select_period_files(files).select("file_id", "year", "month"))
-    loaded = lines.join(kept, "file_id", "inner").select(*LINE_COLUMNS, "year", "month")
+    loaded = lines.join(kept_file_periods(files), "file_id", "inner").select(*LINE_COLUMNS, "year", "month")
     loaded_ids = lines.select("file_id").distinct()
     parsed = (ingest_extracts(text, files)
               .join(loaded_ids, "file_id", "left_anti")

@@ -53,7 +53,7 @@ def select_period_files(files: DataFrame) -> DataFrame:
 
 def kept_file_periods(files: DataFrame) -> DataFrame:
     """Kept files as ``(file_id, year, month)``, checked small and marked for broadcast."""
-    return bounded_broadcast(select_period_files(files).select("file_id", "year", "month"))
+    return bounded_broadcast(select_period_files(files).select("file_id", "year", "month"), bound=files)
 
 
 def period_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
