@@ -55,7 +55,9 @@ def _data_lines(text: DataFrame) -> DataFrame:
             .where(F.col("clean") != ""))
 
 
-def _split_with_layout(text: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+def split_with_layout(text: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Data lines split into fields and joined to their file's layout, with
+    the field count; ``bound`` caps the number of layouts for the broadcast check."""
     lines = _data_lines(text).withColumn("fields", split_fields(F.col("clean")))
     return (lines.join(bounded_broadcast(file_layouts(text), bound=bound), "file_id", "inner")
             .withColumn("field_count", F.size("fields").cast("int")))
@@ -73,7 +75,7 @@ def scan_delimited(text: DataFrame) -> DataFrame:
     Empty fields are null; missing trailing fields are null and extra ones are
     dropped. No type conversion.
     """
-    parsed = _split_with_layout(text)
+    parsed = split_with_layout(text)
     return parsed.select("file_id", "line_number", "field_count",
                          *[_field(c).alias(c) for c in SOURCE_COLUMNS])
 
@@ -108,7 +110,7 @@ def parse_kept_extracts(text: DataFrame, files: DataFrame) -> DataFrame:
     """Raw lines of the kept files, split and bound to their header, with the
     file's period and a flag for a field count that differs from the header's."""
     # Layouts of kept files are at most one per listed file.
-    parsed = _split_with_layout(_kept_text(text, files), bound=files)
+    parsed = split_with_layout(_kept_text(text, files), bound=files)
     return parsed.withColumn("malformed", F.col("field_count") != F.col("expected_fields"))
 
 
