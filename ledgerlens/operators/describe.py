@@ -20,6 +20,7 @@ from ledgerlens.functions.expressions import (
 )
 from ledgerlens.operators.checks import fail_if_empty
 from ledgerlens.operators.distribution import distribution
+from ledgerlens.operators.repeats import row_repeats
 from ledgerlens.tables import LINE_COLUMNS, SOURCE_COLUMNS
 
 AGGREGATIONS = ("sum", "mean", "count", "min", "max")
@@ -234,25 +235,18 @@ def correlation_matrix(lines: DataFrame, columns: Sequence[str] = CORRELATED,
             .select(*keys, "var1", "var2", rnd("correlation_raw", 3).alias("correlation"), "correlation_raw"))
 
 
-def _row_counts(lines: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Distinct whole rows over ``columns`` (nulls equal) with their multiplicity."""
-    return lines.groupBy(*keys, *[c for c in columns if c not in keys]).agg(
-        F.count(F.lit(1)).alias("cnt"))
-
-
 def quality_profile(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Zero and negative amounts, whole-row repeats (all 16 columns, nulls
     equal) and their share, and distinct non-null descriptions."""
     keys = list(keys)
-    rows = _row_counts(lines, keys, LINE_COLUMNS)
-    cnt, a = F.col("cnt"), F.col("amount")
-    total = F.sum(cnt)
-    dups = F.sum(cnt - 1)
-    stats = rows.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(a == 0, cnt)), F.lit(0)).cast("bigint").alias("zero_price"),
-        F.coalesce(F.sum(F.when(a < 0, cnt)), F.lit(0)).cast("bigint").alias("negative_prices"),
-        F.coalesce(dups, F.lit(0)).cast("bigint").alias("duplicate_records"),
-        F.coalesce(total, F.lit(0)).cast("bigint").alias("rows"))
+    a = F.col("amount")
+    counted = row_repeats(lines, keys, LINE_COLUMNS,
+                          {"_zero": (a == 0).cast("int"), "_neg": (a < 0).cast("int")})
+    zero = F.lit(0).cast("bigint")
+    stats = counted.select(
+        *keys, F.coalesce(F.col("_zero").cast("bigint"), zero).alias("zero_price"),
+        F.coalesce(F.col("_neg").cast("bigint"), zero).alias("negative_prices"),
+        "duplicate_records", F.coalesce("rows", zero).alias("rows"))
     descriptions = (lines.where(F.col("description").isNotNull()).select(*keys, "description").distinct()
                     .groupBy(*keys).agg(F.count(F.lit(1)).alias("unique_descriptions")))
     both = (stats.join(descriptions, keys, "left") if keys else stats.crossJoin(descriptions))

@@ -25,6 +25,7 @@ from ledgerlens.functions.expressions import (
     direction, earliest_by, from_units, pct_change, rnd, usum,
 )
 from ledgerlens.operators.distribution import distribution, median_of
+from ledgerlens.operators.repeats import row_repeats
 from ledgerlens.tables import LINE_COLUMNS, SOURCE_COLUMNS
 
 YEAR = ("year",)
@@ -156,19 +157,17 @@ def monthly_quality(lines: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
     """Per month: zero and negative amounts, whole-row repeats (16 columns,
     nulls equal) and the % of null cells among the 15 source columns."""
     g = _g(keys)
-    group_cols = [*g, *[c for c in LINE_COLUMNS if c not in g]]
-    rows = lines.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("cnt"))
-    cnt, a = F.col("cnt"), F.col("amount")
+    a = F.col("amount")
     nulls = sum((F.col(c).isNull().cast("int") for c in SOURCE_COLUMNS), F.lit(0))
-    s = rows.groupBy(*g).agg(
-        F.coalesce(F.sum(F.when(a == 0, cnt)), F.lit(0)).cast("bigint").alias("zero_price"),
-        F.coalesce(F.sum(F.when(a < 0, cnt)), F.lit(0)).cast("bigint").alias("negative_price"),
-        F.sum(cnt - 1).cast("bigint").alias("duplicate_records"),
-        F.sum(cnt).alias("_rows"), F.sum(cnt * nulls).alias("_nulls"))
+    s = row_repeats(lines, g, LINE_COLUMNS, {"_zero": (a == 0).cast("int"), "_neg": (a < 0).cast("int"),
+                                             "_nulls": nulls})
     n_cols = len(SOURCE_COLUMNS)
-    return s.select(*keys, F.col("month").cast("int").alias("month"), "zero_price", "negative_price",
+    zero = F.lit(0).cast("bigint")
+    return s.select(*keys, F.col("month").cast("int").alias("month"),
+                    F.coalesce(F.col("_zero").cast("bigint"), zero).alias("zero_price"),
+                    F.coalesce(F.col("_neg").cast("bigint"), zero).alias("negative_price"),
                     "duplicate_records",
-                    rnd(100.0 * F.col("_nulls") / (F.col("_rows") * n_cols), 2).alias("null_percentage"))
+                    rnd(100.0 * F.col("_nulls") / (F.col("rows") * n_cols), 2).alias("null_percentage"))
 
 
 def loaded_months(metrics: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
