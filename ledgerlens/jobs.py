@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens import tables as T
 from ledgerlens.functions.expressions import invoice_period as invoice_period_expr
 from ledgerlens.operators import anomalies as N
+from ledgerlens.operators import billing as B
 from ledgerlens.operators import categories as C
 from ledgerlens.operators import describe as D
 from ledgerlens.operators import forecast as FC
@@ -276,18 +277,11 @@ def common_months(spark, d):
 
 def seasonal_breakdown(spark, d):
     t = _totals(spark, d)
-    return Y.seasonal_breakdown(t, _peaks(t))
-
-
-def _peaks(t: DataFrame) -> DataFrame:
-    from ledgerlens.functions.expressions import earliest_by
-    return t.groupBy("year").agg(
-        earliest_by("month", "revenue", largest=True).cast("int").alias("peak_month"),
-        earliest_by("month", "revenue", largest=False).cast("int").alias("low_month"))
+    return Y.seasonal_breakdown(t, Y.peak_and_low(t))
 
 
 def recurring_extremes(spark, d):
-    return Y.recurring_extremes(_peaks(_totals(spark, d)))
+    return Y.recurring_extremes(Y.peak_and_low(_totals(spark, d)))
 
 
 # ---- forecasts ---------------------------------------------------------------------------
@@ -420,3 +414,9 @@ def file_report(spark, d):
 
 def pattern_report(spark, d):
     return R.pattern_report(spark, _lines(spark, d))
+
+
+# ---- billing operations ------------------------------------------------------------------
+
+def billing_lag(spark, d):
+    return B.billing_lag(_period_lines(spark, d))

@@ -751,3 +751,18 @@ QUERIES = {
     "anomaly_detail": ANOMALY_DETAIL_SQL,
     "alerts": ALERTS_SQL,
 }
+
+BILLING_LAG_SQL = PL + """,
+lagged AS (
+  SELECT year, month, amount,
+         CASE WHEN TRY_CAST(CASE WHEN contains(invoice_id, '-')
+                                 THEN regexp_extract(invoice_id, '^[^-]*-([^-]*)', 1) END AS INTEGER)
+                   BETWEEN 1 AND 12
+              THEN CAST((month - TRY_CAST(regexp_extract(invoice_id, '^[^-]*-([^-]*)', 1) AS INTEGER)
+                         + 12) % 12 AS INTEGER) END AS months_behind
+  FROM period_lines
+)
+SELECT year, month, months_behind, count(*) AS lines, coalesce(sum(amount), 0) AS revenue
+FROM lagged GROUP BY year, month, months_behind"""
+
+QUERIES["billing_lag"] = BILLING_LAG_SQL

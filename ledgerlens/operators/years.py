@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import pct_change, rnd
+from ledgerlens.functions.expressions import earliest_by, pct_change, rnd
 from ledgerlens.operators.checks import fail_when
 
 
@@ -88,6 +88,14 @@ def seasonal_breakdown(metrics: DataFrame, summary: DataFrame) -> DataFrame:
                     (F.col("month") == F.col("low_month")).alias("was_low")))
 
 
+def peak_and_low(metrics: DataFrame) -> DataFrame:
+    """Each year's months of largest and smallest revenue, ties to the
+    earliest month; the same as the yearly summary's, from monthly totals."""
+    return metrics.groupBy("year").agg(
+        earliest_by("month", "revenue", largest=True).cast("int").alias("peak_month"),
+        earliest_by("month", "revenue", largest=False).cast("int").alias("low_month"))
+
+
 def recurring_extremes(summary: DataFrame) -> DataFrame:
     """Each year's peak and low month, and the month shared by every year's
     peak (or low), else null."""
