@@ -25,7 +25,7 @@ from ledgerlens.operators import isolation_forest as IF
 from ledgerlens.operators import monthly as M
 from ledgerlens.operators import years as Y
 from ledgerlens.operators.joins import bounded_broadcast
-from ledgerlens.session import output_path
+from ledgerlens.session import checkpoint_root, output_path
 from ledgerlens.sources import extracts as X
 from ledgerlens.sources import files as S
 from ledgerlens.tables import SOURCE_COLUMNS
@@ -95,8 +95,16 @@ def risk_tables(pl: DataFrame, out: TableWriter | None = None) -> dict[str, Data
     def keep(name: str, df: DataFrame) -> DataFrame:
         return out.write(name, df) if out else df
 
-    metrics = keep("monthly_metrics", M.monthly_metrics(pl))
-    cm = keep("category_months", C.category_months(pl))
+    def shared(name: str, df: DataFrame) -> DataFrame:
+        # Small aggregates that several detectors read: materialised once,
+        # in the shared checkpoint folder when nothing is being written.
+        if out:
+            return out.write(name, df)
+        checkpoint_root(pl.sparkSession)
+        return df.checkpoint(eager=True)
+
+    metrics = shared("monthly_metrics", M.monthly_metrics(pl))
+    cm = shared("category_months", C.category_months(pl))
     matrix = C.category_month_matrix(pl, 5, cat_months=cm)
     rev = keep("revenue_anomalies", N.revenue_anomalies(metrics))
     price = keep("price_anomalies", N.price_anomalies(metrics))
