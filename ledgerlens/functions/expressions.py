@@ -87,11 +87,15 @@ def direction(change: str | Column) -> Column:
 
 def strip_cr(c: str | Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(col(c), "\r$", "")
+    c = col(c)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def trim_space(c: str | Column) -> Column:
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    """The text without surrounding whitespace; the plain trim covers the
+    common case, the regular expression only runs on other whitespace."""
+    t = F.trim(col(c))
+    return F.when(t.rlike(r"^\s|\s$"), F.regexp_replace(t, r"^\s+|\s+$", "")).otherwise(t)
 
 
 def numeric_text(c: str | Column) -> Column:

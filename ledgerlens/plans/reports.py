@@ -60,8 +60,14 @@ def yearly_analysis(spark: SparkSession, lines: DataFrame, files: DataFrame,
     """Yearly report from the delivered files: monthly metrics, changes, top 5
     categories, category-month revenue, price evolution, monthly quality and
     the yearly summary (returned)."""
-    out = TableWriter(spark, "yearly_analysis", root)
-    pl = S.period_lines(lines, files)
+    return yearly_report(spark, S.period_lines(lines, files), root)
+
+
+def yearly_report(spark: SparkSession, pl: DataFrame, root: str | None = None,
+                  bundle: str = "yearly_analysis") -> DataFrame:
+    """The yearly report of period lines (lines tagged with year and month),
+    e.g. typed lines parsed from a folder of extract files."""
+    out = TableWriter(spark, bundle, root)
     metrics = out.write("monthly_metrics", M.monthly_metrics(pl))
     out.write("monthly_changes", M.monthly_changes(metrics))
     cm = out.write("category_months", C.category_months(pl))

@@ -31,9 +31,10 @@ TYPED_COLUMNS = ["file_id", "line_number", "year", "month", *SOURCE_COLUMNS]
 
 def split_fields(line):
     """Fields of a delimited line; quoted fields keep their '|' and lose their quotes."""
-    parts = (F.when(line.contains('"'), F.split(line, _UNQUOTED_BAR, -1))
-             .otherwise(F.split(line, r"\|", -1)))
-    return F.transform(parts, lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    quoted = F.transform(F.split(line, _UNQUOTED_BAR, -1),
+                         lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    # Only lines with a quote pay for the quote-aware split.
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, r"\|", -1))
 
 
 def file_layouts(text: DataFrame) -> DataFrame:
@@ -148,14 +149,12 @@ def write_ingest(text: DataFrame, files: DataFrame, lines_path: str, quarantine_
     """Write typed lines partitioned by period, and the quarantine beside them.
 
     Both writes overwrite, so a rerun replaces its own output and adds nothing.
+    The quarantine pass only splits lines to count fields, which is cheaper
+    than caching every parsed line between the two writes.
     """
-    parsed = parse_kept_extracts(text, files).persist()
-    try:
-        (typed_lines(parsed).write.mode("overwrite").partitionBy("year", "month")
-         .parquet(lines_path))
-        quarantine_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
+    parsed = parse_kept_extracts(text, files)
+    typed_lines(parsed).write.mode("overwrite").partitionBy("year", "month").parquet(lines_path)
+    quarantine_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
 
 
 def read_typed_lines(spark, path: str) -> DataFrame:
