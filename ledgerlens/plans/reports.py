@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.expressions import rnd
 from ledgerlens.operators import anomalies as N
 from ledgerlens.operators import categories as C
 from ledgerlens.operators import describe as D
@@ -193,7 +194,7 @@ def file_report(spark: SparkSession, lines: DataFrame, files: DataFrame, top_n:
     report = (records.join(listing, "file_id", "inner").join(stats, "file_id", "inner")
               .join(top, "file_id", "left")
               .select("file_id", "path",
-                      D.rnd(F.col("size_bytes") / F.lit(S.MIB), 2).alias("size_mb"), "records",
+                      rnd(F.col("size_bytes") / F.lit(S.MIB), 2).alias("size_mb"), "records",
                       F.lit(len(SOURCE_COLUMNS)).alias("column_count"),
                       F.col("count").alias("amount_count"), F.col("sum").alias("amount_sum"),
                       F.col("mean").alias("amount_mean"), F.col("median").alias("amount_median"),

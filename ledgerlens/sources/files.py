@@ -63,6 +63,20 @@ def period_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
             .select(*LINE_COLUMNS, "year", "month"))
 
 
+def union_periods(tables: dict[tuple[int, int], DataFrame]) -> DataFrame:
+    """Lines of several monthly tables as one, each tagged with its
+    ``(year, month)`` and aligned by column name; a column missing from a
+    table is null there."""
+    tagged = [df.withColumn("year", F.lit(y).cast("int")).withColumn("month", F.lit(m).cast("int"))
+              for (y, m), df in sorted(tables.items())]
+    if not tagged:
+        raise ValueError("no tables to combine")
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def discover_years(files: DataFrame) -> DataFrame:
     """Years that have kept files, their number of files, and whether there are
     at least two years. Having no kept file at all is an error."""

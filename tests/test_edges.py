@@ -163,3 +163,12 @@ def test_correlation_constant_column_is_null(spark):
     assert got[("amount", "quantity")] == pytest.approx(1.0)
     assert got[("amount", "tax")] is None and got[("tax", "tax")] is None
     assert got[("amount", "amount")] == 1.0
+
+
+def test_union_periods_aligns_by_name(spark):
+    jan = spark.createDataFrame([("001-001-1", 10.0)], "invoice_id string, amount double")
+    feb = spark.createDataFrame([(5.0, "001-002-1", "AP01")], "amount double, invoice_id string, category string")
+    got = sorted(S.union_periods({(2025, 2): feb, (2025, 1): jan}).collect(), key=lambda r: r.month)
+    assert [(r.month, r.amount, r.category) for r in got] == [(1, 10.0, None), (2, 5.0, "AP01")]
+    with pytest.raises(ValueError):
+        S.union_periods({})
