@@ -61,7 +61,7 @@ def xmean(c: str | Column) -> Column:
 
 
 def rnd(c: str | Column, places: int) -> Column:
-    """Round half to even at ``places`` decimals (NumPy's method)."""
+    """Round half to even at ``places`` decimals, on the binary value."""
     scale = float(10 ** places)
     return F.rint(col(c) * F.lit(scale)) / F.lit(scale)
 

@@ -1,5 +1,7 @@
 """Edge cases: file names, text parsing, null keys, gaps, late starts,
-sparse categories, negative totals, long horizons, reordered headers."""
+sparse categories, negative totals, long horizons, reordered headers.
+
+File names, invoice numbers and extract lines below are made up for the tests."""
 
 import pytest
 from pyspark.sql import Row
