@@ -35,9 +35,14 @@ def _g(keys: Sequence[str]) -> list[str]:
     return [*keys, "month"]
 
 
-def monthly_metrics(lines: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
+def monthly_metrics(lines: DataFrame, keys: Sequence[str] = YEAR,
+                    price: DataFrame | None = None) -> DataFrame:
     """Per series and month: records, revenue, distinct invoices, mean and
-    median amount and mean quantity (0 when there are no values)."""
+    median amount and mean quantity (0 when there are no values).
+
+    ``price``, an already computed ``price_evolution`` of the same lines,
+    supplies the medians instead of a second pass over the amounts.
+    """
     g = _g(keys)
     a, q = F.col("amount"), F.col("quantity")
     per_invoice = lines.groupBy(*g, "invoice_id").agg(
@@ -49,7 +54,10 @@ def monthly_metrics(lines: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
         F.sum("a_sum").alias("a_sum"), F.sum("a_n").alias("a_n"),
         F.sum("q_sum").alias("q_sum"), F.sum("q_n").alias("q_n"),
         F.count("invoice_id").alias("invoices"))
-    medians = median_of(lines, g, "amount", "median_price")
+    if price is not None:
+        medians = price.select(*g, F.col("median").alias("median_price"))
+    else:
+        medians = median_of(lines, g, "amount", "median_price")
     zero = F.lit(0.0)
     return (monthly.join(medians, g, "left").select(
         *[F.col(k) for k in keys], F.col("month").cast("int").alias("month"), "records",

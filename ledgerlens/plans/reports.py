@@ -69,12 +69,12 @@ def yearly_report(spark: SparkSession, pl: DataFrame, root: str | None = None,
     """The yearly report of period lines (lines tagged with year and month),
     e.g. typed lines parsed from a folder of extract files."""
     out = TableWriter(spark, bundle, root)
-    metrics = out.write("monthly_metrics", M.monthly_metrics(pl))
+    price = out.write("price_evolution", M.price_evolution(pl))
+    metrics = out.write("monthly_metrics", M.monthly_metrics(pl, price=price))
     out.write("monthly_changes", M.monthly_changes(metrics))
     cm = out.write("category_months", C.category_months(pl))
     out.write("top_categories", C.top_categories(pl, 5, cat_months=cm))
     out.write("category_month_matrix", C.category_month_matrix(pl, 5, cat_months=cm))
-    out.write("price_evolution", M.price_evolution(pl))
     out.write("monthly_quality", M.monthly_quality(pl))
     return out.write("yearly_summary", M.yearly_summary(metrics))
 

@@ -50,28 +50,37 @@ def list_extract_files(spark: SparkSession, folder: str, pattern: str = "*.txt")
 
 
 def read_extract_lines(spark: SparkSession, folder: str, pattern: str = "*.txt",
-                       encoding: str = "UTF-8") -> DataFrame:
-    """``file_id, line_number, line`` for every line of every matching file."""
+                       encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame]:
+    """``file_id, line_number, line`` for every line of every matching file,
+    and ``file_id, line`` of each file's first line (its header), which the
+    line-numbering pass finds on the way."""
     raw = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
            .option("encoding", encoding).text(folder)
            .select(_decoded(F.col("_metadata.file_path")).alias("path"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("rid"), F.col("value").alias("line")))
     splits = raw.groupBy("path", "block").agg(F.min("rid").alias("first_rid"),
-                                              F.count(F.lit(1)).alias("n"))
+                                              F.count(F.lit(1)).alias("n"),
+                                              F.min_by("line", "rid").alias("first_line"))
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
     # Materialised once in the shared checkpoint folder: counted for the
     # broadcast check and joined back without re-reading the files for it.
     checkpoint_root(spark)
-    splits = splits.select("path", "block", "first_rid", "offset").checkpoint(eager=True)
-    lines = raw.join(bounded_broadcast(splits),
-                     ["path", "block"], "inner")
-    return lines.select(_file_id("path").alias("file_id"),
+    splits = splits.select("path", "block", "first_rid", "offset", "first_line").checkpoint(eager=True)
+    lines = raw.join(bounded_broadcast(splits.drop("first_line")), ["path", "block"], "inner")
+    text = lines.select(_file_id("path").alias("file_id"),
                         (F.col("rid") - F.col("first_rid") + F.col("offset") + 1).alias("line_number"),
                         "line")
-
-
-def read_extract_folder(spark: SparkSession, folder: str, pattern: str = "*.txt") -> tuple[DataFrame, DataFrame]:
-    """The file listing and the raw lines of a folder of extract files."""
-    return list_extract_files(spark, folder, pattern), read_extract_lines(spark, folder, pattern)
+    headers = splits.where(F.col("offset") == 0).select(_file_id("path").alias("file_id"),
+                                                        F.col("first_line").alias("line"))
+    return text, headers
+
+
+def read_extract_folder(spark: SparkSession, folder: str,
+                        pattern: str = "*.txt") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The file listing, the raw lines and the header lines of a folder of
+    extract files; pass the headers to the parsing functions to spare them a
+    pass over the text."""
+    text, headers = read_extract_lines(spark, folder, pattern)
+    return list_extract_files(spark, folder, pattern), text, headers

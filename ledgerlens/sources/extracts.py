@@ -37,11 +37,16 @@ def split_fields(line):
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, r"\|", -1))
 
 
-def file_layouts(text: DataFrame) -> DataFrame:
+def file_layouts(text: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One row per file: its header's field count and the 1-based position of
-    each source column in it (0 when absent)."""
+    each source column in it (0 when absent).
+
+    ``headers`` (``file_id, line``), when a reader already has each file's
+    first line, saves looking line 1 up in ``text``.
+    """
     header = split_fields(strip_cr(F.col("line")))
-    heads = text.where(F.col("line_number") == 1).select("file_id", header.alias("header"))
+    first = headers if headers is not None else text.where(F.col("line_number") == 1)
+    heads = first.select("file_id", header.alias("header"))
     return heads.select(
         "file_id",
         F.size("header").alias("expected_fields"),
@@ -56,11 +61,12 @@ def _data_lines(text: DataFrame) -> DataFrame:
             .where(F.col("clean") != ""))
 
 
-def split_with_layout(text: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+def split_with_layout(text: DataFrame, bound: DataFrame | None = None,
+                      headers: DataFrame | None = None) -> DataFrame:
     """Data lines split into fields and joined to their file's layout, with
     the field count; ``bound`` caps the number of layouts for the broadcast check."""
     lines = _data_lines(text).withColumn("fields", split_fields(F.col("clean")))
-    return (lines.join(bounded_broadcast(file_layouts(text), bound=bound), "file_id", "inner")
+    return (lines.join(bounded_broadcast(file_layouts(text, headers), bound=bound), "file_id", "inner")
             .withColumn("field_count", F.size("fields").cast("int")))
 
 
@@ -107,11 +113,11 @@ def _kept_text(text: DataFrame, files: DataFrame) -> DataFrame:
     return text.join(kept_file_periods(files), "file_id", "inner")
 
 
-def parse_kept_extracts(text: DataFrame, files: DataFrame) -> DataFrame:
+def parse_kept_extracts(text: DataFrame, files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Raw lines of the kept files, split and bound to their header, with the
     file's period and a flag for a field count that differs from the header's."""
     # Layouts of kept files are at most one per listed file.
-    parsed = split_with_layout(_kept_text(text, files), bound=files)
+    parsed = split_with_layout(_kept_text(text, files), bound=files, headers=headers)
     return parsed.withColumn("malformed", F.col("field_count") != F.col("expected_fields"))
 
 
@@ -145,14 +151,15 @@ def quarantined_lines(text: DataFrame, files: DataFrame) -> DataFrame:
     return quarantine_rows(parse_kept_extracts(text, files))
 
 
-def write_ingest(text: DataFrame, files: DataFrame, lines_path: str, quarantine_path: str) -> None:
+def write_ingest(text: DataFrame, files: DataFrame, lines_path: str, quarantine_path: str,
+                 headers: DataFrame | None = None) -> None:
     """Write typed lines partitioned by period, and the quarantine beside them.
 
     Both writes overwrite, so a rerun replaces its own output and adds nothing.
     The quarantine pass only splits lines to count fields, which is cheaper
     than caching every parsed line between the two writes.
     """
-    parsed = parse_kept_extracts(text, files)
+    parsed = parse_kept_extracts(text, files, headers)
     typed_lines(parsed).write.mode("overwrite").partitionBy("year", "month").parquet(lines_path)
     quarantine_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
 

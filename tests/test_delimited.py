@@ -32,7 +32,7 @@ def test_folder_lines_are_numbered_exactly(spark, scratch):
     _write(scratch, "Datalle 0125 V02.txt", small)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
-        files, text = DL.read_extract_folder(spark, scratch)
+        files, text, headers = DL.read_extract_folder(spark, scratch)
         got = {(r.file_id, r.line_number): r.line for r in text.collect()}
         names = {r.file_id: r.file_name for r in files.collect()}
         assert sorted(names.values()) == ["Datalle 0125 V02.txt", "Datalle 0125.txt", "Datalle 0225.txt"]
@@ -41,8 +41,10 @@ def test_folder_lines_are_numbered_exactly(spark, scratch):
             fid = by_name[name]
             want = {(fid, k + 1): v for k, v in enumerate(lines)}
             assert {k: v for k, v in got.items() if k[0] == fid} == want
-        typed = X.ingest_extracts(text, files)
+        assert {r.file_id: r.line for r in headers.collect()} == {i: HEADER for i in names}
+        typed = X.typed_lines(X.parse_kept_extracts(text, files, headers))
         assert typed.where(F.col("month") == 1).count() == 3000
+        assert sorted(typed.collect()) == sorted(X.ingest_extracts(text, files).collect())
         assert typed.where(F.col("month") == 2).count() == 2
         assert X.quarantined_lines(text, files).count() == 1
         quoted = typed.where(F.col("line_number") == 8).first()
