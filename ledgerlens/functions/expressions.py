@@ -152,11 +152,3 @@ def earliest_by(target: str, value: str | Column, largest: bool) -> Column:
     v = col(value)
     order = F.struct((-v if largest else v).alias("v"), F.col(target).alias("t"))
     return F.min_by(F.col(target), order)
-
-
-def pop_std(c: str | Column) -> Column:
-    return F.stddev_pop(col(c))
-
-
-def samp_std(c: str | Column) -> Column:
-    return F.stddev_samp(col(c))

@@ -21,7 +21,7 @@ from ledgerlens.functions.expressions import (
 from ledgerlens.operators.checks import fail_if_empty
 from ledgerlens.operators.distribution import distribution
 from ledgerlens.operators.repeats import row_repeats
-from ledgerlens.tables import LINE_COLUMNS, SOURCE_COLUMNS
+from ledgerlens.tables import LINE_COLUMNS
 
 AGGREGATIONS = ("sum", "mean", "count", "min", "max")
 CORRELATED = ("unit_price", "amount", "quantity", "tax")
@@ -413,5 +413,5 @@ __all__ = [
     "null_counts", "period_extremes", "period_snapshot", "period_stats", "period_totals",
     "price_by_category", "price_outliers", "price_profile", "quality_profile", "summary_stats",
     "top_by_value", "top_category_overview", "top_volume_descriptions", "volume_by_category",
-    "volume_profile", "SOURCE_COLUMNS",
+    "volume_profile", "ranked_categories",
 ]

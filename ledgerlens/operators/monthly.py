@@ -176,7 +176,3 @@ def monthly_quality(lines: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
                     F.coalesce(F.col("_neg").cast("bigint"), zero).alias("negative_price"),
                     "duplicate_records",
                     rnd(100.0 * F.col("_nulls") / (F.col("rows") * n_cols), 2).alias("null_percentage"))
-
-
-def loaded_months(metrics: DataFrame, keys: Sequence[str] = YEAR) -> DataFrame:
-    return metrics.select(*keys, "month")

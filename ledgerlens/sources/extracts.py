@@ -17,7 +17,7 @@ from ledgerlens.functions.expressions import (
     NULL_TOKENS, null_token, numeric_text, strip_cr, trim_space, whole_number_text,
 )
 from ledgerlens.operators.joins import bounded_broadcast
-from ledgerlens.sources.files import folder_of, kept_file_periods, select_period_files
+from ledgerlens.sources.files import kept_file_periods, select_period_files
 from ledgerlens.tables import (
     HEADER_TO_COLUMN, LINE_COLUMNS, NUMERIC_COLUMNS, SOURCE_COLUMNS, SOURCE_HEADER,
     WHOLE_NUMBER_COLUMNS,
@@ -203,7 +203,7 @@ def write_merged(lines: DataFrame, files: DataFrame, text: DataFrame, path: str)
 
 
 __all__ = [
-    "coerce_numeric", "file_layouts", "folder_of", "ingest_extracts", "merge_counts",
-    "merged_lines", "parse_kept_extracts", "quarantined_lines", "scan_delimited",
-    "split_fields", "typed_lines", "write_ingest", "write_merged",
+    "coerce_numeric", "file_layouts", "ingest_extracts", "merge_counts", "merged_lines",
+    "parse_kept_extracts", "quarantine_rows", "quarantined_lines", "scan_delimited",
+    "split_fields", "split_with_layout", "typed_lines", "write_ingest", "write_merged",
 ]
