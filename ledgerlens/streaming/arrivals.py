@@ -30,16 +30,27 @@ def write_per_file(df: DataFrame, path: str) -> None:
      .partitionBy("file_id").parquet(path))
 
 
-def write_per_period(df: DataFrame, path: str) -> None:
-    """Write rows of whole periods, replacing only the periods present in ``df``."""
+def write_per_period(df: DataFrame, path: str, periods: DataFrame | None = None) -> None:
+    """Write rows of whole periods, replacing only the periods present in ``df``.
+
+    ``periods`` lists every period being replaced; those that receive no row
+    are emptied, so a period whose new file has no lines loses the old ones.
+    It holds the periods of one micro-batch's files, a handful of rows.
+    """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(path))
+    if periods is None:
+        return
+    data = df.drop("year", "month")
+    written = df.select("year", "month").distinct()
+    for r in periods.join(written, ["year", "month"], "left_anti").collect():
+        data.limit(0).write.mode("overwrite").parquet(f"{path}/year={r.year}/month={r.month}")
 
 
 def kept_among_arrived(spark: SparkSession, arrivals_path: str, files: DataFrame) -> DataFrame:
     """``(file_id, folder, year, month)`` kept by the file-name rules among the
     files that have arrived so far."""
-    arrived = spark.read.parquet(arrivals_path).select("file_id").distinct()
+    arrived = spark.read.schema("file_id bigint").parquet(arrivals_path).select("file_id").distinct()
     listing = files.join(arrived, "file_id", "left_semi")
     return select_period_files(listing).select("file_id", "folder", "year", "month")
 

@@ -36,6 +36,15 @@ from ledgerlens.tables import SOURCE_COLUMNS
 
 RAW_SCHEMA = "file_id bigint, line_number bigint, line string"
 
+# Staged per-file results, read with their schema: a stage may hold no file yet.
+STAGED_LINES_SCHEMA = (
+    "line_number bigint, client string, invoice_id string, category string, line_no bigint, "
+    "block string, subtotal_id bigint, description string, unit_price double, amount double, "
+    "discount double, quantity double, tax double, tariff string, consumption string, "
+    "negative_amount string, file_id bigint")
+STAGED_QUARANTINE_SCHEMA = (
+    "line_number bigint, line string, field_count int, expected_fields int, file_id bigint")
+
 
 class IngestPaths:
     """Where the ingest stream keeps its output and its state."""
@@ -67,16 +76,14 @@ def _process_batch(spark: SparkSession, files: DataFrame, paths: IngestPaths, ba
         if has_rows(periods):
             kept = kept_among_arrived(spark, paths.arrivals, files).select("file_id", "year", "month")
             kept = period_filter(kept, periods)
-            # Partition directories read back with integer ids; restore the id type.
-            staged = spark.read.parquet(paths.staged).withColumn("file_id", F.col("file_id").cast("bigint"))
+            staged = spark.read.schema(STAGED_LINES_SCHEMA).parquet(paths.staged)
             lines = (staged.join(F.broadcast(kept), "file_id", "inner")
                      .select("file_id", "line_number", "year", "month", *SOURCE_COLUMNS))
-            write_per_period(lines, paths.lines)
-            bad = (spark.read.parquet(paths.staged_quarantine)
-                   .withColumn("file_id", F.col("file_id").cast("bigint"))
+            write_per_period(lines, paths.lines, periods)
+            bad = (spark.read.schema(STAGED_QUARANTINE_SCHEMA).parquet(paths.staged_quarantine)
                    .join(F.broadcast(kept), "file_id", "inner"))
             write_per_period(bad.select("file_id", "line_number", "line", "field_count",
-                                        "expected_fields", "year", "month"), paths.quarantine)
+                                        "expected_fields", "year", "month"), paths.quarantine, periods)
         periods.unpersist()
     finally:
         batch.unpersist()

@@ -33,6 +33,11 @@ from ledgerlens.streaming.arrivals import (
 )
 from ledgerlens.tables import LINE_SCHEMA
 
+# Staged per-file results, read with their schema: a stage may hold no file yet.
+STAGED_INVOICES_SCHEMA = ("invoice_id string, n bigint, a_sum bigint, a_n bigint, q_sum bigint, q_n bigint, "
+                          "file_id bigint")
+STAGED_AMOUNTS_SCHEMA = "amount double, cnt bigint, file_id bigint"
+
 METRIC_COLUMNS = ["year", "month", "records", "revenue", "invoices", "avg_price", "median_price",
                   "avg_quantity"]
 
@@ -95,9 +100,8 @@ def _process_batch(spark: SparkSession, files: DataFrame, paths: MonthlyPaths, b
         if has_rows(periods):
             kept = period_filter(kept_among_arrived(spark, paths.arrivals, files)
                                  .select("file_id", "year", "month"), periods)
-            # Partition directories read back with integer ids; restore the id type.
-            inv = spark.read.parquet(paths.invoices).withColumn("file_id", F.col("file_id").cast("bigint"))
-            amt = spark.read.parquet(paths.amounts).withColumn("file_id", F.col("file_id").cast("bigint"))
+            inv = spark.read.schema(STAGED_INVOICES_SCHEMA).parquet(paths.invoices)
+            amt = spark.read.schema(STAGED_AMOUNTS_SCHEMA).parquet(paths.amounts)
             write_per_period(merge_months(inv, amt, kept), paths.metrics)
         periods.unpersist()
     finally:
