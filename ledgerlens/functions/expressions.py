@@ -92,10 +92,8 @@ def strip_cr(c: str | Column) -> Column:
 
 
 def trim_space(c: str | Column) -> Column:
-    """The text without surrounding whitespace; the plain trim covers the
-    common case, the regular expression only runs on other whitespace."""
-    t = F.trim(col(c))
-    return F.when(t.rlike(r"^\s|\s$"), F.regexp_replace(t, r"^\s+|\s+$", "")).otherwise(t)
+    """The text without surrounding spaces."""
+    return F.trim(col(c))
 
 
 def numeric_text(c: str | Column) -> Column:

@@ -119,12 +119,12 @@ _NUMBER = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
 
 def _number(expr: str) -> str:
-    t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    t = f"trim({expr})"
     return f"CASE WHEN regexp_matches({t}, {_NUMBER}) THEN TRY_CAST({t} AS DOUBLE) END"
 
 
 def _whole(expr: str) -> str:
-    t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    t = f"trim({expr})"
     return f"CASE WHEN regexp_matches({t}, '^[+-]?[0-9]+$') THEN TRY_CAST({t} AS BIGINT) END"
 
 
@@ -146,8 +146,8 @@ SCAN_DELIMITED_SQL = "WITH " + _SPLIT_CTE + "\nSELECT file_id, line_number, fiel
 COERCE_NUMERIC_SQL = "WITH " + _SPLIT_CTE + ", scanned AS (SELECT file_id, line_number, " + \
     ", ".join(f"{_field(c)} AS {c}" for c in _COLUMNS) + " FROM data)\nSELECT file_id, line_number, " + \
     ", ".join(f"{_number(c)} AS {c}" for c in ("unit_price", "amount", "discount", "quantity", "tax")) + \
-    ", (amount IS NOT NULL AND regexp_replace(amount, '^\\s+|\\s+$', '', 'g') <> '' AND " \
-    "regexp_replace(amount, '^\\s+|\\s+$', '', 'g') NOT IN " + _TOKENS + " AND (" + _number("amount") + \
+    ", (amount IS NOT NULL AND trim(amount) <> '' AND " \
+    "trim(amount) NOT IN " + _TOKENS + " AND (" + _number("amount") + \
     ") IS NULL) AS invalid_amount FROM scanned"
 
 INGEST_EXTRACTS_SQL = "WITH " + KEPT_FILES_CTE + "," + _SPLIT_CTE + \
