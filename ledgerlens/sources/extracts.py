@@ -71,9 +71,9 @@ def split_with_layout(text: DataFrame, bound: DataFrame | None = None,
 
 
 def _field(name: str):
-    pos = F.col(f"pos_{name}")
-    value = F.when(pos > 0, F.get(F.col("fields"), pos - 1))
-    return F.when(value != "", value)
+    # Position 0 (column absent from the header) gives index -1, which ``get``
+    # turns into null like any index past the end; empty fields are null too.
+    return F.nullif(F.get(F.col("fields"), F.col(f"pos_{name}") - 1), F.lit(""))
 
 
 def scan_delimited(text: DataFrame) -> DataFrame:

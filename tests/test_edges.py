@@ -174,3 +174,10 @@ def test_union_periods_aligns_by_name(spark):
     assert [(r.month, r.amount, r.category) for r in got] == [(1, 10.0, None), (2, 5.0, "AP01")]
     with pytest.raises(ValueError):
         S.union_periods({})
+
+
+def test_columns_absent_from_the_header_are_null(spark):
+    text = spark.createDataFrame([Row(file_id=1, line_number=1, line="MANDT|FACTURA"),
+                                  Row(file_id=1, line_number=2, line="100|001-001-1")])
+    row = X.scan_delimited(text).first()
+    assert (row.client, row.invoice_id, row.category, row.amount, row.field_count) == ("100", "001-001-1", None, None, 2)
