@@ -88,8 +88,12 @@ def period_stats(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def period_extremes(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Best and worst invoice periods by rounded total, the mean period total
     and the number of periods. Ties go to the smallest period text."""
+    return extremes_of_periods(period_stats(lines, keys), keys)
+
+
+def extremes_of_periods(stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``period_extremes`` from already computed ``period_stats``."""
     keys = list(keys)
-    stats = period_stats(lines, keys)
     return stats.groupBy(*keys).agg(
         earliest_by("invoice_period", "sum", largest=True).alias("top_month"),
         earliest_by("invoice_period", "sum", largest=False).alias("lowest_month"),

@@ -210,8 +210,8 @@ def pattern_report(spark: SparkSession, lines: DataFrame, root: str | None = Non
     price and volume profiles, correlations and null counts."""
     out = TableWriter(spark, "pattern_report", root)
     fid = ["file_id"]
-    out.write("period_stats", D.period_stats(lines, fid))
-    out.write("period_extremes", D.period_extremes(lines, fid))
+    stats = out.write("period_stats", D.period_stats(lines, fid))
+    out.write("period_extremes", D.extremes_of_periods(stats, fid))
     out.write("category_stats", D.category_stats(lines, fid))
     out.write("price_by_category", D.price_by_category(lines, fid))
     out.write("volume_profile", D.volume_profile(lines, fid))
