@@ -41,15 +41,19 @@ def _uniform(*parts):
 
 def isolation_scores(points: DataFrame, keys: Sequence[str], point_id: str, features: Sequence[str],
                      n_trees: int = 100, max_samples: int = 256, seed: int = 42,
-                     max_points: int = 12) -> DataFrame:
+                     max_points: int | None = None) -> DataFrame:
     """``keys, point_id, anomaly_score`` for every point.
 
     ``max_points`` bounds the number of points of one series (12 for monthly
-    series within a year); it sets how many levels are grown.
+    series within a year) and sets how many levels are grown; when it is not
+    given, one small job over the series finds the longest one.
     """
     keys = list(keys)
     feats = list(features)
     nf = len(feats)
+    if max_points is None:
+        longest = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+        max_points = int(longest or 1)
     depth_levels = max(1, math.ceil(math.log2(max(2, min(max_points, max_samples)))))
     sid = [F.col(k) for k in keys]
 
@@ -115,8 +119,10 @@ def multivariate_anomalies(series: DataFrame, keys: Sequence[str] = ("year",), n
     mean amount, with their score and the series' flagged count and share."""
     keys = list(keys)
     feats = ["revenue", "records", "invoices", "avg_price"]
+    # Months of one year: at most 12 points per series, known without a job.
+    bound = 12 if "year" in keys else None
     flags = isolation_flags(series, keys, "month", feats, contamination=contamination,
-                            n_trees=n_trees, seed=seed)
+                            n_trees=n_trees, seed=seed, max_points=bound)
     w = Window.partitionBy(*keys)
     j = (series.select(*keys, "month", *feats).join(flags, [*keys, "month"], "inner")
          .withColumn("anomaly_count", F.count_if("is_anomaly").over(w))
