@@ -123,3 +123,30 @@ def test_alerts_severity_is_exact(spark):
     medium = N.alerts(rev, price, cat, "medium").count()
     assert everything == high + medium
     assert N.alerts(rev, price, cat, "medium").where("severity <> 'medium'").count() == 0
+
+
+def test_pattern_report_writes_per_file_tables(spark, scratch):
+    d = data_dir("sf0.001")
+    lines = invoice_lines(spark, d)
+    report = R.pattern_report(spark, lines, root=scratch).collect()
+    n_files = lines.select("file_id").distinct().count()
+    assert len(report) == n_files
+    base = os.path.join(scratch, "pattern_report")
+    per_file = {"period_extremes": 1, "volume_profile": 1, "correlation_matrix": 16, "null_counts": 15}
+    for table, rows_per_file in per_file.items():
+        assert spark.read.parquet(os.path.join(base, table)).count() == rows_per_file * n_files
+    stats = spark.read.parquet(os.path.join(base, "period_stats"))
+    extremes = spark.read.parquet(os.path.join(base, "period_extremes"))
+    counts = {r.file_id: r["count"] for r in stats.groupBy("file_id").count().collect()}
+    assert all(r.month_count == counts[r.file_id] for r in extremes.collect())
+
+
+def test_forest_on_a_longer_series_grows_deeper(spark):
+    # A made-up series of 40 points, one far from the rest.
+    pts = spark.range(40).select(
+        F.lit(1).alias("k"), F.col("id").alias("p"),
+        F.when(F.col("id") == 7, 500.0).otherwise(F.col("id") % 5 * 1.0).alias("a"),
+        (F.col("id") % 3 * 1.0).alias("b"))
+    scored = IF.isolation_flags(pts, ["k"], "p", ["a", "b"]).orderBy("anomaly_score").collect()
+    assert scored[0].p == 7 and scored[0].is_anomaly
+    assert sum(r.is_anomaly for r in scored) <= 4
