@@ -14,13 +14,16 @@ Equal sets are one class from the start.
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.llm.components import connected_components
-from ledgerlens.llm.quality import let, words_of
+from ledgerlens.llm.quality import let
 from ledgerlens.llm.storage import stored
 from ledgerlens.operators.joins import bounded_broadcast
 
@@ -30,21 +33,57 @@ SKETCH = 64
 # average; fewer than 28 is over five standard deviations away.
 SHARED = 28
 
+_SPACE = np.zeros(256, bool)
+_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-def shingles(text: Column) -> Column:
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    """64-bit numbers, scattered (the finaliser of SplitMix64)."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
+
+
+def shingles(text: str | None) -> np.ndarray:
     """The 64-bit hashes of the distinct five-word shingles, ascending.
 
-    Words are lower-cased in A-Z only. Fewer than five words count as one
-    shingle; a null text or one without words has none.
+    Words are runs of characters other than ASCII white space, lower-cased in
+    A-Z only. Fewer than five words count as one shingle; a null text or one
+    without words has none.
     """
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase,
-                          string.ascii_lowercase)
-    return let(words_of(lowered), lambda words: F.sort_array(
-        F.when(F.size(words) == 0, F.array().cast("array<bigint>"))
-        .when(F.size(words) <= SHINGLE, F.array(F.xxhash64(words)))
-        .otherwise(F.array_distinct(F.transform(
-            F.sequence(F.lit(1), F.size(words) - SHINGLE + 1),
-            lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))))))
+    data = np.frombuffer((text or "").encode("utf-8").lower(), np.uint8)
+    inside = ~_SPACE[data]
+    starts = np.flatnonzero(inside & ~np.concatenate(([False], inside[:-1])))
+    if not len(starts):
+        return np.empty(0, np.int64)
+    data, inside = data[starts[0]:], inside[starts[0]:]
+    starts = starts - starts[0]
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    each = _mixed((place.astype(np.uint64) << np.uint64(8) | data) + np.uint64(1)) * inside
+    words = _mixed(np.add.reduceat(each, starts))
+    n = max(len(words) - SHINGLE + 1, 1)
+    out = np.zeros(n, np.uint64)
+    for i in range(min(SHINGLE, len(words))):
+        out = _mixed(out + words[i:i + n] + np.uint64(i + 1))
+    return np.unique(out.view(np.int64))
+
+
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def shingle_sets(texts: pd.Series) -> pd.Series:
+    return pd.Series([shingles(text) for text in texts], dtype=object)
+
+
+@F.pandas_udf(T.StructType().add("n", "long").add("class", "long")
+              .add("sketch", T.ArrayType(T.LongType())))
+def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """The size of each text's set, a hash of the whole set, and its smallest hashes."""
+    for texts in batches:
+        rows = []
+        for own in map(shingles, texts):
+            order = np.arange(1, len(own) + 1, dtype=np.uint64)
+            whole = _mixed(_mixed(own.view(np.uint64) + order).sum(dtype=np.uint64)[None])
+            rows.append((len(own), int(whole.view(np.int64)[0]), own[:SKETCH]))
+        yield pd.DataFrame(rows, columns=["n", "class", "sketch"])
 
 
 def _sizes_fit(a: str, b: str) -> Column:
@@ -56,7 +95,8 @@ def _rarest(classes: DataFrame) -> DataFrame:
     """The inverted lists: ``value``, ``class``, ``n`` for each sketch's rarest hashes.
 
     A hash that no other sketch has links nothing, but takes a place among the
-    rarest.
+    rarest. ``alone`` counts those of the class: an original that others were
+    copied from has few.
     """
     rows = classes.select("class", "n", F.size("sketch").alias("held"),
                           F.explode("sketch").alias("value"))
@@ -66,43 +106,65 @@ def _rarest(classes: DataFrame) -> DataFrame:
         SKETCH - SHARED + 1)
     ranked = rows.join(shared, "value").select(
         "value", "class", "n", listed.alias("listed"),
-        (F.col("held") - F.count("*").over(own)
-         + F.row_number().over(own.orderBy("df", "value"))).alias("place"))
-    return ranked.where("place <= listed").select("value", "class", "n")
+        (F.col("held") - F.count("*").over(own)).alias("alone"),
+        F.row_number().over(own.orderBy("df", "value")).alias("place"))
+    return ranked.where("alone + place <= listed").select("value", "class", "n", "alone")
 
 
 def _with_pivots(lists: DataFrame) -> DataFrame:
-    """Each class with the first class of each of its lists."""
-    pivots = lists.groupBy("value").agg(F.min(F.struct("class", "n")).alias("pivot"))
+    """Each class with the pivot of each of its lists: the one least alone."""
+    pivots = lists.groupBy("value").agg(F.min(F.struct("alone", "class", "n")).alias("pivot"))
     return (lists.join(pivots, "value").where("class != pivot.class")
             .where(_sizes_fit("n", "pivot.n"))
-            .select(F.col("pivot.class").alias("a"), F.col("class").alias("b")).distinct())
+            .select(F.least("pivot.class", "class").alias("a"),
+                    F.greatest("pivot.class", "class").alias("b")).distinct())
 
 
-def _across_components(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of a list that are still apart, but for those with its pivot.
+def _full_sets(wanted: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """``class`` and ``set`` (all its shingles) of the wanted classes at least."""
+    keys = stored(classes.join(wanted.distinct(), "class", "left_semi").select("key").distinct())
+    found = texts.join(bounded_broadcast(keys), "key", "left_semi")
+    return stored(found.select(sketches("text")["class"].alias("class"),
+                               shingle_sets("text").alias("set")).dropDuplicates(["class"]))
 
-    Every class outside a list's largest component is compared with the
-    classes of the list's other components.
-    """
-    rows = lists.join(components.withColumnRenamed("node", "class"), "class", "left").select(
-        "value", "class", "n", F.coalesce("component", "class").alias("component"))
-    parts = rows.groupBy("value", "component").agg(F.count("*").alias("size"),
-                                                   F.min("class").alias("first"))
+
+def _still_apart(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of lists whose classes are in several components, each with its
+    own ``component`` and the ``largest`` one of its list."""
+    rows = rows.join(
+        components.withColumnRenamed("node", "class"), "class", "left")
+    rows = rows.withColumn("component", F.coalesce("component", "class"))
+    parts = rows.groupBy("value", "component").agg(F.count("*").alias("size"))
     split = parts.groupBy("value").agg(
         F.max(F.struct("size", "component"))["component"].alias("largest"),
-        F.min("first").alias("pivot"), F.count("*").alias("parts"),
-        F.sum("size").alias("size")).where("parts > 1 and size > 2")
-    rows = rows.join(split.select("value", "largest", "pivot"), "value").where("class != pivot")
-    apart = rows.where("component != largest")
-    other = rows.select("value", F.col("class").alias("other"), F.col("n").alias("other_n"),
-                        F.col("component").alias("other_component"))
-    return (apart.join(other, "value").where("component != other_component")
-            .where((F.col("other_component") == F.col("largest"))
-                   | (F.col("class") < F.col("other")))
-            .where(_sizes_fit("n", "other_n"))
-            .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
-            .distinct())
+        F.count("*").alias("parts")).where("parts > 1")
+    return rows.join(split.drop("parts"), "value")
+
+
+def _able_to_link(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows whose classes have enough shingles in ``common`` with others.
+
+    Shingles that no other of these sets has can't be shared. Sets with too
+    many of them link with nothing here: heavily edited copies, or texts that
+    have only a passage in common.
+    """
+    each = sets.select("class", F.explode("set").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
+    common = each.join(shared, "shingle").groupBy("class").agg(F.count("*").alias("common"))
+    return rows.join(common, "class").where("4 * common >= 3 * n")
+
+
+def _pairs_apart(rows: DataFrame) -> DataFrame:
+    """Pairs in lists that are split: each class outside a list's largest
+    component with the classes of its other components."""
+    other = rows.select("value", F.struct("class", "component", "n", "common").alias("other"))
+    return (rows.where("component != largest").join(other, "value")
+            .where("component != other.component")
+            .where("other.component = largest or class < other.class")
+            .where("7 * least(common, other.common) >= 3 * (n + other.n)")
+            .where(_sizes_fit("n", "other.n"))
+            .select(F.least("class", "other.class").alias("a"),
+                    F.greatest("class", "other.class").alias("b")).distinct())
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -119,14 +181,8 @@ def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
         F.col("s.both") >= SHARED)).select("a", "b")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets have a similarity of 0.75 or more."""
-    pairs = stored(_estimated(pairs, classes))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    wanted = stored(wanted.join(classes.select("class", "key"), "class"))
-    sets = texts.join(bounded_broadcast(wanted), "key").select("class", shingles(
-        F.col("text")).alias("set")).where(F.xxhash64("set") == F.col("class"))
-    sets = sets.dropDuplicates(["class"])
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("class").alias(side),
                                        F.col("set").alias(f"set_{side}")), side)
@@ -146,16 +202,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     else its component is null and it is kept. Other columns are left out.
     """
     texts = docs.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
-    rows = stored(texts.select("key", let(shingles(F.col("text")), lambda own: F.struct(
-        F.size(own).cast("long").alias("n"), F.xxhash64(own).alias("class"),
-        F.slice(own, 1, SKETCH).alias("sketch"))).alias("s")).select("key", "s.*"))
+    rows = stored(texts.select("key", sketches("text").alias("s")).select("key", "s.*"))
     classes = stored(rows.where("n > 0 and key is not null").groupBy("class").agg(
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("sketch").alias("sketch")))
 
     lists = stored(_rarest(classes))
-    links = stored(_confirmed(_with_pivots(lists), classes, texts))
-    more = _across_components(lists, connected_components(links))
-    components = connected_components(links.union(_confirmed(more, classes, texts)))
+    pairs = stored(_estimated(_with_pivots(lists), classes))
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")), classes, texts)
+    links = stored(_confirmed(pairs, sets))
+    apart = stored(_still_apart(lists, connected_components(links)))
+    sets = _full_sets(apart.select("class"), classes, texts)
+    pairs = _pairs_apart(stored(_able_to_link(apart, sets)))
+    components = connected_components(links.union(_confirmed(_estimated(pairs, classes), sets)))
 
     members = classes.select("class", "key").join(
         components.withColumnRenamed("node", "class"), "class", "left")

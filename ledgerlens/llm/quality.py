@@ -67,9 +67,10 @@ def repeated_words(words: Column) -> Column:
     Windows are compared by 64-bit hashes. Positions are only sorted for texts
     in which some window repeats.
     """
-    windows = let(words, lambda own: F.transform(
-        F.sequence(F.lit(1), F.size(own) - REPEAT_WINDOW + 1),
-        lambda i: F.xxhash64(F.slice(own, i, REPEAT_WINDOW))))
+    # Near the end, fewer words are hashed; those hashes equal no full window's.
+    windows = let(F.transform(words, lambda word: F.xxhash64(word)), lambda own: F.transform(
+        own, lambda word, i: F.xxhash64(
+            word, *(F.get(own, i + ahead) for ahead in range(1, REPEAT_WINDOW)))))
     found = let(windows, lambda own: F.when(
         F.size(F.array_distinct(own)) == F.size(own), 0).otherwise(
         let(_repeated_starts(own), _covered)))

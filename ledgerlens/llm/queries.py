@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, language, near_duplicates, packing, quality, sharding
+from ledgerlens.llm import (
+    bpe,
+    embeddings,
+    html_text,
+    language,
+    near_duplicates,
+    packing,
+    quality,
+    secrets,
+    sharding,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -47,3 +57,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near copies, and whether it stands for the group."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's direct links and its group of near copies."""
+    return embeddings.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's candidates for secrets, located but not shown, with verdicts."""
+    docs = _table(spark, tables_dir, "documents")
+    found = secrets.scan(docs).select(
+        "text_id", F.col("path").alias("source"), "start",
+        F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("sha256"),
+        "probability", "is_secret")
+    ids = docs.select("doc_id", F.xxhash64("text").alias("text_id"),
+                      F.coalesce("source", F.lit("")).alias("source"))
+    return ids.join(found, ["text_id", "source"]).drop("text_id")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text and its length."""
+    pages = html_text.extract_main_text(_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
