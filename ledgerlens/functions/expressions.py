@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 # Exact money arithmetic: amounts are summed as whole numbers of 1/10000 of
 # a currency unit (a 64-bit sum), so totals do not depend on partition order
 # as float sums do; ranks, ties and zero-variance tests stay reproducible,
-# and the sum runs as fast as a float sum inside generated code.
+# and the sum runs as fast as a float sum inside generated code. Decimals past
+# the fourth, and values from WHOLE_UNITS_BELOW on, are summed as floats beside
+# it; for other values that part is exactly 0.
 UNITS_PER_MONEY = 10000.0
+WHOLE_UNITS_BELOW = 1e8
 
 # Texts that the loaders read as a missing value.
 NULL_TOKENS = ["N/A", "NA", "NaN", "nan", "null", "NULL", "None", "n/a"]
@@ -30,19 +33,18 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def units(c: str | Column) -> Column:
-    """The value as a whole number of 1/10000 units, for exact sums."""
-    return F.rint(col(c) * F.lit(UNITS_PER_MONEY)).cast("bigint")
-
-
 def from_units(c: str | Column) -> Column:
     """A sum of units back as a value."""
     return col(c) / F.lit(UNITS_PER_MONEY)
 
 
 def usum(c: str | Column) -> Column:
-    """Exact sum in units; null when there are no values."""
-    return F.sum(units(c))
+    """Sum in units of 1/10000; null when there are no values."""
+    value = col(c)
+    whole = F.when(F.abs(value) < WHOLE_UNITS_BELOW,
+                   F.rint(value * F.lit(UNITS_PER_MONEY)).cast("bigint"))
+    rest = value - F.coalesce(from_units(whole), F.lit(0.0))
+    return F.coalesce(F.sum(whole), F.lit(0)) + F.sum(rest) * F.lit(UNITS_PER_MONEY)
 
 
 def dsum(c: str | Column) -> Column:

@@ -29,7 +29,7 @@ from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.session import checkpoint_root, output_path
 from ledgerlens.sources import extracts as X
 from ledgerlens.sources import files as S
-from ledgerlens.tables import SOURCE_COLUMNS
+from ledgerlens.tables import LINE_COLUMNS, SOURCE_COLUMNS
 
 
 class TableWriter:
@@ -225,7 +225,8 @@ def pattern_report(spark: SparkSession, lines: DataFrame, root: str | None = Non
                 F.min_by(F.when(F.col("category").isNotNull(), F.col("category")),
                          F.when(F.col("category").isNotNull(),
                                 F.struct((-F.col("n")).alias("n"), "category"))).alias("dominant_category")))
-    prices = D.price_profile(lines, fid).select("file_id", "outlier_count", "outlier_percentage")
+    prices = out.write("price_profile", D.price_profile(lines, fid)).select(
+        "file_id", "outlier_count", "outlier_percentage")
     report = (quality.join(cats, "file_id", "inner").join(prices, "file_id", "left")
               .select("file_id", F.col("rows").alias("records"), "zero_price", "negative_prices",
                       "duplicate_records", "duplicate_percentage", "unique_descriptions",
@@ -252,5 +253,5 @@ def merge_reissued_periods(spark: SparkSession, lines: DataFrame, files: DataFra
     holds exactly its kept file's lines; returns the lines per kept file."""
     out = TableWriter(spark, "merge_reissued_periods", root)
     X.write_merged(lines, files, text, out.path("lines"))
-    merged = spark.read.parquet(out.path("lines"))
+    merged = X.read_typed_lines(spark, out.path("lines"), [*LINE_COLUMNS, "year", "month"])
     return out.write("merge_counts", X.merge_counts(merged, files))

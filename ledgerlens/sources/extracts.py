@@ -23,16 +23,20 @@ from ledgerlens.tables import (
     WHOLE_NUMBER_COLUMNS,
 )
 
-# A '|' outside double quotes: an even number of quotes follows it.
-_UNQUOTED_BAR = r'\|(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field in double quotes, which may hold '|' and doubled quotes. A quote
+# elsewhere, as in a pipe of 1/2", is a character like others.
+_QUOTED = r'"(?:[^"]|"")*"'
+_FIELD = rf"\|({_QUOTED}(?=\||$)|[^|]*)"
 
 TYPED_COLUMNS = ["file_id", "line_number", "year", "month", *SOURCE_COLUMNS]
 
 
 def split_fields(line):
     """Fields of a delimited line; quoted fields keep their '|' and lose their quotes."""
-    quoted = F.transform(F.split(line, _UNQUOTED_BAR, -1),
-                         lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    # With a bar before the first field too, every match begins with one.
+    quoted = F.transform(
+        F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELD), F.lit(1)),
+        lambda f: F.when(f.rlike(f"^{_QUOTED}$"), F.substring(f, 2, F.length(f) - 2)).otherwise(f))
     # Only lines with a quote pay for the quote-aware split.
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, r"\|", -1))
 
@@ -164,8 +168,17 @@ def write_ingest(text: DataFrame, files: DataFrame, lines_path: str, quarantine_
     quarantine_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
 
 
-def read_typed_lines(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*TYPED_COLUMNS)
+def _column_type(name: str) -> str:
+    if name in ("year", "month"):
+        return "int"
+    whole = name in ("file_id", "line_number") or name in WHOLE_NUMBER_COLUMNS
+    return "bigint" if whole else "double" if name in NUMERIC_COLUMNS else "string"
+
+
+def read_typed_lines(spark, path: str, columns: list[str] = TYPED_COLUMNS) -> DataFrame:
+    """The written lines; none if no file was kept."""
+    schema = ", ".join(f"{c} {_column_type(c)}" for c in columns)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def merged_lines(lines: DataFrame, files: DataFrame, text: DataFrame) -> DataFrame:
@@ -194,11 +207,12 @@ def merge_counts(merged: DataFrame, files: DataFrame) -> DataFrame:
 def write_merged(lines: DataFrame, files: DataFrame, text: DataFrame, path: str) -> None:
     """Write the merged lines table partitioned by period.
 
-    Periods are replaced whole (dynamic partition overwrite), so merging the
-    same input twice gives the same table and no period keeps two files' lines.
+    The whole table is replaced, so merging the same input twice gives the same
+    table, and nothing stays of a file that another one replaced, even if that
+    one has no lines yet.
     """
     (merged_lines(lines, files, text).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "static")
      .partitionBy("year", "month").parquet(path))
 
 
