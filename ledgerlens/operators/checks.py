@@ -23,6 +23,7 @@ def fail_if_empty(df: DataFrame, message: str) -> DataFrame:
     return df.unionByName(filler)
 
 
-def fail_when(df: DataFrame, bad, message: str, column: str) -> DataFrame:
-    """``df`` with ``column`` replaced by an error wherever ``bad`` holds."""
-    return df.withColumn(column, F.when(bad, F.raise_error(F.lit(message))).otherwise(F.col(column)))
+def fail_when(df: DataFrame, bad, message: str) -> DataFrame:
+    """``df`` unchanged, but the query fails with ``message`` when ``bad`` holds
+    for a row, whichever columns are read."""
+    return df.where(F.when(bad, F.raise_error(F.lit(message)).cast("boolean")).otherwise(F.lit(True)))

@@ -2,8 +2,7 @@
 
 These are whole-table or per-group analyses of a lines table. Each is one
 aggregate plan with a map-side partial aggregation; where an analysis needs
-the median, the lines are first reduced to a value histogram
-(``operators.distribution``). Grouping drops null keys, categories and
+the median, rows are counted per value (``operators.distribution``). Grouping drops null keys, categories and
 descriptions are compared exactly as written, and money sums are exact.
 """
 
@@ -18,8 +17,9 @@ from pyspark.sql.types import StringType
 from ledgerlens.functions.expressions import (
     direction, earliest_by, from_units, usum, invoice_period, numeric_text, pct_change, rnd, xmean, xsum,
 )
-from ledgerlens.operators.checks import fail_if_empty
-from ledgerlens.operators.distribution import distribution
+from ledgerlens.operators.checks import fail_if_empty, fail_when
+from ledgerlens.operators.distribution import distribution, value_counts
+from ledgerlens.operators.joins import join_keys
 from ledgerlens.operators.repeats import row_repeats
 from ledgerlens.tables import LINE_COLUMNS
 
@@ -132,18 +132,17 @@ def price_profile(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     share of lines strictly outside mean ± 2 std. All 0 without amounts."""
     keys = list(keys)
     d = distribution(lines.select(*keys, "amount"), keys, "amount", (0.5,))
-    hist = (lines.where(F.col("amount").isNotNull()).groupBy(*keys, "amount")
-            .agg(F.count(F.lit(1)).alias("cnt")))
+    hist = value_counts(lines, keys, "amount")
     bounds = d.select(*keys, (F.col("mean") - 2 * F.col("std")).alias("lo"),
                       (F.col("mean") + 2 * F.col("std")).alias("hi"))
-    outside = (F.col("amount") < F.col("lo")) | (F.col("amount") > F.col("hi"))
-    joined = hist.join(bounds, keys, "inner") if keys else hist.crossJoin(F.broadcast(bounds))
+    outside = (F.col("value_seen") < F.col("lo")) | (F.col("value_seen") > F.col("hi"))
+    joined = join_keys(hist, bounds, keys)
     outliers = (joined.groupBy(*keys)
-                .agg(F.coalesce(F.sum(F.when(outside, F.col("cnt"))), F.lit(0)).cast("bigint")
+                .agg(F.coalesce(F.sum(F.when(outside, F.col("rows_seen"))), F.lit(0)).cast("bigint")
                      .alias("outlier_count")))
     has = F.col("n") > 0
     zero = F.lit(0.0)
-    both = (d.join(outliers, keys, "left") if keys else d.crossJoin(F.broadcast(outliers)))
+    both = join_keys(d, outliers, keys, "left")
     return both.select(*keys,
         F.when(has, F.col("mean")).otherwise(zero).alias("mean"),
         F.when(has, F.col("q_05")).otherwise(zero).alias("median"),
@@ -385,12 +384,11 @@ def compare_periods(lines: DataFrame, period1: str = "003", period2: str = "004"
     one, two = p == F.lit(str(period1)), p == F.lit(str(period2))
     sums = lines.agg(F.count_if(one).alias("n1"), F.count_if(two).alias("n2"),
                      xsum(F.when(one, a)).alias("t1"), xsum(F.when(two, a)).alias("t2"))
-    missing = (F.col("n1") == 0) | (F.col("n2") == 0)
-    t1 = F.when(missing, F.raise_error(F.lit(f"invoice period {period1!s} or {period2!s} has no rows"))
-                ).otherwise(F.col("t1"))
+    sums = fail_when(sums, (F.col("n1") == 0) | (F.col("n2") == 0),
+                     f"invoice period {period1!s} or {period2!s} has no rows")
     diff = F.col("t2") - F.col("t1")
     return sums.select(F.lit(str(period1)).alias("period1"), F.lit(str(period2)).alias("period2"),
-                       t1.cast("double").alias("period1_total"), F.col("t2").alias("period2_total"),
+                       F.col("t1").alias("period1_total"), F.col("t2").alias("period2_total"),
                        diff.alias("difference"),
                        F.when(F.col("t1") != 0, rnd(diff / F.col("t1") * 100.0, 2))
                        .otherwise(F.lit(0.0)).alias("percentage_change"))

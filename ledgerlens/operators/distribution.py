@@ -1,23 +1,25 @@
 """Exact distribution statistics of one value column per group.
 
-One grouped aggregate gives count, exact sum (in units), mean, min, max, a
-sample standard deviation and exact quantiles (``percentile``: linear
-interpolation at ``p * (n - 1)``). Spark's ``percentile`` keeps a map of
-distinct value to count per group and combines those maps on the map side
-before the shuffle, so a group's final task holds its distinct values, never
-its rows: a hot group costs no more than a cold one with the same distinct
-amounts. For groups with too many distinct values, the approximate
-operators (``percentile_approx``) bound memory instead.
+Sums, means and spreads come from one grouped aggregate. Exact quantiles never
+hold a group's values in one task: rows are counted per value, those counts are
+summed per narrow range of values, and only the ranges that hold a wanted
+position are ranked. A hot group therefore spreads over as many tasks as a cold
+one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import from_units, usum
+from ledgerlens.operators.joins import join_keys
+
+# Ranges are this many to a factor of e, so each spans 0.1% of its values.
+RANGES_PER_E = 1000
+_RANGE_OFFSET = 1_000_000
 
 
 def distribution(df: DataFrame, keys: Sequence[str], value: str,
@@ -32,22 +34,70 @@ def distribution(df: DataFrame, keys: Sequence[str], value: str,
     aggs = [F.count(v).alias("n"), usum(v).alias("_total"), F.min(v).alias("min"), F.max(v).alias("max")]
     if with_std:
         aggs.append(F.stddev_samp(v).alias("std"))
-    if quantiles:
-        aggs.append(F.percentile(v, list(quantiles)).alias("_q"))
-    out = df.groupBy(*keys).agg(*aggs)
+    stats = df.groupBy(*keys).agg(*aggs)
     cols = [*keys, "n", from_units("_total").alias("total"),
             from_units(F.try_divide(F.col("_total"), F.col("n"))).alias("mean"), "min", "max"]
     if with_std:
         cols.append("std")
-    for i, p in enumerate(quantiles):
-        cols.append(F.get(F.col("_q"), i).alias(quantile_name(p)))
-    return out.select(*cols)
+    if quantiles:
+        stats = join_keys(stats, exact_quantiles(value_counts(df, keys, value), keys, quantiles), keys, "left")
+        cols += [quantile_name(p) for p in quantiles]
+    return stats.select(*cols)
 
 
 def quantile_name(p: float) -> str:
     return "q_" + f"{p:g}".replace(".", "")
 
 
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """``keys, value_seen, rows_seen``: how many rows have each non-null value."""
+    return (df.where(F.col(value).isNotNull())
+            .groupBy(*keys, F.col(value).cast("double").alias("value_seen"))
+            .agg(F.count(F.lit(1)).alias("rows_seen")))
+
+
+def _range_of(value: Column) -> Column:
+    """A whole number that never falls as the value rises."""
+    size = F.least(F.floor(F.ln(F.abs(value)) * RANGES_PER_E).cast("double"), F.lit(float(_RANGE_OFFSET)))
+    return F.when(value == 0, 0).otherwise(
+        F.when(value < 0, -1).otherwise(1) * (size.cast("bigint") + _RANGE_OFFSET))
+
+
+def exact_quantiles(counts: DataFrame, keys: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
+    """``keys`` and ``q_<p>`` per quantile, from ``value_counts``: linear
+    interpolation at position ``p * (n - 1)``."""
+    keys = list(keys)
+    counts = counts.withColumn("_range", _range_of(F.col("value_seen")))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (counts.groupBy(*keys, "_range").agg(F.sum("rows_seen").alias("_held"))
+              .withColumn("_below", F.coalesce(F.sum("_held").over(before), F.lit(0)))
+              .withColumn("_n", F.sum("_held").over(group)))
+    places = {p: (F.col("_n") - 1) * F.lit(float(p)) for p in quantiles}
+    wanted = F.lit(False)
+    for place in places.values():
+        for at in (F.floor(place), F.ceil(place)):
+            wanted |= (at >= F.col("_below")) & (at < F.col("_below") + F.col("_held"))
+    held = join_keys(counts, ranges.where(wanted), [*keys, "_range"])
+    upto = Window.partitionBy(*keys, "_range").orderBy("value_seen").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = held.withColumn("_end", F.col("_below") + F.sum("rows_seen").over(upto))
+
+    def value_at(at: Column) -> Column:
+        here = (at < F.col("_end")) & (at >= F.col("_end") - F.col("rows_seen"))
+        return F.max(F.when(here, F.col("value_seen")))
+
+    found = ranked.groupBy(*keys).agg(
+        F.max("_n").alias("_n"),
+        *[value_at(side(place)).alias(f"{name}_{quantile_name(p)}")
+          for p, place in places.items() for name, side in (("_lo", F.floor), ("_hi", F.ceil))])
+    cols = []
+    for p, place in places.items():
+        lo, hi = F.col(f"_lo_{quantile_name(p)}"), F.col(f"_hi_{quantile_name(p)}")
+        between = (F.ceil(place) - place) * lo + (place - F.floor(place)) * hi
+        cols.append(F.when(lo == hi, lo).otherwise(between).alias(quantile_name(p)))
+    return found.select(*keys, *cols)
+
+
 def median_of(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """Exact median of the non-null values per group (null when none)."""
-    return df.groupBy(*keys).agg(F.median(value).alias(name))
+    """Exact median of the non-null values per group that has any."""
+    return exact_quantiles(value_counts(df, keys, value), keys, (0.5,)).withColumnRenamed("q_05", name)

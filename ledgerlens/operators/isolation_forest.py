@@ -3,14 +3,14 @@
 Every series (``keys``) gets its own forest of ``n_trees`` trees. Points are
 replicated once per tree and then grown level by level: at each level one
 aggregate per ``(series, tree, node)`` finds each feature's range over the
-node's sample points, a non-constant feature and a uniform cut are drawn
+node's points, a non-constant feature and a uniform cut are drawn
 from a seeded hash of the node's identity, and each point moves to a child
 node. The data stays distributed by ``(series, tree)`` throughout; no group
 is ever gathered into one task.
 
 Path length of a point is its depth plus ``c(size)`` of its leaf, with
 ``c(1) = 0``, ``c(2) = 1`` and ``c(k) = 2 (ln(k - 1) + 0.5772156649) - 2 (k - 1) / k``.
-The score is ``-2 ** (-mean path / c(sample size))`` (lower is more
+The score is ``-2 ** (-mean path / c(number of points))`` (lower is more
 anomalous), and points scoring strictly below the series' ``contamination``
 quantile are flagged.
 """
@@ -40,7 +40,7 @@ def _uniform(*parts):
 
 
 def isolation_scores(points: DataFrame, keys: Sequence[str], point_id: str, features: Sequence[str],
-                     n_trees: int = 100, max_samples: int = 256, seed: int = 42,
+                     n_trees: int = 100, seed: int = 42,
                      max_points: int | None = None) -> DataFrame:
     """``keys, point_id, anomaly_score`` for every point.
 
@@ -54,32 +54,26 @@ def isolation_scores(points: DataFrame, keys: Sequence[str], point_id: str, feat
     if max_points is None:
         longest = points.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
         max_points = int(longest or 1)
-    depth_levels = max(1, math.ceil(math.log2(max(2, min(max_points, max_samples)))))
+    depth_levels = max(1, math.ceil(math.log2(max(2, max_points))))
     sid = [F.col(k) for k in keys]
 
     base = points.select(*keys, point_id, F.array(*[F.col(f).cast("double") for f in feats]).alias("x"))
     base = base.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    sample = F.least(F.col("n"), F.lit(max_samples))
     # One exchange: every later window is keyed by (series, tree, ...) and reuses it.
     pts = (base.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
            .repartition(*keys, "tree"))
-    # Sub-sample without replacement per tree when a series is longer than max_samples.
-    w_tree = Window.partitionBy(*keys, "tree").orderBy(F.xxhash64(F.lit(seed), *sid, "tree", point_id))
-    pts = (pts.withColumn("in_sample", F.when(F.col("n") <= max_samples, F.lit(True))
-                          .otherwise(F.row_number().over(w_tree) <= max_samples))
-           .withColumn("limit", F.ceil(F.log2(F.greatest(sample, F.lit(2)).cast("double"))).cast("int"))
+    pts = (pts.withColumn("limit", F.ceil(F.log2(F.greatest("n", F.lit(2)).cast("double"))).cast("int"))
            .withColumn("node", F.lit(1).cast("bigint"))
            .withColumn("depth", F.lit(0)))
     w_node = Window.partitionBy(*keys, "tree", "node")
-    in_s = F.col("in_sample")
-    carried = [*keys, point_id, "x", "n", "tree", "in_sample", "limit"]
+    carried = [*keys, point_id, "x", "n", "tree", "limit"]
     for _ in range(depth_levels):
-        # Node statistics over the node's sample points, as window aggregates.
+        # Node statistics as window aggregates.
         pts = pts.select(
             *carried, "node", "depth",
-            F.sum(in_s.cast("int")).over(w_node).alias("_size"),
-            F.array(*[F.min(F.when(in_s, F.col("x")[i])).over(w_node) for i in range(nf)]).alias("_lo"),
-            F.array(*[F.max(F.when(in_s, F.col("x")[i])).over(w_node) for i in range(nf)]).alias("_hi"))
+            F.count(F.lit(1)).over(w_node).alias("_size"),
+            F.array(*[F.min(F.col("x")[i]).over(w_node) for i in range(nf)]).alias("_lo"),
+            F.array(*[F.max(F.col("x")[i]).over(w_node) for i in range(nf)]).alias("_hi"))
         vary = F.filter(F.sequence(F.lit(0), F.lit(nf - 1)),
                         lambda i: F.element_at("_hi", i + 1) > F.element_at("_lo", i + 1))
         pick = F.pmod(F.xxhash64(F.lit(seed), *sid, "tree", "node", F.lit("feature")),
@@ -94,11 +88,11 @@ def isolation_scores(points: DataFrame, keys: Sequence[str], point_id: str, feat
             *carried,
             F.when(splitting, F.col("node") * 2 + right).otherwise(F.col("node")).alias("node"),
             F.when(splitting, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"))
-    leaf = F.sum(in_s.cast("int")).over(w_node)
-    path = pts.withColumn("_path", F.col("depth") + _c(F.greatest(leaf, F.lit(1))))
+    leaf = F.count(F.lit(1)).over(w_node)
+    path = pts.withColumn("_path", F.col("depth") + _c(leaf))
     mean_path = path.groupBy(*keys, point_id, "n").agg(F.avg("_path").alias("_mean_path"))
-    score = -F.pow(F.lit(2.0), -F.col("_mean_path") / _c(F.least(F.col("n"), F.lit(max_samples))))
-    norm = F.when(F.least(F.col("n"), F.lit(max_samples)) > 1, score).otherwise(F.lit(-1.0))
+    score = -F.pow(F.lit(2.0), -F.col("_mean_path") / _c(F.col("n")))
+    norm = F.when(F.col("n") > 1, score).otherwise(F.lit(-1.0))
     return mean_path.select(*keys, point_id, F.round(norm, 9).alias("anomaly_score"))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +33,15 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     """Join ``big`` to a side expected to be small, broadcasting it only after
     its size has been checked."""
     return big.join(bounded_broadcast(small, max_rows), on, how)
+
+
+def join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, nulls equal, keeping the left side's key columns.
+
+    Without keys, the right side must have one row, which every row gets.
+    """
+    if not keys:
+        return left.crossJoin(F.broadcast(right))
+    other = {k: f"_right_{k}" for k in keys}
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(r)) for k, r in other.items()])
+    return left.join(right.withColumnsRenamed(other), same, how).drop(*other.values())

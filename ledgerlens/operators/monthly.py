@@ -9,7 +9,7 @@ map side before its shuffle:
 * per ``(keys, month, invoice_id)``: line count and exact amount/quantity
   sums, so the exact distinct-invoice count costs one shuffle of
   per-invoice partials rather than of lines;
-* per ``(keys, month, amount)``: a value histogram for the exact median.
+* per ``(keys, month, amount)``: the number of rows, for the exact median.
 
 Everything after that works on one row per month, which is tiny.
 """

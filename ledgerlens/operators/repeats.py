@@ -1,14 +1,10 @@
-"""Exact count of whole-row repeats, without shuffling every full row.
-
-A row that is equal to another (all columns, nulls equal) has the same
-64-bit fingerprint, so rows whose fingerprint occurs once are distinct from
-all others. Step one groups the rows by ``(keys, fingerprint)`` only, a
-narrow shuffle, and keeps the fingerprints that occur more than once (every
-true repeat plus rare collisions), checkpointed to the shared checkpoint
-folder. Step two groups only the rows carrying them by all columns, which
-settles collisions exactly. When the candidates exceed the broadcast bound,
-all rows are grouped by all columns instead. Row totals and per-row sums
-come from one plain aggregate beside it.
+"""Count of whole-row repeats, without shuffling whole rows.
+
+Equal rows (all columns, nulls equal) have the same 128-bit fingerprint, so one
+narrow aggregate over the fingerprints counts the distinct rows. Two different
+rows would have to agree in all 128 bits to be taken for repeats; among a
+trillion rows the chance of one such pair is below 1 in 10**14. The same
+aggregate carries row totals and per-row sums, so the rows are read once.
 """
 
 from __future__ import annotations
@@ -19,44 +15,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from ledgerlens.operators.joins import BROADCAST_MAX_ROWS
-from ledgerlens.session import checkpoint_root
-
 
-def fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
-    """64-bit hash of the listed columns; -0.0 hashes like 0.0, as grouping treats them."""
-    parts = []
-    for c in columns:
-        if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
-            parts.append(F.col(c) + F.lit(0.0))
-        else:
-            parts.append(F.col(c))
-    return F.xxhash64(*parts)
+def fingerprint(df: DataFrame, columns: Sequence[str]) -> tuple[Column, Column]:
+    """Two 64-bit hashes of the listed columns; -0.0 hashes like 0.0, as grouping treats them."""
+    parts = [F.col(c) + F.lit(0.0) if isinstance(df.schema[c].dataType, (DoubleType, FloatType))
+             else F.col(c) for c in columns]
+    # Hashing skips nulls, so where they stand is hashed too.
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return F.xxhash64(nulls, *parts), F.xxhash64(F.lit("second"), *parts, nulls)
 
 
 def row_repeats(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
-                row_sums: dict[str, Column] | None = None,
-                max_candidates: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                row_sums: dict[str, Column] | None = None) -> DataFrame:
     """Per group of ``keys``: ``rows``, ``duplicate_records`` (rows minus
     distinct rows over ``columns``, nulls equal) and one sum per entry of
     ``row_sums`` (an expression evaluated on each row)."""
     keys = list(keys)
     row_sums = row_sums or {}
-    columns = [c for c in columns if c not in keys]
-    tagged = df.withColumn("_fp", fingerprint(df, [*keys, *columns]))
-    totals = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"), *[F.sum(e).alias(name) for name, e in row_sums.items()])
-    candidates = (tagged.groupBy(*keys, "_fp").agg(F.count(F.lit(1)).alias("_n"))
-                  .where(F.col("_n") > 1).select(*keys, "_fp"))
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    candidates = candidates.checkpoint(eager=True)
-    if candidates.limit(max_candidates + 1).count() <= max_candidates:
-        suspects = tagged.join(F.broadcast(candidates), [*keys, "_fp"], "left_semi")
-    else:
-        suspects = tagged
-    repeats = (suspects.groupBy(*keys, *columns).agg(F.count(F.lit(1)).alias("_c"))
-               .groupBy(*keys).agg(F.sum(F.col("_c") - 1).cast("bigint").alias("duplicate_records")))
-    joined = totals.join(repeats, keys, "left") if keys else totals.crossJoin(repeats)
-    return joined.select(*keys, "rows", *row_sums,
-                         F.coalesce("duplicate_records", F.lit(0).cast("bigint")).alias("duplicate_records"))
+    one, two = fingerprint(df, columns)
+    tagged = df.select(*keys, one.alias("_one"), two.alias("_two"),
+                       *[e.alias(name) for name, e in row_sums.items()])
+    distinct = tagged.groupBy(*keys, "_one", "_two").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(name).alias(name) for name in row_sums])
+    return distinct.groupBy(*keys).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"), *[F.sum(name).alias(name) for name in row_sums],
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("duplicate_records"))

@@ -48,7 +48,7 @@ def compare_years(totals: DataFrame, year_a: int = 2024, year_b: int = 2025) ->
                       *[pick(m, y).alias(f"{m}_{t}") for m in ("revenue", "records", "invoices")
                         for y, t in ((year_a, "a"), (year_b, "b"))])
     both = fail_when(both, (F.col("na") == 0) | (F.col("nb") == 0),
-                     f"year {year_a} or {year_b} has no loaded month", "revenue_a")
+                     f"year {year_a} or {year_b} has no loaded month")
     rows = [F.struct(F.lit(m).alias("metric"), F.col(f"{m}_a").alias("value_a"),
                      F.col(f"{m}_b").alias("value_b"),
                      rnd(pct_change(F.col(f"{m}_b"), F.col(f"{m}_a")), 1).alias("change_pct"))
