@@ -19,8 +19,10 @@ from ledgerlens.operators import describe as D
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import isolation_forest as IF
 from ledgerlens.operators import monthly as M
+from ledgerlens.operators import revenue as RV
 from ledgerlens.operators import years as Y
 from ledgerlens.plans import reports as R
+from ledgerlens.session import materialised
 from ledgerlens.sources import extracts as X
 from ledgerlens.sources import files as S
 
@@ -241,7 +243,7 @@ def top_categories(spark, d):
 
 
 def category_month_matrix(spark, d):
-    return C.category_month_matrix(_period_lines(spark, d), 5)
+    return _top5_matrix(_period_lines(spark, d))
 
 
 def category_evolution(spark, d):
@@ -272,16 +274,16 @@ def compare_year_categories(spark, d):
 
 
 def common_months(spark, d):
-    return Y.common_months(_totals(spark, d))
+    return Y.common_months(materialised(_totals(spark, d)))
 
 
 def seasonal_breakdown(spark, d):
-    t = _totals(spark, d)
+    t = materialised(_totals(spark, d))
     return Y.seasonal_breakdown(t, Y.peak_and_low(t))
 
 
 def recurring_extremes(spark, d):
-    return Y.recurring_extremes(Y.peak_and_low(_totals(spark, d)))
+    return Y.recurring_extremes(Y.peak_and_low(materialised(_totals(spark, d))))
 
 
 # ---- forecasts ---------------------------------------------------------------------------
@@ -300,7 +302,7 @@ def client_forecast_revenue(spark, d):
 
 def forecast_category_revenue(spark, d):
     pl = _period_lines(spark, d)
-    cm = C.category_months(pl)
+    cm = materialised(C.category_months(pl))
     matrix = C.category_month_matrix(pl, 20, cat_months=cm)
     months = cm.groupBy("year").agg(F.count_distinct("month").alias("months"))
     return FC.forecast_category_revenue(matrix, months, 3)
@@ -311,7 +313,7 @@ def forecast_price(spark, d):
 
 
 def forecast_summary(spark, d):
-    return FC.forecast_summary(_totals(spark, d), 3)
+    return FC.forecast_summary(materialised(_totals(spark, d)), 3)
 
 
 def forecast_errors(spark, d):
@@ -330,7 +332,7 @@ def trend_line(spark, d):
 
 
 def history_with_forecast(spark, d):
-    return FC.history_with_forecast(_totals(spark, d), 3)
+    return FC.history_with_forecast(materialised(_totals(spark, d)), 3)
 
 
 # ---- anomalies ---------------------------------------------------------------------------
@@ -352,7 +354,7 @@ def client_revenue_anomalies(spark, d):
 
 
 def _top5_matrix(pl: DataFrame) -> DataFrame:
-    return C.category_month_matrix(pl, 5)
+    return C.category_month_matrix(pl, 5, cat_months=materialised(C.category_months(pl)))
 
 
 def category_anomalies(spark, d):
@@ -364,17 +366,17 @@ def multivariate_anomalies(spark, d):
 
 
 def anomaly_matrix(spark, d):
-    return N.anomaly_matrix(_totals(spark, d))
+    return N.anomaly_matrix(materialised(_totals(spark, d)))
 
 
 def alerts(spark, d):
     pl = _period_lines(spark, d)
-    t = FC.monthly_totals(pl)
+    t = materialised(FC.monthly_totals(pl))
     return N.alerts(N.revenue_anomalies(t), N.price_anomalies(t), N.category_anomalies(_top5_matrix(pl)), "high")
 
 
 def anomaly_detail(spark, d):
-    t = _totals(spark, d)
+    t = materialised(_totals(spark, d))
     return N.anomaly_detail(N.revenue_anomalies(t), N.price_anomalies(t))
 
 
@@ -420,3 +422,44 @@ def pattern_report(spark, d):
 
 def billing_lag(spark, d):
     return B.billing_lag(_period_lines(spark, d))
+
+
+def delivery_delay(spark, d):
+    return S.delivery_delay(_files(spark, d))
+
+
+def reissue_changes(spark, d):
+    return R.reissue_changes(spark, _lines(spark, d), _files(spark, d))
+
+
+def amount_audit(spark, d):
+    return R.amount_audit(spark, _period_lines(spark, d))
+
+
+def charge_catalogue(spark, d):
+    return R.charge_catalogue(spark, _lines(spark, d))
+
+
+def revenue_bridge(spark, d):
+    return RV.revenue_bridge(_period_lines(spark, d), 2024, 2025)
+
+
+def revenue_cube(spark, d):
+    return RV.revenue_cube(_period_lines(spark, d))
+
+
+def plan_accuracy_by_version(spark, d):
+    actual = _totals(spark, d, CLIENT_YEAR).withColumnRenamed("revenue", "actual")
+    return FC.plan_accuracy_by_version(actual, T.revenue_plan(spark, d))
+
+
+def forecast_backtest(spark, d):
+    return R.forecast_backtest(spark, _period_lines(spark, d), 3)
+
+
+def export_delimited(spark, d):
+    return R.export_delimited(spark, _period_lines(spark, d))
+
+
+def yearly_documents(spark, d):
+    return R.yearly_documents(spark, _period_lines(spark, d))

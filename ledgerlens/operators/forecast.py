@@ -224,13 +224,19 @@ def current_plan(plan: DataFrame) -> DataFrame:
 
 
 def forecast_errors(actual: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per (client, year, month) on both sides: actual, predicted, error and %
-    error against the actual (0 when the actual is 0)."""
-    j = actual.select("client", "year", "month", "actual").join(
-        current_plan(plan), ["client", "year", "month"], "inner")
+    """The errors of the current plan per client, year and month."""
+    return prediction_errors(actual, current_plan(plan))
+
+
+def prediction_errors(actual: DataFrame, predicted: DataFrame,
+                      keys: Sequence[str] = ("client", "year", "month")) -> DataFrame:
+    """Per key on both sides: ``actual``, ``predicted``, error and % error against
+    the actual (0 when the actual is 0)."""
+    keys = list(keys)
+    j = actual.select(*keys, "actual").join(predicted.select(*keys, "predicted"), keys, "inner")
     err = F.col("actual") - F.col("predicted")
-    return j.select("client", F.col("year").cast("int"), F.col("month").cast("int"), "actual", "predicted",
-                    err.alias("error"),
+    return j.select(*[F.col(k).cast("int") if k in ("year", "month") else k for k in keys],
+                    "actual", "predicted", err.alias("error"),
                     F.when(F.col("actual") != 0, 100.0 * err / F.col("actual")).otherwise(F.lit(0.0))
                     .alias("pct_error"))
 
@@ -248,3 +254,57 @@ def forecast_accuracy(errors: DataFrame, plan: DataFrame) -> DataFrame:
         "client", F.coalesce("mae", zero).alias("mae"), F.coalesce("rmse", zero).alias("rmse"),
         F.coalesce("mape", zero).alias("mape"),
         F.coalesce("sample_size", F.lit(0)).cast("bigint").alias("sample_size"))
+
+
+def plan_accuracy_by_version(actual: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per client and plan version: MAE, RMSE, MAPE and number of months, zeros
+    without any, and how much closer it came than the version before it.
+
+    ``improvement`` compares the months that an earlier version planned too, and
+    is null without one.
+    """
+    month = ["client", "year", "month"]
+    before = F.lag("planned_revenue").over(Window.partitionBy(*month).orderBy("version"))
+    rows = (plan.where("planned_revenue is not null").withColumn("before", before)
+            .join(actual.select(*month, "actual"), month))
+    error = F.abs(F.col("actual") - F.col("planned_revenue"))
+    closer = F.abs(F.col("actual") - F.col("before")) - error
+    stats = rows.groupBy("client", "version").agg(
+        F.avg(error).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.when(F.col("actual") == 0, 0.0).otherwise(
+            F.try_divide(100.0 * error, F.abs("actual")))).alias("mape"),
+        F.count(F.lit(1)).alias("sample_size"), F.avg(closer).alias("improvement"),
+        F.count(closer).alias("compared_months"))
+    zero, none = F.lit(0.0), F.lit(0).cast("bigint")
+    return plan.select("client", "version").distinct().join(stats, ["client", "version"], "left").select(
+        "client", "version", *[F.coalesce(c, zero).alias(c) for c in ("mae", "rmse", "mape")],
+        F.coalesce("sample_size", none).alias("sample_size"), "improvement",
+        F.coalesce("compared_months", none).alias("compared_months"))
+
+
+def forecast_backtest(series: DataFrame, periods: int = 3) -> DataFrame:
+    """Forecasts from every month with at least one loaded month before it in its
+    year, made from the months up to it only, beside the revenue that followed."""
+    upto = series.select("year", F.col("month").alias("origin_month")).join(series, "year").where(
+        "month <= origin_month")
+    origin = ["year", "origin_month"]
+    upto = upto.withColumn("mean", F.avg("revenue").over(Window.partitionBy(*origin))).where("mean != 0")
+    target = F.col("origin_month") + F.col("horizon") - 1
+    made = forecast_revenue(upto, periods, origin).withColumn(
+        "target_year", (F.col("year") + F.floor(target / 12)).cast("int"))
+    actual = series.select(F.col("year").alias("target_year"), "month", F.col("revenue").alias("actual"))
+    error = F.col("actual") - F.col("forecast")
+    return made.join(actual, ["target_year", "month"]).select(
+        F.col("year").cast("int"), "origin_month", "horizon", "target_year", F.col("month").alias("target_month"),
+        "forecast", "actual", error.alias("error"),
+        F.when(F.col("actual") == 0, 0.0).otherwise(F.try_divide(100.0 * error, "actual")).alias("pct_error"),
+        F.col("actual").between(F.col("lower_bound"), F.col("upper_bound")).alias("within_bounds"))
+
+
+def backtest_accuracy(tested: DataFrame) -> DataFrame:
+    """Per horizon: MAE, RMSE, MAPE, sample size and the share within bounds."""
+    error = F.col("error")
+    return tested.groupBy("horizon").agg(
+        F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(F.abs("pct_error")).alias("mape"), F.count(F.lit(1)).alias("sample_size"),
+        F.avg(F.col("within_bounds").cast("double")).alias("within_bounds"))

@@ -14,19 +14,24 @@ the lines for a derived table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import rnd
 from ledgerlens.operators import anomalies as N
+from ledgerlens.operators import catalogue as CG
 from ledgerlens.operators import categories as C
 from ledgerlens.operators import describe as D
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import isolation_forest as IF
 from ledgerlens.operators import monthly as M
+from ledgerlens.operators import reissues as RI
+from ledgerlens.operators import revenue as RV
 from ledgerlens.operators import years as Y
 from ledgerlens.operators.joins import bounded_broadcast
-from ledgerlens.session import checkpoint_root, output_path
+from ledgerlens.session import materialised, output_path
+from ledgerlens.sources import delimited as DL
 from ledgerlens.sources import extracts as X
 from ledgerlens.sources import files as S
 from ledgerlens.tables import LINE_COLUMNS, SOURCE_COLUMNS
@@ -49,6 +54,14 @@ class TableWriter:
         w.parquet(self.path(name))
         return self.read(name, df.columns)
 
+    def has(self, name: str) -> bool:
+        """Whether a run has written this table."""
+        try:
+            self.read(name)
+        except AnalysisException:
+            return False
+        return True
+
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
         df = self.spark.read.parquet(self.path(name))
         return df.select(*columns) if columns else df
@@ -107,8 +120,7 @@ def risk_tables(pl: DataFrame, out: TableWriter | None = None) -> dict[str, Data
         # in the shared checkpoint folder when nothing is being written.
         if out:
             return out.write(name, df)
-        checkpoint_root(pl.sparkSession)
-        return df.checkpoint(eager=True)
+        return materialised(df)
 
     metrics = shared("monthly_metrics", M.monthly_metrics(pl))
     cm = shared("category_months", C.category_months(pl))
@@ -152,10 +164,15 @@ def multi_year_report(spark: SparkSession, lines: DataFrame, files: DataFrame,
     metrics = out.write("monthly_metrics", M.monthly_metrics(pl))
     summary = out.write("yearly_summary", M.yearly_summary(metrics))
     totals = out.write("yearly_totals", Y.yearly_totals(summary))
-    if multi:
-        out.write("growth_rates", Y.growth_rates(totals))
-        out.write("seasonal_breakdown", Y.seasonal_breakdown(metrics, summary))
-        out.write("recurring_extremes", Y.recurring_extremes(summary))
+    comparisons = {"growth_rates": Y.growth_rates(totals),
+                   "seasonal_breakdown": Y.seasonal_breakdown(metrics, summary),
+                   "recurring_extremes": Y.recurring_extremes(summary)}
+    for name, table in comparisons.items():
+        if multi:
+            out.write(name, table)
+        elif out.has(name):
+            # An earlier run's comparisons no longer hold.
+            out.write(name, table.where(F.lit(False)))
     return totals
 
 
@@ -255,3 +272,68 @@ def merge_reissued_periods(spark: SparkSession, lines: DataFrame, files: DataFra
     X.write_merged(lines, files, text, out.path("lines"))
     merged = X.read_typed_lines(spark, out.path("lines"), [*LINE_COLUMNS, "year", "month"])
     return out.write("merge_counts", X.merge_counts(merged, files))
+
+
+def export_delimited(spark: SparkSession, pl: DataFrame, delimiter: str = ";", encoding: str = "ISO-8859-1",
+                     root: str | None = None) -> DataFrame:
+    """Write period lines as delimited text files; returns what they hold, read back."""
+    path = TableWriter(spark, "export_delimited", root).path("lines")
+    DL.write_delimited(pl, path, delimiter, encoding)
+    return DL.read_delimited(spark, path, delimiter, encoding)
+
+
+# ---- documents, audits and reviews -------------------------------------------------------
+
+def yearly_documents(spark: SparkSession, pl: DataFrame, root: str | None = None) -> DataFrame:
+    """The yearly report as one JSON file per year; returns each year's text."""
+    out = TableWriter(spark, "yearly_documents", root)
+    summary = yearly_report(spark, pl, root, "yearly_documents")
+    parts = {"monthly_changes": ("monthly_changes", "month"), "top_categories": ("top_categories", "rank"),
+             "price_evolution": ("price_evolution", "month"), "anomalies": ("monthly_quality", "month")}
+    docs = summary.select("year", F.struct(*[c for c in summary.columns if c != "year"]).alias("yearly_metrics"))
+    for key, (table, order) in parts.items():
+        rows = out.read(table)
+        item = F.struct(order, *[c for c in rows.columns if c not in ("year", order)])
+        docs = docs.join(rows.groupBy("year").agg(F.sort_array(F.collect_list(item)).alias(key)), "year", "left")
+        docs = docs.withColumn(key, F.coalesce(key, F.array().cast(docs.schema[key].dataType)))
+    text = F.to_json(F.struct("yearly_metrics", *parts), {"ignoreNullFields": "false"})
+    (docs.select("year", text.alias("document")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("year").text(out.path("documents")))
+    return spark.read.text(out.path("documents")).select(
+        F.col("year").cast("int"), F.col("value").alias("document"))
+
+
+def amount_audit(spark: SparkSession, pl: DataFrame, root: str | None = None) -> DataFrame:
+    """Lines whose amount does not follow from price, quantity and discount
+    (returned), and totals per month and category."""
+    out = TableWriter(spark, "amount_audit", root)
+    checked = RV.checked_amounts(pl)
+    out.write("totals", RV.audit_totals(checked))
+    return out.write("faults", checked.where("fault is not null"))
+
+
+def charge_catalogue(spark: SparkSession, lines: DataFrame, root: str | None = None) -> DataFrame:
+    """Every spelling of the charge descriptions with its clean text, and the
+    catalogue (returned)."""
+    out = TableWriter(spark, "charge_catalogue", root)
+    return out.write("catalogue", CG.charge_catalogue(out.write("spellings", CG.description_spellings(lines))))
+
+
+def reissue_changes(spark: SparkSession, lines: DataFrame, files: DataFrame,
+                    root: str | None = None) -> DataFrame:
+    """What each reissued or corrected file changed (returned), and the positions
+    that were changed, added or dropped."""
+    out = TableWriter(spark, "reissue_changes", root)
+    chain = materialised(RI.delivery_chain(lines, files))
+    changes = RI.position_changes(lines, chain)
+    out.write("positions", changes.where("change != 'same'"))
+    return out.write("files", RI.reissue_changes(changes, chain))
+
+
+def forecast_backtest(spark: SparkSession, pl: DataFrame, periods: int = 3,
+                      root: str | None = None) -> DataFrame:
+    """Past forecasts beside what followed (returned), and their accuracy per horizon."""
+    out = TableWriter(spark, "forecast_backtest", root)
+    tested = out.write("forecasts", FC.forecast_backtest(materialised(FC.monthly_totals(pl)), periods))
+    out.write("accuracy", FC.backtest_accuracy(tested))
+    return tested

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.ledgerlens.outputDir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -72,3 +72,10 @@ def output_root(spark: SparkSession) -> str:
 
 def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
+
+
+def materialised(df: DataFrame) -> DataFrame:
+    """A small result that others are derived from, computed once and kept in the
+    shared checkpoint folder, so that none of them reads the lines again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.session import checkpoint_root
+from ledgerlens.tables import HEADER_TO_COLUMN, LINE_SCHEMA, SOURCE_COLUMNS
 
 
 def _decoded(path_col):
@@ -77,10 +78,42 @@ def read_extract_lines(spark: SparkSession, folder: str, pattern: str = "*.txt",
     return text, headers
 
 
-def read_extract_folder(spark: SparkSession, folder: str,
-                        pattern: str = "*.txt") -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_extract_folder(spark: SparkSession, folder: str, pattern: str = "*.txt",
+                        encoding: str = "UTF-8") -> tuple[DataFrame, DataFrame, DataFrame]:
     """The file listing, the raw lines and the header lines of a folder of
     extract files; pass the headers to the parsing functions to spare them a
     pass over the text."""
-    text, headers = read_extract_lines(spark, folder, pattern)
+    text, headers = read_extract_lines(spark, folder, pattern, encoding)
     return list_extract_files(spark, folder, pattern), text, headers
+
+
+def _delimited_options(delimiter: str, encoding: str) -> dict[str, str]:
+    """Options under which texts come back exactly; an empty one comes back null."""
+    return {"sep": delimiter, "encoding": encoding, "header": "true", "quote": '"', "escape": '"',
+            "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_delimited(lines: DataFrame, path: str, delimiter: str = ";", encoding: str = "ISO-8859-1",
+                    rows_per_file: int = 1_000_000) -> None:
+    """Write period lines as delimited text, a folder per year and month, under
+    the extract files' header names. Characters that the encoding lacks become
+    ``?``. What an earlier run wrote there is replaced."""
+    named = [F.col(c).alias(h) for h, c in HEADER_TO_COLUMN.items()]
+    (lines.select("year", "month", *named).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").option("maxRecordsPerFile", rows_per_file)
+     .options(**_delimited_options(delimiter, encoding)).option("quoteAll", "true")
+     .partitionBy("year", "month").csv(path))
+
+
+def read_delimited(spark: SparkSession, path: str, delimiter: str = ";",
+                   encoding: str = "ISO-8859-1") -> DataFrame:
+    """Lines written by ``write_delimited``, typed, with their year and month. A
+    path that is missing or holds no file is an error."""
+    types = dict(part.rsplit(" ", 1) for part in LINE_SCHEMA.split(", "))
+    schema = ", ".join(f"{c} {types[c]}" for c in SOURCE_COLUMNS) + ", year int, month int"
+    lines = (spark.read.schema(schema).options(**_delimited_options(delimiter, encoding))
+             .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    if not lines.inputFiles():
+        raise ValueError(f"no delimited file in {path}")
+    return lines.select("year", "month", *SOURCE_COLUMNS)

@@ -10,7 +10,7 @@ check, so joining it to the lines never shuffles the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import file_period, rnd, strip_cr
@@ -31,35 +31,63 @@ def period_from_filename(files: DataFrame) -> DataFrame:
     return files.select("file_id", "file_name", year.alias("year"), month.alias("month"))
 
 
-def select_period_files(files: DataFrame) -> DataFrame:
+def period_deliveries(files: DataFrame, prefix: str = "Datalle") -> DataFrame:
+    """Delivered files named ``<prefix>... .txt`` with a valid ``MMYY`` period,
+    reissues (``V02``) included, with their folder, year and month."""
+    name = F.col("file_name")
+    year, month = file_period("file_name")
+    return (files.where(name.startswith(prefix) & name.endswith(".txt"))
+            .select("file_id", folder_of().alias("folder"), "file_name", year.alias("year"),
+                    month.alias("month"), *[c for c in ("modified_at",) if c in files.columns])
+            .where(F.col("month").between(1, 12)))
+
+
+def select_period_files(files: DataFrame, prefix: str = "Datalle", reissues: bool = False,
+                        year: int | None = None) -> DataFrame:
     """One kept file per (folder, year, month), by the file-name rules.
 
-    Candidates start with ``Datalle``, end with ``.txt`` and do not contain
-    ``V02``; their period must be a valid ``MMYY``. Within a folder and period
-    the greatest name in code-point order is kept.
+    Candidates start with ``prefix``, end with ``.txt`` and, unless ``reissues``
+    are wanted, do not contain ``V02``; their period must be a valid ``MMYY``, of
+    ``year`` if one is given. Within a folder and period the greatest name in
+    code-point order is kept.
     """
-    name = F.col("file_name")
-    year, month = file_period("file_name")
-    candidates = (
-        files.where(name.startswith("Datalle") & name.endswith(".txt") & ~name.contains("V02"))
-        .select("file_id", folder_of().alias("folder"), "file_name",
-                year.alias("year"), month.alias("month"))
-        .where(F.col("month").between(1, 12))
-    )
+    candidates = period_deliveries(files, prefix)
+    if not reissues:
+        candidates = candidates.where(~F.col("file_name").contains("V02"))
+    if year is not None:
+        candidates = candidates.where(F.col("year") == year)
     best = F.max_by(F.struct("file_id", "file_name"), F.struct("file_name", "file_id"))
     return (candidates.groupBy("folder", "year", "month").agg(best.alias("kept"))
             .select("kept.file_id", "folder", "kept.file_name", "year", "month"))
 
 
-def kept_file_periods(files: DataFrame) -> DataFrame:
+def delivery_delay(files: DataFrame) -> DataFrame:
+    """Per folder and month: the kept file, the days from the month's end (UTC) to
+    its delivery, and how many reissues and corrections came after the first
+    delivery."""
+    period = ["folder", "year", "month"]
+    first = F.min("modified_at").over(Window.partitionBy(*period))
+    again = F.col("modified_at") > first
+    reissue = F.col("file_name").contains("V02")
+    later = period_deliveries(files).select(*period, (again & reissue).alias("r"), (again & ~reissue).alias("c"))
+    counts = later.groupBy(*period).agg(F.count_if("r").alias("reissues"), F.count_if("c").alias("corrections"))
+    kept = select_period_files(files).join(files.select("file_id", "modified_at"), "file_id")
+    month_end = F.unix_date(F.add_months(F.make_date("year", "month", F.lit(1)), 1))
+    days = F.unix_micros("modified_at") / F.lit(86400e6) - month_end
+    return kept.withColumn("delay_days", days).join(counts, period).select(
+        *period, "file_id", "delay_days", "reissues", "corrections")
+
+
+def kept_file_periods(files: DataFrame, **selection) -> DataFrame:
     """Kept files as ``(file_id, year, month)``, checked small and marked for broadcast."""
-    return bounded_broadcast(select_period_files(files).select("file_id", "year", "month"), bound=files)
+    return bounded_broadcast(select_period_files(files, **selection).select("file_id", "year", "month"), bound=files)
 
 
-def period_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+def period_lines(lines: DataFrame, files: DataFrame, **selection) -> DataFrame:
     """Invoice lines of the kept files, tagged with the year and month of their
-    file name. Repeated rows are kept; lines of other files are dropped."""
-    return (lines.join(kept_file_periods(files), "file_id", "inner")
+    file name. Repeated rows are kept; lines of other files are dropped.
+    ``selection`` takes the options of ``select_period_files``."""
+    return (lines.join(kept_file_periods(files, **selection), "file_id", "inner")
             .select(*LINE_COLUMNS, "year", "month"))
 
 

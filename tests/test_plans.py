@@ -8,7 +8,9 @@ from ledgerlens import jobs
 
 # Jobs that write files while being built are checked by their bundle tests.
 WRITING = {"yearly_analysis", "forecast_report", "anomaly_report", "multi_year_report", "export_report",
-           "file_report", "pattern_report", "ingest_extracts", "merge_reissued_periods"}
+           "file_report", "pattern_report", "ingest_extracts", "merge_reissued_periods",
+           "reissue_changes", "amount_audit", "charge_catalogue", "forecast_backtest", "export_delimited",
+           "yearly_documents"}
 JOBS = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
               and getattr(getattr(jobs, n), "__module__", "") == "ledgerlens.jobs" and n not in WRITING)
 
