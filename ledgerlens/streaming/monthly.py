@@ -34,7 +34,7 @@ from ledgerlens.streaming.arrivals import (
 from ledgerlens.tables import LINE_SCHEMA
 
 # Staged per-file results, read with their schema: a stage may hold no file yet.
-STAGED_INVOICES_SCHEMA = ("invoice_id string, n bigint, a_sum bigint, a_n bigint, q_sum bigint, q_n bigint, "
+STAGED_INVOICES_SCHEMA = ("invoice_id string, n bigint, a_sum double, a_n bigint, q_sum double, q_n bigint, "
                           "file_id bigint")
 STAGED_AMOUNTS_SCHEMA = "amount double, cnt bigint, file_id bigint"
 
