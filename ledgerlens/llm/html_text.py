@@ -3,7 +3,9 @@
 The pages of a host share a template. Merging their element trees gives, for each
 place in the template, the contents that pages have there. A place whose contents
 hardly vary tells readers nothing: its importance is the entropy of its contents,
-from 0 (the same everywhere) to 1 (different on every page). Unimportant branches
+from 0 (the same everywhere) to 1 (different on every page). Pages with the same
+contents count once, or an article with many copies would pass for template.
+Unimportant branches
 are removed from each page, along with those that HTML itself marks as being
 beside the content: menus, forms, adverts and the like.
 """
@@ -117,7 +119,8 @@ def unimportant_places(pages: DataFrame) -> DataFrame:
                         zip(texts, hashed.view("int64").tolist(), strict=True)])
         return pd.Series(out, dtype=object)
 
-    nodes = pages.select("host", F.explode(contents("html")).alias("node"))
+    different = pages.select("host", contents("html").alias("nodes")).distinct()
+    nodes = different.select("host", F.explode("nodes").alias("node"))
     same = nodes.groupBy("host", "node").agg(F.count("*").alias("n"))
     entropy = (F.log("pages") - F.col("weight") / F.col("pages")) / F.log("pages")
     places = same.groupBy("host", F.col("node.place").alias("place")).agg(

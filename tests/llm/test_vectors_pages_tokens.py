@@ -58,6 +58,21 @@ def test_main_text_without_template_and_asides(spark):
     assert extract_main_text(pages.where("false")).count() == 0
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    def page(article):
+        return f"<nav>menu</nav><article><p>Article {article}</p><div>Read on in the shop</div></article>"
+
+    # Many copies of one article, and enough different ones to judge the template.
+    articles = [0] * 200 + list(range(1, 12))
+    rows = [(i, "https://a.example/x", page(a)) for i, a in enumerate(articles)]
+    # Too few different pages to tell a template.
+    rows += [(1000 + i, "https://b.example/x", page(i % 2)) for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    assert [texts[i] for i in range(len(articles))] == [f"Article {a}" for a in articles]
+    assert all(texts[1000 + i].startswith(f"Article {i % 2}") for i in range(20))
+
+
 def test_lengths_across_blocks(spark):
     rng = np.random.default_rng(1)
     rows, expected = [], set()
