@@ -13,8 +13,10 @@ beside the content: menus, forms, adverts and the like.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -39,22 +41,31 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd labe
              "small span strike strong sub sup time tt u var wbr br img".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements and class words that mark what stands beside the content.
-BESIDE = set("nav header footer aside form menu button dialog fieldset".split())
+BESIDE = set("nav header footer aside menu button dialog fieldset".split())
 BESIDE_WORDS = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies footer header login menu modal nav navbar navigation newsletter notice popup "
     "promo promotion related replies reply search share sharing sidebar signup social sponsored "
     "subscribe toolbar widget".split())
+# Readers' answers can be longer than the article, and each can be an article itself.
+ANSWERS = set("comment comments replies reply".split())
+# Class words that tell what an element has or lacks, not what it is.
+AROUND = re.compile(r"(?:^|(?<=[\s_-]))(?:no|has|with|without)[_-]\S*")
 
 
-def blocks(html: str | None) -> Iterator[tuple[str, bool, bool, str]]:
-    """(place, inside an article, beside the content, text) of each block of text.
+class Element(NamedTuple):
+    """An open element, and what it and those around it are."""
 
-    A place is the path of open elements with their classes. White space counts
-    as one space; blocks without text are left out.
-    """
-    html = html or ""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    place: str
+    article: bool
+    beside: bool
+    marked: tuple[int, ...]  # forms and elements with a class word for asides, numbered
+    answer: bool
+
+
+def _elements(html: str) -> Iterator[tuple[Element, str]]:
+    """Each block of text with the element that holds it."""
+    stack = [("", Element("", False, False, (), False))]
     held: list[str] = []
     at = 0
     for m in MARKUP.finditer(html):
@@ -67,7 +78,7 @@ def blocks(html: str | None) -> Iterator[tuple[str, bool, bool, str]]:
         if not tag and not m[1]:
             continue
         if text := " ".join(unescape("".join(held)).split()):
-            yield stack[-1][1], stack[-1][2], stack[-1][3], text
+            yield stack[-1][1], text
         held = []
         if not tag or tag in EMPTY:
             continue
@@ -81,12 +92,40 @@ def blocks(html: str | None) -> Iterator[tuple[str, bool, bool, str]]:
         if stack[-1][0] == "p" or stack[-1][0] == tag and tag in ("li", "td", "tr", "dd", "dt"):
             stack.pop()
         names = " ".join(x for n in NAMES.findall(m[4]) for x in n if x).lower()
-        _, place, article, beside = stack[-1]
-        beside = beside or tag in BESIDE or not BESIDE_WORDS.isdisjoint(re.split(r"[\s_-]+", names))
-        stack.append((tag, f"{place}/{tag}" + (f".{names}" if names else ""),
-                      article or tag in ("article", "main"), beside))
+        words = set(re.split(r"[\s_-]+", AROUND.sub("", names))) & BESIDE_WORDS if names else set()
+        if tag in ("html", "body", "main"):
+            words = set()
+        elif tag == "article":
+            words &= ANSWERS
+        own = stack[-1][1]
+        stack.append((tag, Element(
+            f"{own.place}/{tag}" + (f".{names}" if names else ""),
+            own.article or tag in ("article", "main"), own.beside or tag in BESIDE,
+            (*own.marked, m.start()) if words or tag == "form" else own.marked,
+            own.answer or not words.isdisjoint(ANSWERS))))
     if text := " ".join(unescape("".join([*held, html[at:]])).split()):
-        yield stack[-1][1], stack[-1][2], stack[-1][3], text
+        yield stack[-1][1], text
+
+
+def blocks(html: str | None) -> list[tuple[str, bool, bool, str]]:
+    """(place, inside an article, beside the content, text) of each block of text.
+
+    A place is the path of open elements with their classes. White space counts
+    as one space; blocks without text are left out. A form or an element with a
+    class word for asides is a plain container if it holds most of the page's
+    text, or of its articles' text if it has any.
+    """
+    found = list(_elements(html or ""))
+    main = [x for x in found if not x[0].beside]
+    main = [x for x in main if not x[0].answer] or main
+    main = [x for x in main if x[0].article] or main
+    sizes: Counter[int] = Counter()
+    for element, text in main:
+        for marked in element.marked:
+            sizes[marked] += len(text)
+    most = sum(len(text) for _, text in main) / 2
+    return [(x.place, x.article, x.beside or any(sizes[m] <= most for m in x.marked), text)
+            for x, text in found]
 
 
 def main_text(html: str | None, unimportant: set[str]) -> str:

@@ -1,10 +1,11 @@
 """Embeddings, web pages and token files, on small made-up rows."""
 
 import numpy as np
+import pytest
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.embeddings import near_duplicate_vectors
-from ledgerlens.llm.html_text import extract_main_text
+from ledgerlens.llm.html_text import extract_main_text, main_text
 from ledgerlens.llm.token_scan import document_lengths
 
 
@@ -73,6 +74,19 @@ def test_copies_of_an_article_are_no_template(spark):
     assert all(texts[1000 + i].startswith(f"Article {i % 2}") for i in range(20))
 
 
+@pytest.mark.parametrize("around", [
+    '<body class="right-sidebar">{}', '<div class="no-sidebar">{}</div>',
+    '<div id="page-with-header">{}</div>', '<div class="widget">{}</div>',
+    '<form action="/x"><nav>menu</nav>{}</form>', '<main class="search">{}</main>'])
+@pytest.mark.parametrize("tag", ["article", 'article class="share"', "div"])
+def test_class_words_around_the_text_leave_it(around, tag):
+    text = f"<{tag}><h1>Title</h1><p>The text of the page</p></{tag.split()[0]}>"
+    beside = ("<div class='ad'>buy</div><form>your name</form><div id='comments'>"
+              "<article class='comment'>An answer that is longer than all the text</article></div>")
+    for page in (around.format(text) + beside, around.format(text + beside)):
+        assert main_text(page, set()) == "Title\n\nThe text of the page"
+
+
 def test_lengths_across_blocks(spark):
     rng = np.random.default_rng(1)
     rows, expected = [], set()
