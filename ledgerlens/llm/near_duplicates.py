@@ -97,12 +97,18 @@ def _rarest(classes: DataFrame) -> DataFrame:
     A hash that no other sketch has links nothing, but takes a place among the
     rarest. ``alone`` counts those of the class: an original that others were
     copied from has few.
+
+    A sketch lists one hash more than it can have beside those shared with a similar
+    one. A whole set of n has at most n / 4 if the other set is whole too. A longer
+    set has at most n / 3 hashes that this one lacks, so its sketch has at least
+    SKETCH - n / 3 of this one's.
     """
     rows = classes.select("class", "n", F.size("sketch").alias("held"),
                           F.explode("sketch").alias("value"))
     shared = rows.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     own = Window.partitionBy("class")
-    listed = F.when(F.col("n") <= SKETCH, F.floor(F.col("n") / 4) + 1).otherwise(
+    listed = F.when(F.col("n") <= SKETCH, F.greatest(
+        F.floor(F.col("n") / 4), F.col("n") - SKETCH + F.floor(F.col("n") / 3)) + 1).otherwise(
         SKETCH - SHARED + 1)
     ranked = rows.join(shared, "value").select(
         "value", "class", "n", listed.alias("listed"),
