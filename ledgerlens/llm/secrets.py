@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
@@ -36,18 +36,28 @@ HARMLESS_PATH = r"(?i)(test|example|sample|fixture|\.lock$|docs?/)"
 HARMLESS_NEIGHBOUR = r"(?i)(sha\d*|md5|commit|checksum|digest|uuid|etag|card|order|invoice)\W{1,6}$"
 
 
+def _values(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+
+
 def candidates(docs: DataFrame, text: str = "text", path: str = "source") -> DataFrame:
-    """``text_id``, ``candidate``, ``start`` (from 0), ``before`` and ``path`` of each
-    different candidate of each text."""
-    found = docs.where(docs[text].rlike(CANDIDATE)).select(
-        docs[text].alias("text"), F.xxhash64(docs[text]).alias("text_id"),
+    """``text_id``, ``path``, ``candidate``, ``start`` (from 0) and ``before`` of each
+    place of each candidate in each different text."""
+    parts = docs.select(
+        F.xxhash64(text).alias("text_id"),
         F.coalesce(docs[path].cast("string"), F.lit("")).alias("path"),
-        F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))))
-        .alias("candidate"))
-    start = F.instr("text", F.col("candidate")) - 1
-    return found.select("text_id", "path", "candidate", start.alias("start"), F.substring(
-        "text", F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)),
-    ).alias("before"))
+        _values(text).alias("values"), F.split(text, CANDIDATE).alias("gaps"))
+    places = F.transform("values", lambda value, i: F.struct(
+        i.alias("place"), value.alias("candidate"), F.length(F.get("gaps", i)).alias("gap"),
+        F.substring(F.concat(F.coalesce(F.get("gaps", i - 1), F.lit("")),
+                             F.coalesce(F.get("values", i - 1), F.lit("")), F.get("gaps", i)),
+                    -CONTEXT, CONTEXT).alias("before")))
+    found = parts.select("text_id", "path", F.explode(places).alias("p")).select(
+        "text_id", "path", "p.*").dropDuplicates(["text_id", "path", "place"])
+    so_far = Window.partitionBy("text_id", "path").orderBy("place")
+    end = F.sum(F.col("gap") + F.length("candidate")).over(so_far)
+    return found.select("text_id", "path", "candidate",
+                        (end - F.length("candidate")).cast("int").alias("start"), "before")
 
 
 def known_findings(found: DataFrame) -> DataFrame:
@@ -109,7 +119,7 @@ def fit_forest(labelled: DataFrame, words: list[str]) -> RandomForestClassificat
 
 def scan(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text",
          path: str = "source") -> DataFrame:
-    """Every candidate of every text with the forest's verdict.
+    """Every place of every candidate of every text with the forest's verdict.
 
     Returns ``text_id`` (a hash of the whole text), ``path``, ``candidate``,
     ``start``, ``before``, ``probability`` and ``is_secret``. Without labelled
@@ -117,7 +127,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text",
     one kind to learn from, an announcing word or issued format decides. Null and
     empty texts have no findings; equal texts with equal paths share theirs.
     """
-    found = stored(candidates(docs, text, path).distinct())
+    found = stored(candidates(docs, text, path))
     words = dictionary(docs, text)
     forest = fit_forest(known_findings(found) if labelled is None else labelled, words)
     if forest is None:
@@ -129,7 +139,10 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text",
 
 
 def mask_secrets(docs: DataFrame, text: str = "text", path: str = "source") -> DataFrame:
-    """``docs`` with each secret in its text replaced by a mask; no row goes."""
+    """``docs`` with each secret in its text replaced by a mask; no row goes.
+
+    A value that is a secret at one place of a text is masked at all of them.
+    """
     secrets = scan(docs, None, text, path).where("is_secret").groupBy(
         F.col("text_id").alias("__text_id")).agg(F.collect_set("candidate").alias("__secrets"))
     rows = docs.withColumn("__text_id", F.xxhash64(text)).join(
