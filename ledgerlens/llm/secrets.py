@@ -21,10 +21,8 @@ KEY_CHARACTERS = r"[A-Za-z0-9+/_\-]"
 CANDIDATE = rf"(?<!{KEY_CHARACTERS})(?=[A-Za-z+/_\-]*+[0-9]){KEY_CHARACTERS}{{12,}}+"
 CONTEXT = 32  # characters before a candidate that count as its neighbours
 MASK = "[secret]"
-# The forest is fitted on at most this many labelled findings, and the
-# dictionary on at most this many documents; scanning covers everything.
+# The forest is fitted on at most this many labelled findings; scanning covers everything.
 FITTED_FINDINGS = 20_000
-FITTED_DOCUMENTS = 1_000
 DICTIONARY_WORDS = 300
 
 # Formats that only issued credentials have, and words that announce one.
@@ -72,8 +70,8 @@ def known_findings(found: DataFrame) -> DataFrame:
 
 
 def dictionary(docs: DataFrame, text: str = "text") -> list[str]:
-    """The most frequent words of four letters or more in some of the documents."""
-    words = docs.select(text).limit(FITTED_DOCUMENTS).select(
+    """The most frequent words of four letters or more in all documents."""
+    words = docs.select(
         F.explode(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{4,}"), F.lit(0))).alias("w"))
     return [r["w"] for r in words.groupBy("w").count().orderBy(F.desc("count"), "w")
             .limit(DICTIONARY_WORDS).collect()]
