@@ -19,6 +19,10 @@ from ledgerlens.llm.storage import stored
 
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[^#*$%&|<>]+"
+# Runs in scripts that don't separate words by spaces, with the marks and signs in them.
+UNSPACED = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsThai}\p{IsLao}\p{IsKhmer}"
+            r"\p{IsMyanmar}\p{IsTibetan}\p{IsYi}\p{IsJavanese}\p{IsBalinese}\p{IsTai_Le}"
+            r"\p{IsNew_Tai_Lue}\p{IsTai_Tham}ー\u3000-\u303F\uFF00-\uFF0F\uFF1A-\uFF20]+")
 REPEAT_WINDOW = 8
 # Rows on which the rules are measured. The sample sets their order alone.
 SAMPLE_ROWS = 2_000
@@ -90,6 +94,13 @@ def _capitals(text: Column, words: Column) -> Column:
     return 2 * F.length(F.regexp_replace(text, r"\P{Lu}+", "")) > letters
 
 
+def _overlong(text: Column, words: Column) -> Column:
+    """Whether words are too long, apart from scripts that put no spaces between them."""
+    spaced = F.regexp_replace(F.array_join(words, " "), UNSPACED, " ")
+    return (F.length(F.array_join(words, "")) > 25 * F.size(words)) & let(
+        words_of(spaced), lambda own: F.length(F.array_join(own, "")) > 25 * F.size(own))
+
+
 # What every text must pass.
 BASE_RULES = (
     Rule("fewer than 20 words", lambda text, words: F.size(words) < 20),
@@ -104,8 +115,7 @@ RULES = (
     Rule("over 80 % of the words of a short text used before",
          lambda text, words: (F.size(words) < 400)
          & (5 * F.size(F.array_distinct(words)) < F.size(words))),
-    Rule("words of over 25 characters on average",
-         lambda text, words: F.length(F.array_join(words, "")) > 25 * F.size(words)),
+    Rule("words of over 25 characters on average", _overlong),
 )
 
 
