@@ -1,7 +1,7 @@
 """Secret scanning: a random forest tells secrets from look-alikes.
 
-A pattern finds every long run of key characters with a digit in it. The forest
-judges each by its length, character transitions, coverage by dictionary words,
+A pattern finds every long run of key characters with a digit in it, every issued
+credential, and whatever follows a word that announces one. The forest judges each by its length, character transitions, coverage by dictionary words,
 the document's path and the neighbouring words. Everything runs on Spark's own
 functions and its machine-learning library.
 """
@@ -17,19 +17,31 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.storage import stored
 from ledgerlens.operators.joins import bounded_broadcast
 
+# Formats that only issued credentials have, and words that announce one.
+ISSUED = (r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[pousr]_[A-Za-z0-9]{36}(?![A-Za-z0-9])|"
+          r"(?:glpat-|xox[abps]-|sk_live_)[A-Za-z0-9_\-]{6,}+|"
+          r"eyJ[A-Za-z0-9_\-]{20,}+(?:\.[A-Za-z0-9_\-]++)*+)")
+ANNOUNCING = (r"(?i:password|passwd|pwd|secret|token|api[_\- ]?key|access[_\- ]?key|auth|"
+              r"bearer|credential)")
+ANNOUNCED = ANNOUNCING + r"[^A-Za-z0-9]{1,6}$"
+ASSIGNED = r"[=:]\s*[\"']?$"
+# Text that may follow an announcing word without being set to it, as in "secret garden".
+PROSE = r"^(\p{L}\p{Ll}*(['’\-]\p{Ll}+)*|[^\p{L}\p{N}]{1,3})$"
+
 KEY_CHARACTERS = r"[A-Za-z0-9+/_\-]"
-CANDIDATE = rf"(?<!{KEY_CHARACTERS})(?=[A-Za-z+/_\-]*+[0-9]){KEY_CHARACTERS}{{12,}}+"
+# An announced value ends at white space or a quote, without the sentence's own signs.
+CANDIDATE = (
+    rf"(?<![A-Za-z0-9]){ISSUED}|"
+    rf"(?<=[\s\"'=:>])(?<={ANNOUNCING}[^A-Za-z0-9]{{1,6}})[^\s\"'=:>]"
+    rf"(?:[^\s\"'.,;)]|[.,;)]++(?![\s\"']|$))*+|"
+    rf"(?<!{KEY_CHARACTERS})(?=[A-Za-z+/_\-]*+[0-9])(?:[A-Za-z0-9]|[+/_\-](?!{ISSUED})){{12,}}+")
 CONTEXT = 32  # characters before a candidate that count as its neighbours
 MASK = "[secret]"
+TELLING = 6  # characters from which a value is no chance part of other text
 # The forest is fitted on at most this many labelled findings; scanning covers everything.
 FITTED_FINDINGS = 20_000
 DICTIONARY_WORDS = 300
 
-# Formats that only issued credentials have, and words that announce one.
-ISSUED = (r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^glpat-|^xox[abps]-|"
-          r"^sk_live_|^eyJ[A-Za-z0-9_\-]{20}")
-ANNOUNCED = (r"(?i)(password|passwd|pwd|secret|token|api[_\- ]?key|access[_\- ]?key|auth|"
-             r"bearer|credential)[^A-Za-z0-9]{1,6}$")
 HARMLESS_PATH = r"(?i)(test|example|sample|fixture|\.lock$|docs?/)"
 HARMLESS_NEIGHBOUR = r"(?i)(sha\d*|md5|commit|checksum|digest|uuid|etag|card|order|invoice)\W{1,6}$"
 
@@ -58,12 +70,21 @@ def candidates(docs: DataFrame, text: str = "text", path: str = "source") -> Dat
                         (end - F.length("candidate")).cast("int").alias("start"), "before")
 
 
+def _prose() -> Column:
+    return F.col("candidate").rlike(PROSE) & ~F.col("before").rlike(ASSIGNED)
+
+
+def surely_secret() -> Column:
+    """Whether a candidate has an issued format, or an announcing word is set to it."""
+    return F.col("candidate").rlike(f"^{ISSUED}") | F.col("before").rlike(ANNOUNCED) & ~_prose()
+
+
 def known_findings(found: DataFrame) -> DataFrame:
     """Candidates whose kind is certain, with ``is_secret``: issued formats and
     values that an announcing word is set to are secrets; plain numbers,
     checksums and the like are not."""
-    secret = F.col("candidate").rlike(ISSUED) | F.col("before").rlike(ANNOUNCED)
-    harmless = (F.col("candidate").rlike(r"^[0-9+/_\-]+$")
+    secret = surely_secret()
+    harmless = (F.col("candidate").rlike(r"^[0-9+/_\-]+$") | _prose()
                 | F.col("before").rlike(HARMLESS_NEIGHBOUR))
     return found.withColumn("is_secret", F.when(secret & ~harmless, 1).when(
         harmless & ~secret, 0)).where("is_secret is not null")
@@ -94,7 +115,8 @@ def features(words: list[str]) -> dict[str, Column]:
         "case_changes": F.regexp_count(own, F.lit("[a-z](?=[A-Z])")) / size,
         "dictionary": 1 - covered / size,
         "harmless_path": F.col("path").rlike(HARMLESS_PATH),
-        "announced": before.rlike(ANNOUNCED), "assigned": before.rlike(r"[=:]\s*[\"']?$"),
+        "issued": own.rlike(f"^{ISSUED}"), "prose": own.rlike(PROSE),
+        "announced": before.rlike(ANNOUNCED), "assigned": before.rlike(ASSIGNED),
         "harmless_neighbour": before.rlike(HARMLESS_NEIGHBOUR),
     }
 
@@ -129,7 +151,7 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text",
     words = dictionary(docs, text)
     forest = fit_forest(known_findings(found) if labelled is None else labelled, words)
     if forest is None:
-        plain = F.col("candidate").rlike(ISSUED) | F.col("before").rlike(ANNOUNCED)
+        plain = surely_secret()
         return found.withColumn("probability", plain.cast("double")).withColumn("is_secret", plain)
     judged = forest.transform(_vectors(found, words))
     return judged.select(*found.columns, vector_to_array("probability")[1].alias("probability"),
@@ -139,11 +161,17 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, text: str = "text",
 def mask_secrets(docs: DataFrame, text: str = "text", path: str = "source") -> DataFrame:
     """``docs`` with each secret in its text replaced by a mask; no row goes.
 
-    A value that is a secret at one place of a text is masked at all of them.
+    A value that is a secret at one place of a text is masked at all of them. Short
+    values and plain words are masked where they are candidates, not within prose.
     """
     secrets = scan(docs, None, text, path).where("is_secret").groupBy(
         F.col("text_id").alias("__text_id")).agg(F.collect_set("candidate").alias("__secrets"))
     rows = docs.withColumn("__text_id", F.xxhash64(text)).join(
         bounded_broadcast(stored(secrets)), "__text_id", "left")
-    masked = F.aggregate("__secrets", F.col(text), lambda t, s: F.replace(t, s, F.lit(MASK)))
+    parts = F.zip_with(F.split(text, CANDIDATE), _values(text), lambda gap, value: F.concat(
+        gap, F.when(F.array_contains("__secrets", value), MASK).otherwise(
+            F.coalesce(value, F.lit("")))))
+    telling = F.filter("__secrets", lambda s: (F.length(s) >= TELLING) & ~s.rlike(PROSE))
+    masked = F.when(F.col("__secrets").isNotNull(), F.aggregate(
+        telling, F.array_join(parts, ""), lambda t, s: F.replace(t, s, F.lit(MASK))))
     return rows.withColumn(text, F.coalesce(masked, F.col(text))).select(docs.columns)
