@@ -3,7 +3,7 @@
 Each tree splits the vectors again and again at the median of a random
 projection. Vectors close to a split go both ways, so near neighbours rarely part,
 and several trees make up for those that do. Vectors are compared within leaves
-only. The splits are fitted on a bounded sample; every vector is then sent down
+only. Each length of vector has a forest of its own. The splits are fitted on a bounded sample; every vector is then sent down
 every tree. A leaf that no split divides, such as a dense group of copies, is
 compared in blocks, so no task ever holds a whole one.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,8 @@ class Node:
     above: Node | None = None
 
 
-def _grow(rows: np.ndarray, leaf: float, rng: np.random.Generator, count: list[int]) -> Node:
+def _grow(rows: np.ndarray, leaf: float, rng: np.random.Generator,
+          leaves: Iterator[int]) -> Node:
     if len(rows) > max(leaf, 1):
         direction = rng.normal(size=rows.shape[1])
         direction /= np.linalg.norm(direction)
@@ -49,20 +51,37 @@ def _grow(rows: np.ndarray, leaf: float, rng: np.random.Generator, count: list[i
         # Where nearly all vectors would go both ways, splitting on gains nothing.
         if max(below.sum(), above.sum()) < 0.9 * len(rows):
             return Node(direction=direction, middle=middle,
-                        below=_grow(rows[below], leaf, rng, count),
-                        above=_grow(rows[above], leaf, rng, count))
-    count[0] += 1
-    return Node(leaf=count[0] - 1)
+                        below=_grow(rows[below], leaf, rng, leaves),
+                        above=_grow(rows[above], leaf, rng, leaves))
+    return Node(leaf=next(leaves))
 
 
-def grow_forest(sample: np.ndarray, vectors: int, trees: int = TREES, seed: int = 7) -> list[Node]:
+def grow_forest(sample: np.ndarray, vectors: int, leaves: Iterator[int], trees: int = TREES,
+                seed: int = 7) -> list[Node]:
     """Trees over a sample of rows of length one, for so many vectors in all.
 
-    Leaves are numbered through the whole forest.
+    ``leaves`` numbers the leaves.
     """
-    rng, count = np.random.default_rng(seed), [0]
+    rng = np.random.default_rng(seed)
     leaf = LEAF * len(sample) / max(vectors, 1)
-    return [_grow(sample, leaf, rng, count) for _ in range(trees)]
+    return [_grow(sample, leaf, rng, leaves) for _ in range(trees)]
+
+
+def grow_forests(classes: DataFrame) -> dict[int, list[Node]]:
+    """A forest for each length of ``vector``, with leaves numbered through all of them.
+
+    Vectors that fit into one leaf need no splits.
+    """
+    sizes = classes.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("vectors"))
+    leaves, forests = count(), {}
+    for size, vectors in sizes.orderBy("size").collect():
+        if vectors <= LEAF:
+            forests[size] = [Node(leaf=next(leaves))]
+            continue
+        sample = classes.where(F.size("vector") == size).orderBy("class").select("vector").limit(
+            FITTED_VECTORS).toPandas()["vector"]
+        forests[size] = grow_forest(_unit(sample), vectors, leaves)
+    return forests
 
 
 def leaves_of(forest: list[Node], rows: np.ndarray) -> list[list[int]]:
@@ -147,25 +166,22 @@ def near_duplicate_vectors(vectors: DataFrame, key: str = "vec_id",
 
     Returns ``key`` (a whole number), ``n_links`` (other vectors linked
     directly), ``component_id`` (the smallest key reachable) and ``kept``
-    (whether that is the own key). Vectors that are null, empty or zero, have
-    null or non-finite parts, or another length than most, link with nothing.
+    (whether that is the own key). Vectors that are null, empty or zero, or have
+    null or non-finite parts, link with nothing; others link with those of their length.
     Equal vectors are compared once and count as often as they occur; repeated
     rows and rows with a null key are vectors like others.
     """
     rows = vectors.select(vectors[key].cast("long").alias("key"),
                           vectors[vector].cast("array<double>").alias("vector"))
     rows = rows.withColumn("class", F.when(_usable(F.col("vector")), F.xxhash64("vector")))
-    classes = rows.where("class is not null").groupBy("class").agg(
-        F.min("key").alias("key"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    sizes = rows.where("class is not null").groupBy(F.size("vector").alias("size")).count()
-    size = sizes.orderBy(F.desc("count"), "size").head()
-    classes = stored(classes.where(F.size("vector") == (size["size"] if size else 0)))
-    sample = classes.orderBy("class").select("vector").limit(FITTED_VECTORS).toPandas()["vector"]
-    forest = grow_forest(_unit(sample), classes.count()) if len(sample) else []
+    classes = stored(rows.where("class is not null").groupBy("class").agg(
+        F.min("key").alias("key"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
+    forests = grow_forests(classes)
 
     def route(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(leaves=leaves_of(forest, _unit(batch["vector"])))
+            for size, own in batch.groupby(batch["vector"].map(len)):
+                yield own.assign(leaves=leaves_of(forests[size], _unit(own["vector"])))
 
     routed = stored(classes.select("class", "copies", "vector").mapInPandas(
         route, "class long, copies long, vector array<double>, leaves array<int>"))

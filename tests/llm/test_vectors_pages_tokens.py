@@ -33,6 +33,18 @@ def test_vector_links_equal_brute_force(spark):
     assert near_duplicate_vectors(vectors.where("false")).count() == 0
 
 
+def test_vectors_of_every_length_link_within_it(spark):
+    rng = np.random.default_rng(4)
+    # Random vectors of three lengths, each followed by a near copy; one length needs splits.
+    rows = []
+    for size, n in ((32, 900), (24, 40), (48, 3)):
+        for x in rng.normal(size=(n, size)):
+            rows += [x.tolist(), (x + 0.01 * rng.normal(size=size)).tolist()]
+    vectors = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(vectors).collect()}
+    assert found == {i: (1, i - i % 2) for i in range(len(rows))}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(70, 60), (5, 5)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
