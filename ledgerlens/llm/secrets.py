@@ -63,7 +63,7 @@ def candidates(docs: DataFrame, text: str = "text", path: str = "source") -> Dat
                              F.coalesce(F.get("values", i - 1), F.lit("")), F.get("gaps", i)),
                     -CONTEXT, CONTEXT).alias("before")))
     found = parts.select("text_id", "path", F.explode(places).alias("p")).select(
-        "text_id", "path", "p.*").dropDuplicates(["text_id", "path", "place"])
+        "text_id", "path", "p.*").distinct()
     so_far = Window.partitionBy("text_id", "path").orderBy("place")
     end = F.sum(F.col("gap") + F.length("candidate")).over(so_far)
     return found.select("text_id", "path", "candidate",
