@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import (
     bpe,
     embeddings,
+    filter_audit,
     html_text,
     language,
+    line_dedup,
     near_duplicates,
     packing,
+    phrases,
     quality,
     secrets,
     sharding,
@@ -80,3 +83,21 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's main text and its length."""
     pages = html_text.extract_main_text(_table(spark, tables_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most firmly."""
+    return phrases.mine_phrases(_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each filter removes from every language's documents, in every order of filters."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"),
+                                      _table(spark, tables_dir, "labels"))
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's lines, how many of them other documents share, and a digest
+    of the text without these."""
+    found = line_dedup.drop_shared_lines(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
