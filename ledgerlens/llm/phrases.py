@@ -13,6 +13,7 @@ others to be counted in vain.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -136,14 +137,17 @@ def _batch(language: str, names: pa.Array, length: int, hashes: np.ndarray, n: n
 
 def _counted(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None) -> DataFrame:
     """One pass over all texts; see ``phrase_counts``."""
-    tables = docs.sparkSession.sparkContext.broadcast((proposed, counted))
+    # Mostly zeros while phrases are few, so every executor gets them compressed.
+    tables = docs.sparkSession.sparkContext.broadcast(
+        [None if table is None else zlib.compress(table, 1) for table in (proposed, counted)])
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own_tables = [table and np.frombuffer(zlib.decompress(table), np.uint8) for table in tables.value]
         for batch in batches:
             for language in pc.unique(batch["lang"]).to_pylist():
                 own = batch.filter(pc.equal(batch["lang"], language))
                 for block in blocks(x.as_py() for x in own["text"]):
-                    yield from phrase_counts(block, language, *tables.value)
+                    yield from phrase_counts(block, language, *own_tables)
 
     found = docs.mapInArrow(task, "lang string, phrase string, length int, bit long, n long")
     return found.groupBy("lang", "phrase").agg(
