@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from ledgerlens.llm.storage import stored
 
@@ -79,6 +80,29 @@ def _has(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     return (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def _word_hashes(words: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """A hash of each word that depends on its language too."""
+    return _mixed(pd.util.hash_array(words, categorize=False)
+                  + pd.util.hash_array(languages, categorize=False))
+
+
+def _longer(hashes: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The hashes of phrases with another word at their end."""
+    return _mixed(hashes * np.uint64(31) + last)
+
+
+@F.pandas_udf(LongType())
+def bit_of(languages: pd.Series, phrases: pd.Series) -> pd.Series:
+    """The place of each phrase in a table of bits."""
+    words = phrases.str.split(" ", expand=True)
+    own = languages.to_numpy(object)
+    hashes = _word_hashes(words[0].to_numpy(object), own)
+    for i in range(1, words.shape[1]):
+        here = words[i].notna().to_numpy()
+        hashes[here] = _longer(hashes[here], _word_hashes(words[i].to_numpy(object)[here], own[here]))
+    return pd.Series((hashes >> np.uint64(64 - BITS)).astype(np.int64))
+
+
 def phrase_counts(block: bytes, language: str, proposed: np.ndarray | None,
                   counted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Occurrences of the block's phrases whose shorter parts are both proposed.
@@ -87,10 +111,11 @@ def phrase_counts(block: bytes, language: str, proposed: np.ndarray | None,
     words, and the number of all words (as an empty phrase), are counted in the first
     pass, which has no such table.
     """
-    tokens = pa.array([_BREAK, *block.replace(_BREAK, b" . ").split()], pa.binary()).dictionary_encode()
-    words = tokens.dictionary.cast(pa.string())
-    hashed = _mixed(pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
-                    + pd.util.hash_array(np.array([language], object), categorize=False))
+    tokens = pc.ascii_split_whitespace(pa.array([b". " + block.replace(_BREAK, b" . ")]).cast(pa.string()))
+    tokens = tokens.flatten()
+    tokens = tokens.filter(pc.not_equal(tokens, "")).dictionary_encode()
+    words = tokens.dictionary
+    hashed = _word_hashes(words.to_numpy(zero_copy_only=False), np.array([language], object))
     # For each place: the phrase of the current length that begins there, or -1.
     at = tokens.indices.to_numpy().astype(np.int64)
     n = np.bincount(at)
@@ -99,10 +124,10 @@ def phrase_counts(block: bytes, language: str, proposed: np.ndarray | None,
     new = ~seen
     new[0] = False
     if counted is None:
-        yield _batch(language, pa.array([""]), 0, np.zeros(1, np.uint64), np.array([len(at) - n[0]]))
+        yield _batch(language, pa.array([""]), np.array([len(at) - n[0]]))
     for length in range(1, LONGEST + 1):
         if new.any():
-            yield _batch(language, names.filter(pa.array(new)), length, hashes[new], n[new])
+            yield _batch(language, names.filter(pa.array(new)), n[new])
         if length == LONGEST:
             return
         # Parts from which the earlier pass and this one go on to longer phrases.
@@ -122,17 +147,14 @@ def phrase_counts(block: bytes, language: str, proposed: np.ndarray | None,
         seen = seen[first] & seen[second]
         new = ~seen
         last = last[second]
-        hashes = _mixed(hashes[first] * np.uint64(31) + hashed[last])
+        hashes = _longer(hashes[first], hashed[last])
         names = pc.binary_join_element_wise(names.take(pa.array(first)), words.take(pa.array(last)), " ")
 
 
-def _batch(language: str, names: pa.Array, length: int, hashes: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    size = len(names)
+def _batch(language: str, names: pa.Array, n: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array([language]).take(pa.array(np.zeros(size, np.int32))), names,
-         pa.array(np.full(size, length, np.int32)),
-         pa.array((hashes >> np.uint64(64 - BITS)).astype(np.int64)), pa.array(n.astype(np.int64))],
-        ["lang", "phrase", "length", "bit", "n"])
+        [pa.repeat(pa.scalar(language), len(names)), names, pa.array(n.astype(np.int64))],
+        ["lang", "phrase", "n"])
 
 
 def _counted(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None) -> DataFrame:
@@ -149,16 +171,16 @@ def _counted(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None)
                 for block in blocks(x.as_py() for x in own["text"]):
                     yield from phrase_counts(block, language, *own_tables)
 
-    found = docs.mapInArrow(task, "lang string, phrase string, length int, bit long, n long")
-    return found.groupBy("lang", "phrase").agg(
-        F.first("length").alias("length"), F.first("bit").alias("bit"), F.sum("n").alias("n"))
+    found = docs.mapInArrow(task, "lang string, phrase string, n long")
+    # A task has few phrases twice, so counting before the exchange would gain little.
+    return found.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def _bits_of(found: DataFrame) -> np.ndarray:
     """The table of bits of these phrases: 16 MB, however many they are."""
-    at = F.col("bit") + 1
-    held = found.where("length > 0").groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    at = bit_of("lang", "phrase") + 1
+    held = found.where("phrase != ''").select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
     table = np.zeros(1 << (BITS - 3), np.uint8)
     for row in held.toLocalIterator():
         bits = np.frombuffer(row["bits"], np.uint8)
@@ -167,13 +189,13 @@ def _bits_of(found: DataFrame) -> np.ndarray:
 
 
 def frequent_phrases(docs: DataFrame, min_count: int, proposed: np.ndarray) -> DataFrame:
-    """``lang``, ``phrase``, ``length``, ``bit`` and ``n`` of every phrase of up to LONGEST
-    words with at least ``min_count`` occurrences, counted over all of ``docs`` (``lang``
-    and ``text``). The empty phrase counts all words of its language."""
+    """``lang``, ``phrase`` and ``n`` of every phrase of up to LONGEST words with at least
+    ``min_count`` occurrences, counted over all of ``docs`` (``lang`` and ``text``). The
+    empty phrase counts all words of its language."""
     passes, counted = [], None
     while True:
         passes.append(stored(_counted(docs, proposed, counted).where(
-            (F.col("n") >= min_count) | (F.col("length") == 0))))
+            (F.col("n") >= min_count) | (F.col("phrase") == ""))))
         grown = proposed | _bits_of(passes[-1])
         if (grown == proposed).all():
             break
@@ -187,10 +209,11 @@ def frequent_phrases(docs: DataFrame, min_count: int, proposed: np.ndarray) -> D
 def _scored(found: DataFrame) -> DataFrame:
     """Each phrase of several words with its lowest-scoring cut: ``l`` and ``r``
     occurrences of the two parts, and the ``score``."""
-    counts = found.where("length > 0").select("lang", F.col("phrase").alias("part"), "n")
-    cuts = found.where("length > 1").select(
-        "lang", "phrase", "length", F.col("n").alias("a"),
-        F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("k"))
+    counts = found.select("lang", F.col("phrase").alias("part"), "n")
+    length = F.size(F.split("phrase", " "))
+    cuts = found.where(length > 1).select(
+        "lang", "phrase", length.alias("length"), F.col("n").alias("a"),
+        F.explode(F.sequence(F.lit(1), length - 1)).alias("k"))
     cuts = cuts.withColumn("part", F.expr("substring_index(phrase, ' ', k)"))
     cuts = cuts.join(counts.withColumnRenamed("n", "l"), ["lang", "part"])
     cuts = cuts.withColumn("part", F.expr("substring(phrase, length(part) + 2)"))
@@ -241,6 +264,6 @@ def mine_phrases(docs: DataFrame, text: str = "text", language: str = "lang",
         F.coalesce(F.expr(f"100 * cast(inside as decimal(20)) < {ABSORBED} * cast(a as decimal(20))"), F.lit(True)))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = alone.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-    total = found.where("length = 0").select("lang", "n")
+    total = found.where("phrase = ''").select("lang", "n")
     return ranked.join(total, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
