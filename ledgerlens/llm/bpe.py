@@ -36,7 +36,7 @@ FITS_BITS = 21
 # Pieces of more letters than this are encoded one by one, others together.
 LONG_PIECE = 200
 # Texts are encoded together up to this many characters; a longer text alone.
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 1_000_000
 
 # The word tokenizer splits off these, where no sign stands before them. Else a piece
 # is a run of letters, a single digit, or a run of other signs.
