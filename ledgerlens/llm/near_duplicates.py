@@ -8,12 +8,13 @@ Two similar sketches share many hashes, so they share one of each sketch's
 rarest ones: only those are listed, and passages that many documents have in
 common don't bring them together. Within a list, texts are compared with one
 pivot first. Only texts that this leaves in different components are compared
-further, so a large group of copies costs as many comparisons as it has texts.
-Equal sets are one class from the start.
+further, by the rarest shingles of their full sets, so a large group of copies costs
+about as many comparisons as it has texts. Equal sets are one class from the start.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -135,39 +136,75 @@ def _full_sets(wanted: DataFrame, classes: DataFrame, texts: DataFrame) -> DataF
 
 
 def _still_apart(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """The rows of lists whose classes are in several components, each with its
-    own ``component`` and the ``largest`` one of its list."""
+    """The rows of lists whose classes are in several components, each with its own
+    ``component``."""
     rows = rows.join(
         components.withColumnRenamed("node", "class"), "class", "left")
     rows = rows.withColumn("component", F.coalesce("component", "class"))
-    parts = rows.groupBy("value", "component").agg(F.count("*").alias("size"))
-    split = parts.groupBy("value").agg(
-        F.max(F.struct("size", "component"))["component"].alias("largest"),
-        F.count("*").alias("parts")).where("parts > 1")
+    parts = rows.select("value", "component").distinct()
+    split = parts.groupBy("value").agg(F.count("*").alias("parts")).where("parts > 1")
     return rows.join(split.drop("parts"), "value")
 
 
-def _able_to_link(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """The rows whose classes have enough shingles in ``common`` with others.
+def _rarest_of_sets(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``shingle``s among which every set shares one with each similar set.
 
-    Shingles that no other of these sets has can't be shared. Sets with too
-    many of them link with nothing here: heavily edited copies, or texts that
-    have only a passage in common.
+    If a set's shingles are placed by rarity, no similar set can lack more than its
+    first quarter. ``place`` counts from 1; shingles that no other set has link
+    nothing, but come first.
     """
-    each = sets.select("class", F.explode("set").alias("shingle"))
+    each = sets.join(classes, "class").select(
+        "class", "n", "component", F.explode("set").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
-    common = each.join(shared, "shingle").groupBy("class").agg(F.count("*").alias("common"))
-    return rows.join(common, "class").where("4 * common >= 3 * n")
+    own = Window.partitionBy("class")
+    place = (F.col("n") - F.count("*").over(own)
+             + F.row_number().over(own.orderBy("df", "shingle")))
+    return each.join(shared, "shingle").withColumn("place", place).where("4 * (place - 1) <= n").drop("df")
+
 
+def _size_class(n: Column) -> Column:
+    """Numbers sizes that differ by up to 3 % alike."""
+    return F.floor(F.log(n) / math.log(1.03)).cast("int")
 
-def _pairs_apart(rows: DataFrame) -> DataFrame:
-    """Pairs in lists that are split: each class outside a list's largest
-    component with the classes of its other components."""
-    other = rows.select("value", F.struct("class", "component", "n", "common").alias("other"))
-    return (rows.where("component != largest").join(other, "value")
+
+def _meeting_places(rarest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where a smaller set can meet a larger one: at a shingle and a class of sizes.
+
+    Two similar sets have 3/7 of their sizes' sum in common. So the first shingle that
+    they share is among the first seventh of the smaller one. In the larger one, it can
+    stand later only if the other is smaller by as much. An original's many edited
+    copies share its shingles, but those stand behind the ones that their edits made.
+    """
+    smaller = rarest.where("7 * (place - 1) <= n").withColumn("sizes", _size_class(F.col("n")))
+    most = F.least(F.col("n"), 7 * (F.col("n") - F.col("place") + 1) / 3 - F.col("n"))
+    least = 3 * F.col("n") / 4
+    larger = rarest.where(most >= least).withColumn("sizes", F.explode(F.sequence(
+        _size_class(least * 0.999), _size_class(most * 1.001))))
+    return smaller, larger
+
+
+def _pairs_apart(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of classes in different components whose sets may be similar.
+
+    ``classes`` has each ``class`` with ``n`` and ``component``. Where many sets meet,
+    most are in one component; each of the others is compared with all.
+    """
+    place = ["shingle", "sizes"]
+    smaller, larger = map(stored, _meeting_places(stored(_rarest_of_sets(classes, sets))))
+    parts = (smaller.select(*place, "component").union(larger.select(*place, "component"))
+             .groupBy(*place, "component").agg(F.count("*").alias("size")))
+    split = parts.groupBy(*place).agg(
+        F.max(F.struct("size", "component"))["component"].alias("largest"),
+        F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    smaller, larger = (rows.join(split, place) for rows in (smaller, larger))
+    other = larger.select(*place, "largest", F.struct("class", "n", "component", "place").alias("other"))
+    own = "component != largest"
+    others = "other.component != largest"
+    return (smaller.where(own).join(other.drop("largest"), place)
+            .unionByName(smaller.where(f"not ({own})").join(other.where(others).drop("largest"), place))
             .where("component != other.component")
-            .where("other.component = largest or class < other.class")
-            .where("7 * least(common, other.common) >= 3 * (n + other.n)")
+            .where("struct(n, class) < struct(other.n, other.class)")
+            .where("7 * (1 + least(n - place, other.n - other.place)) >= 3 * (n + other.n)")
             .where(_sizes_fit("n", "other.n"))
             .select(F.least("class", "other.class").alias("a"),
                     F.greatest("class", "other.class").alias("b")).distinct())
@@ -216,9 +253,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     pairs = stored(_estimated(_with_pivots(lists), classes))
     sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")), classes, texts)
     links = stored(_confirmed(pairs, sets))
-    apart = stored(_still_apart(lists, connected_components(links)))
+    apart = stored(_still_apart(lists, connected_components(links))
+                   .select("class", "n", "component").distinct())
     sets = _full_sets(apart.select("class"), classes, texts)
-    pairs = _pairs_apart(stored(_able_to_link(apart, sets)))
+    pairs = _pairs_apart(apart, sets)
     components = connected_components(links.union(_confirmed(_estimated(pairs, classes), sets)))
 
     members = classes.select("class", "key").join(
