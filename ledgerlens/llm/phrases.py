@@ -35,8 +35,8 @@ ABSORBED = 80
 SAMPLE_ONE_IN = 8
 SAMPLE_MIN_COUNT = 2
 
-BITS = 27
-CHUNK_BYTES = 4_000_000
+BITS = 26
+CHUNK_BYTES = 1_500_000
 
 _BREAK = b"."
 _TABLE = bytearray(bytes(range(256)).lower())
@@ -177,7 +177,7 @@ def _counted(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None)
 
 
 def _bits_of(found: DataFrame) -> np.ndarray:
-    """The table of bits of these phrases: 16 MB, however many they are."""
+    """The table of bits of these phrases: 8 MB, however many they are."""
     at = bit_of("lang", "phrase") + 1
     held = found.where("phrase != ''").select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
