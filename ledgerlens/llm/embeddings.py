@@ -25,7 +25,9 @@ from ledgerlens.llm.storage import stored
 SIMILAR = 0.9
 TREES = 6
 LEAF = 1500          # vectors that a leaf should have at most, and a block has
-SPILL = 0.03         # how close to a split a vector goes both ways
+# How close to a split a vector goes both ways, in standard deviations of random
+# vectors around it: projections shrink with the square root of a vector's length.
+SPILL = 0.24
 FITTED_VECTORS = 20_000
 
 
@@ -46,8 +48,8 @@ def _grow(rows: np.ndarray, leaf: float, rng: np.random.Generator,
         direction = rng.normal(size=rows.shape[1])
         direction /= np.linalg.norm(direction)
         at = rows @ direction
-        middle = float(np.median(at))
-        below, above = at < middle + SPILL, at >= middle - SPILL
+        middle, spill = float(np.median(at)), SPILL / np.sqrt(len(direction))
+        below, above = at < middle + spill, at >= middle - spill
         # Where nearly all vectors would go both ways, splitting on gains nothing.
         if max(below.sum(), above.sum()) < 0.9 * len(rows):
             return Node(direction=direction, middle=middle,
@@ -93,9 +95,9 @@ def leaves_of(forest: list[Node], rows: np.ndarray) -> list[list[int]]:
             for i in own:
                 out[i].append(node.leaf)
         elif len(own):
-            at = rows[own] @ node.direction
-            send(node.below, own[at < node.middle + SPILL])
-            send(node.above, own[at >= node.middle - SPILL])
+            at, spill = rows[own] @ node.direction, SPILL / np.sqrt(len(node.direction))
+            send(node.below, own[at < node.middle + spill])
+            send(node.above, own[at >= node.middle - spill])
 
     for tree in forest:
         send(tree, np.arange(len(rows)))

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 FEATURES = 8192
-# The model is fitted on about this many labelled rows of each language, of at
-# most SAMPLE_CHARS characters each. Everything else covers whole tables and texts.
+# The model is fitted on about this many labelled rows of each language, and on the
+# first SAMPLE_CHARS characters of each. Everything else covers whole tables and texts.
 SAMPLE_ROWS = 500
 SAMPLE_CHARS = 20_000
 CENTROIDS = 4
@@ -73,7 +73,7 @@ class LanguageModel:
         """(language, cosine, accepted) of each text."""
         counts = [ngram_counts(text) if text else None for text in texts]
         out = [(UNKNOWN, 0.0, False)] * len(counts)
-        rows = [i for i, c in enumerate(counts) if c is not None]
+        rows = [i for i, c in enumerate(counts) if c is not None and len(self.languages)]
         for at in range(0, len(rows), 512):
             part = rows[at:at + 512]
             cosines = self.vectors([counts[i] for i in part]) @ self.centroids.T
@@ -99,13 +99,12 @@ def _clustered(rows: np.ndarray, k: int, seed: int = 7, rounds: int = 12) -> np.
 def labelled_sample(labelled: DataFrame, text: str = "text", language: str = "lang",
                     key: str = "doc_id", rows: int = SAMPLE_ROWS) -> pd.DataFrame:
     """About ``rows`` rows of each language, the same ones on every run."""
-    usable = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang"),
+    usable = labelled.select(F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.col(language).alias("lang"),
                              F.xxhash64(key, text).alias("draw")).where(
-        F.col("text").isNotNull() & F.col("lang").isNotNull()
-        & (F.length("text") <= SAMPLE_CHARS))
+        F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("there are no labelled texts to learn languages from")
+        return pd.DataFrame({"text": [], "lang": []})
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, rows / n)])
     drawn = usable.where((F.col("draw") / float(1 << 64) + 0.5) < share[F.col("lang")])
     return drawn.orderBy("draw").limit(2 * rows * len(sizes)).toPandas()
@@ -115,14 +114,15 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
                   key: str = "doc_id") -> LanguageModel:
     """Learn centroids from a bounded sample of labelled rows.
 
-    Rows with a null text or language are passed over. Raises ValueError if
-    none are left.
+    Rows with a null language, or without a letter where their text begins, are
+    passed over. If none are left, the model knows no language.
     """
     sample = labelled_sample(labelled, text, language, key)
     counts = [ngram_counts(t) for t in sample["text"]]
     usable = [i for i, c in enumerate(counts) if c is not None]
     if not usable:
-        raise ValueError("no labelled text has a letter")
+        nothing = np.zeros((0, FEATURES), np.float32)
+        return LanguageModel(nothing.sum(axis=0), nothing, np.empty(0, object), np.empty(0, np.float32))
     tf = np.log1p(np.array([counts[i] for i in usable], np.float32))
     weights = (np.log((1 + len(tf)) / (1 + (tf > 0).sum(axis=0))) + 1).astype(np.float32)
     rows, own = _normalised(tf * weights), sample["lang"].to_numpy()[usable]
@@ -141,8 +141,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
                       ) -> Column:
     """A struct of ``lang``, ``score`` (cosine, 0 to 1) and ``accepted``.
 
-    A null text, or one without a letter, is ``und`` with score 0 and not
-    accepted. Only the text decides.
+    A null text, or one without a letter, is ``und`` with score 0 and not accepted; so
+    is every text if the model knows no language. Only the text decides.
     """
     @F.pandas_udf("lang string, score double, accepted boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

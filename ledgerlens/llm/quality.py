@@ -24,7 +24,7 @@ UNSPACED = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsThai}\p{I
             r"\p{IsMyanmar}\p{IsTibetan}\p{IsYi}\p{IsJavanese}\p{IsBalinese}\p{IsTai_Le}"
             r"\p{IsNew_Tai_Lue}\p{IsTai_Tham}ー\u3000-\u303F\uFF00-\uFF0F\uFF1A-\uFF20]+")
 REPEAT_WINDOW = 8
-# Rows on which the rules are measured. The sample sets their order alone.
+# About this many rows measure the rules. The sample sets their order alone.
 SAMPLE_ROWS = 2_000
 
 
@@ -101,6 +101,13 @@ def _overlong(text: Column, words: Column) -> Column:
         words_of(spaced), lambda own: F.length(F.array_join(own, "")) > 25 * F.size(own))
 
 
+def _lines_like(text: Column, pattern: str) -> Column:
+    """The share of a text's lines, empty ones apart, that match."""
+    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
+    return let(lines, lambda own: F.try_divide(
+        F.size(F.filter(own, lambda line: line.rlike(pattern))), F.size(own)))
+
+
 # What every text must pass.
 BASE_RULES = (
     Rule("fewer than 20 words", lambda text, words: F.size(words) < 20),
@@ -116,6 +123,11 @@ RULES = (
          lambda text, words: (F.size(words) < 400)
          & (5 * F.size(F.array_distinct(words)) < F.size(words))),
     Rule("words of over 25 characters on average", _overlong),
+    Rule("over 90 % of lines in a list", lambda text, words: _lines_like(text, r"^\s*[-*•●▪◦‣·]") > 0.9),
+    Rule("over 30 % of lines cut off", lambda text, words: _lines_like(text, r"(\.\.\.|…)\s*$") > 0.3),
+    Rule("more digits than letters",
+         lambda text, words: F.length(F.regexp_replace(text, r"\P{Nd}+", ""))
+         > F.length(F.regexp_replace(text, r"\P{L}+", ""))),
 )
 
 
@@ -129,14 +141,25 @@ def rejected_by(rules: tuple[Rule, ...], text: Column, words: Column) -> Column:
 
 def cheapest_first(docs: DataFrame, rules: tuple[Rule, ...], text: str = "text",
                    rows: int = SAMPLE_ROWS) -> tuple[Rule, ...]:
-    """The rules by rejections for their cost, measured on a sample of ``rows`` rows."""
-    sample = stored(docs.select(F.coalesce(text, F.lit("")).alias("text")).limit(rows)
+    """The rules by rejections for their cost, measured on a sample of about ``rows`` rows.
+
+    Rows are drawn where they lie. What a query costs without a rule is taken off.
+    """
+    share = min(1.0, rows / max(docs.count(), 1))
+    sample = stored(docs.select(F.coalesce(text, F.lit("")).alias("text")).sample(share, seed=3)
                     .withColumn("words", words_of(F.col("text"))))
+
+    def measured(rejects: Column) -> tuple[int, float]:
+        began = time.perf_counter()
+        return sample.select(F.count_if(rejects)).head()[0], time.perf_counter() - began
+
+    nothing = (F.length("text") < 0) | (F.size("words") < 0)
+    measured(nothing)
+    overhead = measured(nothing)[1]
     gains = []
     for rule in rules:
-        began = time.perf_counter()
-        rejected = sample.select(F.count_if(rule.rejects(F.col("text"), F.col("words")))).head()[0]
-        gains.append(rejected / (time.perf_counter() - began))
+        rejected, seconds = measured(rule.rejects(F.col("text"), F.col("words")))
+        gains.append(rejected / max(seconds - overhead, 0.001))
     order = sorted(range(len(rules)), key=lambda i: -gains[i])
     return tuple(rules[i] for i in order)
 

@@ -26,7 +26,7 @@ ANNOUNCING = (r"(?i:password|passwd|pwd|secret|token|api[_\- ]?key|access[_\- ]?
 ANNOUNCED = ANNOUNCING + r"[^A-Za-z0-9]{1,6}$"
 ASSIGNED = r"[=:]\s*[\"']?$"
 # Text that may follow an announcing word without being set to it, as in "secret garden".
-PROSE = r"^(\p{L}\p{Ll}*(['’\-]\p{Ll}+)*|[^\p{L}\p{N}]{1,3})$"
+PROSE = r"^(\p{L}\p{Ll}*+(?:['’\-]\p{Ll}++)*+|[^\p{L}\p{N}]{1,3})$"
 
 KEY_CHARACTERS = r"[A-Za-z0-9+/_\-]"
 # An announced value ends at white space or a quote, without the sentence's own signs.
