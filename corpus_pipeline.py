@@ -19,15 +19,17 @@ from ledgerlens.llm.storage import stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that a quality rule rejects."""
+    """Drops the documents that a quality rule rejects, null and empty texts among them."""
     return keep_good(docs)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that are in none of the labelled languages."""
-    if docs.where("text is not null and lang is not null").isEmpty():
-        return docs
-    return docs.where(identify_language(docs, fit_languages(docs))["accepted"])
+    """Drops the documents that are in none of the labelled languages.
+
+    Texts without a letter go too. If no document is labelled, all stay.
+    """
+    model = fit_languages(docs)
+    return docs.where(identify_language(docs, model)["accepted"]) if len(model.languages) else docs
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,12 +43,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Masks the secrets in the texts."""
+    """Masks the secrets in the texts; null texts stay null."""
     return mask_secrets(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the documents into training sequences."""
+    """Packs the documents into training sequences; an empty table gives no pieces."""
     return pack_documents(docs)
 
 
