@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 # it; for other values that part is exactly 0.
 UNITS_PER_MONEY = 10000.0
 WHOLE_UNITS_BELOW = 1e8
+LOW_BITS = 20
 
 # Texts that the loaders read as a missing value.
 NULL_TOKENS = ["N/A", "NA", "NaN", "nan", "null", "NULL", "None", "n/a"]
@@ -44,7 +45,10 @@ def usum(c: str | Column) -> Column:
     whole = F.when(F.abs(value) < WHOLE_UNITS_BELOW,
                    F.rint(value * F.lit(UNITS_PER_MONEY)).cast("bigint"))
     rest = value - F.coalesce(from_units(whole), F.lit(0.0))
-    return F.coalesce(F.sum(whole), F.lit(0)) + F.sum(rest) * F.lit(UNITS_PER_MONEY)
+    # High and low bits are summed apart: neither sum overflows below 10**12 rows.
+    high = F.sum(F.shiftright(whole, LOW_BITS)).cast("double") * F.lit(float(1 << LOW_BITS))
+    low = F.sum(whole.bitwiseAND(F.lit((1 << LOW_BITS) - 1)))
+    return F.coalesce(high + low, F.lit(0.0)) + F.sum(rest) * F.lit(UNITS_PER_MONEY)
 
 
 def dsum(c: str | Column) -> Column:

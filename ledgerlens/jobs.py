@@ -91,6 +91,10 @@ def ingest_extracts(spark, d):
     return R.ingest_extracts(spark, _text(spark, d), _files(spark, d))
 
 
+def union_periods(spark, d):
+    return R.union_periods(spark, T.branch_text(spark, d), T.branch_files(spark, d))
+
+
 def merge_reissued_periods(spark, d):
     return R.merge_reissued_periods(spark, _lines(spark, d), _files(spark, d), _text(spark, d))
 
@@ -172,8 +176,7 @@ def period_snapshot(spark, d):
 
 
 def compare_datasets(spark, d):
-    pl = _period_lines(spark, d)
-    return D.compare_datasets(pl.where(F.col("year") == 2025), pl.where(F.col("year") == 2024))
+    return D.compare_datasets(_period_lines(spark, d), F.col("year") == 2025, F.col("year") == 2024)
 
 
 def compare_period_categories(spark, d):

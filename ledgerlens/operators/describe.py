@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -292,16 +292,18 @@ def period_snapshot(lines: DataFrame, keys: Sequence[str] = ("file_id",)) -> Dat
                     "dominant_category"))
 
 
-def compare_datasets(current: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Revenue, records and mean amount of ``current`` against ``baseline``, with
-    % change (1 place) and direction. Revenue and records change is 0 when the
-    baseline is 0; mean-amount change is 0 when the baseline is not positive."""
-    def figures(df: DataFrame, tag: str) -> DataFrame:
-        return df.agg(xsum("amount").alias(f"revenue_{tag}"),
-                      F.count(F.lit(1)).cast("double").alias(f"records_{tag}"),
-                      xmean("amount").alias(f"avg_price_{tag}"))
-
-    both = figures(current, "c").crossJoin(figures(baseline, "b"))
+def compare_datasets(lines: DataFrame, current: Column, baseline: Column,
+                     keys: Sequence[str] = ()) -> DataFrame:
+    """Revenue, records and mean amount of the ``current`` lines against the ``baseline``
+    ones (two conditions), with % change (1 place) and direction, per group of ``keys``.
+    Revenue and records change is 0 when the baseline is 0; mean-amount change is 0 when
+    the baseline is not positive."""
+    figures = []
+    for side, tag in ((current, "c"), (baseline, "b")):
+        amount = F.when(side, F.col("amount"))
+        figures += [xsum(amount).alias(f"revenue_{tag}"), xmean(amount).alias(f"avg_price_{tag}"),
+                    F.count_if(side).cast("double").alias(f"records_{tag}")]
+    both = lines.where(current | baseline).groupBy(*keys).agg(*figures)
     rows = []
     for metric, strict, arrow in (("revenue", False, True), ("records", False, True),
                                   ("avg_price", True, False)):
@@ -310,7 +312,7 @@ def compare_datasets(current: DataFrame, baseline: DataFrame) -> DataFrame:
         rows.append(F.struct(F.lit(metric).alias("metric"), cur.alias("current"), base.alias("baseline"),
                              rnd(change, 1).alias("change_pct"),
                              (direction(change) if arrow else F.lit(None).cast("string")).alias("direction")))
-    return both.select(F.inline(F.array(*rows)))
+    return both.select(*keys, F.inline(F.array(*rows)))
 
 
 def _category_totals(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

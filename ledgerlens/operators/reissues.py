@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.expressions import from_units, usum
+from ledgerlens.functions.expressions import from_units, usum, xsum
 from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.operators.repeats import fingerprint
 from ledgerlens.sources.files import period_deliveries
@@ -64,8 +64,7 @@ def reissue_changes(changes: DataFrame, chain: DataFrame) -> DataFrame:
     dropped, and the revenue of both files."""
     counts = changes.groupBy("file_id").agg(
         *[F.count_if(F.col("change") == c).alias(c) for c in ("same", "changed", "added", "dropped")],
-        *[F.coalesce(from_units(F.sum(F.rint(F.col(f"amount_{t}") * 10000.0))), F.lit(0.0))
-          .alias(f"revenue_{t}") for t in ("before", "after")])
+        *[xsum(f"amount_{t}").alias(f"revenue_{t}") for t in ("before", "after")])
     return chain.where("previous_file_id is not null").join(counts, "file_id").select(
         "file_id", "previous_file_id", "folder", "year", "month", "same", "changed", "added", "dropped",
         "revenue_before", "revenue_after")

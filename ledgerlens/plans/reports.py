@@ -34,7 +34,7 @@ from ledgerlens.session import materialised, output_path
 from ledgerlens.sources import delimited as DL
 from ledgerlens.sources import extracts as X
 from ledgerlens.sources import files as S
-from ledgerlens.tables import LINE_COLUMNS, SOURCE_COLUMNS
+from ledgerlens.tables import BRANCH_COLUMNS, LINE_COLUMNS, SOURCE_COLUMNS
 
 
 class TableWriter:
@@ -260,8 +260,17 @@ def ingest_extracts(spark: SparkSession, text: DataFrame, files: DataFrame,
     """Parse the kept raw files into typed lines written partitioned by period,
     with malformed lines quarantined beside them; returns the typed lines."""
     out = TableWriter(spark, "ingest_extracts", root)
-    X.write_ingest(text, files, out.path("lines"), out.path("quarantine"))
-    return X.read_typed_lines(spark, out.path("lines"))
+    X.write_ingest(X.parse_kept_extracts(text, files), out.path("parsed"))
+    return X.read_ingest(spark, out.path("parsed"))
+
+
+def union_periods(spark: SparkSession, text: DataFrame, files: DataFrame,
+                  root: str | None = None) -> DataFrame:
+    """Combine monthly files of different layouts and delimiters into one table of
+    typed lines, written by period beside the malformed ones; returns the typed lines."""
+    path, columns = TableWriter(spark, "union_periods", root).path("parsed"), list(BRANCH_COLUMNS.values())
+    X.write_ingest(X.parse_branch_files(text, files), path, columns)
+    return X.read_ingest(spark, path, columns=columns)
 
 
 def merge_reissued_periods(spark: SparkSession, lines: DataFrame, files: DataFrame, text: DataFrame,

@@ -2,15 +2,17 @@
 
 Raw files arrive as text lines ``(file_id, line_number, line)``. Line 1 of a
 file is its header; columns bind by header name, so a reordered header reads
-correctly. Fields are split on ``|``; a double-quoted field may contain ``|``
-and loses its quotes. Each file's header becomes one small layout row (the
+correctly. Fields are split at the delimiter, ``|`` unless another is given; a
+double-quoted field may contain it and loses its quotes. Each file's header becomes one small layout row (the
 position of every source column), which is broadcast after a size check, so
 the lines are parsed where they are read, without a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import (
@@ -19,43 +21,53 @@ from ledgerlens.functions.expressions import (
 from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.sources.files import kept_file_periods, select_period_files
 from ledgerlens.tables import (
-    HEADER_TO_COLUMN, LINE_COLUMNS, NUMERIC_COLUMNS, SOURCE_COLUMNS, SOURCE_HEADER,
-    WHOLE_NUMBER_COLUMNS,
+    BRANCH_COLUMNS, HEADER_TO_COLUMN, LINE_COLUMNS, NUMERIC_COLUMNS, SOURCE_COLUMNS, WHOLE_NUMBER_COLUMNS,
 )
 
-# A field in double quotes, which may hold '|' and doubled quotes. A quote
-# elsewhere, as in a pipe of 1/2", is a character like others.
-_QUOTED = r'"(?:[^"]|"")*"'
-_FIELD = rf"\|({_QUOTED}(?=\||$)|[^|]*)"
+# A field in double quotes, which may hold the delimiter and doubled quotes. A quote
+# elsewhere, as in a pipe of 1/2", is a character like others. The pattern never
+# steps back, so a field may be of any length.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 
 TYPED_COLUMNS = ["file_id", "line_number", "year", "month", *SOURCE_COLUMNS]
 
 
-def split_fields(line):
-    """Fields of a delimited line; quoted fields keep their '|' and lose their quotes."""
-    # With a bar before the first field too, every match begins with one.
-    quoted = F.transform(
-        F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(_FIELD), F.lit(1)),
-        lambda f: F.when(f.rlike(f"^{_QUOTED}$"), F.substring(f, 2, F.length(f) - 2)).otherwise(f))
+def split_fields(line: Column, delimiter: str | Column = "|", undouble: bool = False) -> Column:
+    """Fields of a delimited line; quoted fields keep their delimiters and lose their quotes.
+
+    ``delimiter`` is one character other than a letter or digit, or a column of such.
+    With ``undouble``, a doubled quote inside a quoted field becomes one.
+    """
+    sign = F.lit(delimiter) if isinstance(delimiter, str) else delimiter
+    literal = F.concat(F.lit("\\"), sign)
+    field = F.concat(literal, F.lit(f"({_QUOTED}(?="), literal, F.lit(r"|\z)|[^"), literal, F.lit("]*+)"))
+
+    def unquoted(f: Column) -> Column:
+        inside = F.substring(f, F.lit(2), F.length(f) - 2)
+        inside = F.replace(inside, F.lit('""'), F.lit('"')) if undouble else inside
+        return F.when(f.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(f)
+
+    # With a delimiter before the first field too, every match begins with one.
+    quoted = F.transform(F.regexp_extract_all(F.concat(sign, line), field, F.lit(1)), unquoted)
     # Only lines with a quote pay for the quote-aware split.
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, r"\|", -1))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, literal, -1))
 
 
-def file_layouts(text: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def file_layouts(text: DataFrame, headers: DataFrame | None = None,
+                 columns: dict[str, str] = HEADER_TO_COLUMN, **splitting) -> DataFrame:
     """One row per file: its header's field count and the 1-based position of
-    each source column in it (0 when absent).
+    each of ``columns`` (by header name) in it (0 when absent).
 
     ``headers`` (``file_id, line``), when a reader already has each file's
     first line, saves looking line 1 up in ``text``.
     """
-    header = split_fields(strip_cr(F.col("line")))
+    header = split_fields(strip_cr(F.col("line")), **splitting)
     first = headers if headers is not None else text.where(F.col("line_number") == 1)
     heads = first.select("file_id", header.alias("header"))
     return heads.select(
         "file_id",
         F.size("header").alias("expected_fields"),
-        *[F.array_position("header", h).cast("int").alias(f"pos_{HEADER_TO_COLUMN[h]}")
-          for h in SOURCE_HEADER])
+        *[F.array_position("header", h).cast("int").alias(f"pos_{c}") for h, c in columns.items()])
 
 
 def _data_lines(text: DataFrame) -> DataFrame:
@@ -65,12 +77,14 @@ def _data_lines(text: DataFrame) -> DataFrame:
             .where(F.col("clean") != ""))
 
 
-def split_with_layout(text: DataFrame, bound: DataFrame | None = None,
-                      headers: DataFrame | None = None) -> DataFrame:
+def split_with_layout(text: DataFrame, bound: DataFrame | None = None, headers: DataFrame | None = None,
+                      columns: dict[str, str] = HEADER_TO_COLUMN, **splitting) -> DataFrame:
     """Data lines split into fields and joined to their file's layout, with
-    the field count; ``bound`` caps the number of layouts for the broadcast check."""
-    lines = _data_lines(text).withColumn("fields", split_fields(F.col("clean")))
-    return (lines.join(bounded_broadcast(file_layouts(text, headers), bound=bound), "file_id", "inner")
+    the field count; ``bound`` caps the number of layouts for the broadcast check.
+    ``splitting`` takes the options of ``split_fields``."""
+    lines = _data_lines(text).withColumn("fields", split_fields(F.col("clean"), **splitting))
+    layouts = file_layouts(text, headers, columns, **splitting)
+    return (lines.join(bounded_broadcast(layouts, bound=bound), "file_id", "inner")
             .withColumn("field_count", F.size("fields").cast("int")))
 
 
@@ -80,13 +94,13 @@ def _field(name: str):
     return F.nullif(F.get(F.col("fields"), F.col(f"pos_{name}") - 1), F.lit(""))
 
 
-def scan_delimited(text: DataFrame) -> DataFrame:
+def scan_delimited(text: DataFrame, delimiter: str = "|") -> DataFrame:
     """Every data line as named text columns, bound by its file's own header.
 
     Empty fields are null; missing trailing fields are null and extra ones are
     dropped. No type conversion.
     """
-    parsed = split_with_layout(text)
+    parsed = split_with_layout(text, delimiter=delimiter)
     return parsed.select("file_id", "line_number", "field_count",
                          *[_field(c).alias(c) for c in SOURCE_COLUMNS])
 
@@ -117,24 +131,31 @@ def _kept_text(text: DataFrame, files: DataFrame) -> DataFrame:
     return text.join(kept_file_periods(files), "file_id", "inner")
 
 
-def parse_kept_extracts(text: DataFrame, files: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def parse_kept_extracts(text: DataFrame, files: DataFrame, headers: DataFrame | None = None,
+                        **options) -> DataFrame:
     """Raw lines of the kept files, split and bound to their header, with the
-    file's period and a flag for a field count that differs from the header's."""
+    file's period and a flag for a field count that differs from the header's.
+    ``options`` are those of ``split_with_layout``."""
     # Layouts of kept files are at most one per listed file.
-    parsed = split_with_layout(_kept_text(text, files), bound=files, headers=headers)
+    parsed = split_with_layout(_kept_text(text, files), bound=files, headers=headers, **options)
     return parsed.withColumn("malformed", F.col("field_count") != F.col("expected_fields"))
 
 
+def _with_types(parsed: DataFrame, columns: Sequence[str], *others: str) -> DataFrame:
+    """Parsed lines with typed ``columns``, and with ``others`` as they are."""
+    scanned = parsed.select("file_id", "line_number", "year", "month", *others,
+                            *[_field(c).alias(c) for c in columns])
+    return scanned.select("file_id", "line_number", F.col("year").cast("int"),
+                          F.col("month").cast("int"), *others, *[_typed(c) for c in columns])
+
+
 def typed_lines(parsed: DataFrame) -> DataFrame:
     """Well-formed parsed lines as typed invoice lines.
 
     Missing-value tokens become null; text keeps its exact text; numbers parse
     as plain decimals and line/subtotal numbers as whole numbers.
     """
-    scanned = parsed.where(~F.col("malformed")).select(
-        "file_id", "line_number", "year", "month", *[_field(c).alias(c) for c in SOURCE_COLUMNS])
-    return scanned.select("file_id", "line_number", F.col("year").cast("int"),
-                          F.col("month").cast("int"), *[_typed(c) for c in SOURCE_COLUMNS])
+    return _with_types(parsed.where(~F.col("malformed")), SOURCE_COLUMNS)
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
@@ -149,28 +170,47 @@ def ingest_extracts(text: DataFrame, files: DataFrame) -> DataFrame:
     return typed_lines(parse_kept_extracts(text, files))
 
 
+def parse_branch_files(text: DataFrame, files: DataFrame) -> DataFrame:
+    """Raw lines of the kept branch files, each split at its file's own ``delimiter`` and
+    bound to its own header. Columns that a file lacks are null on its lines."""
+    delimiters = bounded_broadcast(files.select("file_id", "delimiter"), bound=files)
+    return parse_kept_extracts(text.join(delimiters, "file_id"), files, columns=BRANCH_COLUMNS,
+                               delimiter=F.col("delimiter"), undouble=True)
+
+
 def quarantined_lines(text: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the kept raw files that cannot load because their field count
     differs from their file's header."""
     return quarantine_rows(parse_kept_extracts(text, files))
 
 
-def write_ingest(text: DataFrame, files: DataFrame, lines_path: str, quarantine_path: str,
-                 headers: DataFrame | None = None) -> None:
-    """Write typed lines partitioned by period, and the quarantine beside them.
+def write_ingest(parsed: DataFrame, path: str, columns: Sequence[str] = SOURCE_COLUMNS) -> None:
+    """Write parsed lines in one pass: typed lines in ``malformed=false``, partitioned by
+    period, and quarantined ones with their text in ``malformed=true``.
 
-    Both writes overwrite, so a rerun replaces its own output and adds nothing.
-    The quarantine pass only splits lines to count fields, which is cheaper
-    than caching every parsed line between the two writes.
+    A rerun replaces its own output and adds nothing.
     """
-    parsed = parse_kept_extracts(text, files, headers)
-    typed_lines(parsed).write.mode("overwrite").partitionBy("year", "month").parquet(lines_path)
-    quarantine_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
+    kept = F.when(F.col("malformed"), F.col("line")).alias("line")
+    rows = _with_types(parsed.select("*", kept.alias("quarantined")), columns,
+                       "malformed", "quarantined", "field_count", "expected_fields")
+    (rows.withColumnRenamed("quarantined", "line").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("malformed", "year", "month").parquet(path))
+
+
+def read_ingest(spark: SparkSession, path: str, malformed: bool = False,
+                columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """The typed lines that ``write_ingest`` wrote, or the quarantined ones."""
+    found = (["file_id", "line_number", "line", "field_count", "expected_fields"] if malformed
+             else ["file_id", "line_number", "year", "month", *columns])
+    schema = ", ".join(f"{c} {_column_type(c)}" for c in dict.fromkeys([*found, "malformed", "year", "month"]))
+    return spark.read.schema(schema).parquet(path).where(F.col("malformed") == malformed).select(*found)
 
 
 def _column_type(name: str) -> str:
-    if name in ("year", "month"):
+    if name in ("year", "month", "field_count", "expected_fields"):
         return "int"
+    if name == "malformed":
+        return "boolean"
     whole = name in ("file_id", "line_number") or name in WHOLE_NUMBER_COLUMNS
     return "bigint" if whole else "double" if name in NUMERIC_COLUMNS else "string"
 
@@ -189,9 +229,9 @@ def merged_lines(lines: DataFrame, files: DataFrame, text: DataFrame) -> DataFra
     """
     loaded = lines.join(kept_file_periods(files), "file_id", "inner").select(*LINE_COLUMNS, "year", "month")
     loaded_ids = lines.select("file_id").distinct()
-    parsed = (ingest_extracts(text, files)
-              .join(loaded_ids, "file_id", "left_anti")
-              .select(*LINE_COLUMNS, "year", "month"))
+    # Files that are loaded already are left out before their text is parsed.
+    new = text.join(bounded_broadcast(loaded_ids, bound=files), "file_id", "left_anti")
+    parsed = ingest_extracts(new, files).select(*LINE_COLUMNS, "year", "month")
     return loaded.unionByName(parsed)
 
 
@@ -219,5 +259,5 @@ def write_merged(lines: DataFrame, files: DataFrame, text: DataFrame, path: str)
 __all__ = [
     "coerce_numeric", "file_layouts", "ingest_extracts", "merge_counts", "merged_lines",
     "parse_kept_extracts", "quarantine_rows", "quarantined_lines", "scan_delimited",
-    "split_fields", "split_with_layout", "typed_lines", "write_ingest", "write_merged",
+    "read_ingest", "split_fields", "split_with_layout", "typed_lines", "write_ingest", "write_merged",
 ]

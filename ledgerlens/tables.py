@@ -25,6 +25,9 @@ SOURCE_COLUMNS = [
 
 HEADER_TO_COLUMN = dict(zip(SOURCE_HEADER, SOURCE_COLUMNS))
 
+# Branch offices' files may also name the meter and the reading route.
+BRANCH_COLUMNS = {**HEADER_TO_COLUMN, "MEDIDOR": "meter", "RUTA": "route"}
+
 NUMERIC_COLUMNS = ["unit_price", "amount", "discount", "quantity", "tax"]
 WHOLE_NUMBER_COLUMNS = ["line_no", "subtotal_id"]
 
@@ -56,5 +59,13 @@ def extract_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "extract_text")
 
 
+def branch_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "branch_files")
+
+
+def branch_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "branch_text")
+
+
 def revenue_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "revenue_plan")
