@@ -69,9 +69,19 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(out.view(np.int64))
 
 
-@F.pandas_udf(T.ArrayType(T.LongType()))
-def shingle_sets(texts: pd.Series) -> pd.Series:
-    return pd.Series([shingles(text) for text in texts], dtype=object)
+def _hash_of_set(own: np.ndarray) -> int:
+    """A hash of the whole set, from its ascending hashes."""
+    order = np.arange(1, len(own) + 1, dtype=np.uint64)
+    whole = _mixed(_mixed(own.view(np.uint64) + order).sum(dtype=np.uint64)[None])
+    return int(whole.view(np.int64)[0])
+
+
+@F.pandas_udf(T.StructType().add("class", "long").add("set", T.ArrayType(T.LongType())))
+def whole_sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """A hash of each text's whole set, and the set."""
+    for texts in batches:
+        yield pd.DataFrame([(_hash_of_set(own), own) for own in map(shingles, texts)],
+                           columns=["class", "set"])
 
 
 @F.pandas_udf(T.StructType().add("n", "long").add("class", "long")
@@ -79,12 +89,8 @@ def shingle_sets(texts: pd.Series) -> pd.Series:
 def sketches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """The size of each text's set, a hash of the whole set, and its smallest hashes."""
     for texts in batches:
-        rows = []
-        for own in map(shingles, texts):
-            order = np.arange(1, len(own) + 1, dtype=np.uint64)
-            whole = _mixed(_mixed(own.view(np.uint64) + order).sum(dtype=np.uint64)[None])
-            rows.append((len(own), int(whole.view(np.int64)[0]), own[:SKETCH]))
-        yield pd.DataFrame(rows, columns=["n", "class", "sketch"])
+        yield pd.DataFrame([(len(own), _hash_of_set(own), own[:SKETCH]) for own in map(shingles, texts)],
+                           columns=["n", "class", "sketch"])
 
 
 def _sizes_fit(a: str, b: str) -> Column:
@@ -131,8 +137,7 @@ def _full_sets(wanted: DataFrame, classes: DataFrame, texts: DataFrame) -> DataF
     """``class`` and ``set`` (all its shingles) of the wanted classes at least."""
     keys = stored(classes.join(wanted.distinct(), "class", "left_semi").select("key").distinct())
     found = texts.join(bounded_broadcast(keys), "key", "left_semi")
-    return stored(found.select(sketches("text")["class"].alias("class"),
-                               shingle_sets("text").alias("set")).dropDuplicates(["class"]))
+    return stored(found.select(whole_sets("text").alias("s")).select("s.*").dropDuplicates(["class"]))
 
 
 def _still_apart(rows: DataFrame, components: DataFrame) -> DataFrame:
