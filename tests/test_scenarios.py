@@ -139,18 +139,15 @@ def test_compare_periods_absent_period_fails(spark):
         D.compare_periods(lines_df(spark, rows), "001", "009").collect()
 
 
-CURRENT, BASELINE = F.col("year") == 2025, F.col("year") == 2024
-
-
 @pytest.mark.parametrize("current,change,arrow", [(15.0, 50.0, "↑"), (5.0, -50.0, "↓"), (10.0, 0.0, "↓")])
 def test_compare_datasets(spark, current, change, arrow):
     lines = lines_df(spark, month_rows(2025, 1, current) + month_rows(2024, 1, 10.0))
-    got = {r.metric: r for r in D.compare_datasets(lines, CURRENT, BASELINE).collect()}
+    got = {r.metric: r for r in D.compare_datasets(lines, F.col("year") == 2025, F.col("year") == 2024).collect()}
     assert got["revenue"].change_pct == change and got["revenue"].direction == arrow
     assert got["avg_price"].direction is None
 
 
 def test_compare_datasets_rounds_one_place(spark):
     lines = lines_df(spark, month_rows(2025, 1, 10.0) + month_rows(2024, 1, 12.0))
-    got = {r.metric: r for r in D.compare_datasets(lines, CURRENT, BASELINE).collect()}
+    got = {r.metric: r for r in D.compare_datasets(lines, F.col("year") == 2025, F.col("year") == 2024).collect()}
     assert got["revenue"].change_pct == -16.7
