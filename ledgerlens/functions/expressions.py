@@ -39,16 +39,18 @@ def from_units(c: str | Column) -> Column:
     return col(c) / F.lit(UNITS_PER_MONEY)
 
 
-def usum(c: str | Column) -> Column:
-    """Sum in units of 1/10000; null when there are no values."""
+def usum(c: str | Column, times: str | None = None) -> Column:
+    """Sum in units of 1/10000, each value so many ``times``; null when there are no values."""
     value = col(c)
     whole = F.when(F.abs(value) < WHOLE_UNITS_BELOW,
                    F.rint(value * F.lit(UNITS_PER_MONEY)).cast("bigint"))
     rest = value - F.coalesce(from_units(whole), F.lit(0.0))
     # High and low bits are summed apart: neither sum overflows below 10**12 rows.
-    high = F.sum(F.shiftright(whole, LOW_BITS)).cast("double") * F.lit(float(1 << LOW_BITS))
-    low = F.sum(whole.bitwiseAND(F.lit((1 << LOW_BITS) - 1)))
-    return F.coalesce(high + low, F.lit(0.0)) + F.sum(rest) * F.lit(UNITS_PER_MONEY)
+    high, low = F.shiftright(whole, LOW_BITS), whole.bitwiseAND(F.lit((1 << LOW_BITS) - 1))
+    if times is not None:
+        high, low, rest = (part * F.col(times) for part in (high, low, rest))
+    units = F.sum(high).cast("double") * F.lit(float(1 << LOW_BITS)) + F.sum(low)
+    return F.coalesce(units, F.lit(0.0)) + F.sum(rest) * F.lit(UNITS_PER_MONEY)
 
 
 def dsum(c: str | Column) -> Column:

@@ -283,7 +283,7 @@ def period_snapshot(lines: DataFrame, keys: Sequence[str] = ("file_id",)) -> Dat
             .where(F.col("category").isNotNull())
             .groupBy(*keys).agg(F.count(F.lit(1)).alias("categories"),
                                 earliest_by("category", "n", largest=True).alias("dominant_category")))
-    return (invoices.join(amounts, keys, "inner").join(cats, keys, "left")
+    return (join_keys(join_keys(invoices, amounts, keys), cats, keys, "left")
             .select(*keys, "records", "invoices",
                     F.coalesce("total", F.lit(0.0)).alias("revenue"),
                     F.col("mean").alias("avg_price"), F.col("q_05").alias("median_price"),

@@ -1,9 +1,9 @@
 """Exact distribution statistics of one value column per group.
 
-Sums, means and spreads come from one grouped aggregate. Exact quantiles never
-hold a group's values in one task: rows are counted per value, those counts are
-summed per narrow range of values, and only the ranges that hold a wanted
-position are ranked. A hot group therefore spreads over as many tasks as a cold
+Rows are counted per value once, and every statistic comes from these counts, so the
+rows are read once. Exact quantiles never hold a group's values in one task: the counts
+are summed per narrow range of values, and only the ranges that hold a wanted position
+are ranked. A hot group therefore spreads over as many tasks as a cold
 one.
 """
 
@@ -30,19 +30,21 @@ def distribution(df: DataFrame, keys: Sequence[str], value: str,
     Groups whose values are all null appear with ``n`` = 0.
     """
     keys = list(keys)
-    v = F.col(value)
-    aggs = [F.count(v).alias("n"), usum(v).alias("_total"), F.min(v).alias("min"), F.max(v).alias("max")]
+    counts = value_counts(df, keys, value)
+    v, rows = F.col("value_seen"), F.col("rows_seen")
+    stats = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum(rows), F.lit(0)).alias("n"), usum(v, "rows_seen").alias("_total"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    mean = from_units(F.try_divide(F.col("_total"), F.col("n")))
+    stats = stats.select(*keys, "n", from_units("_total").alias("total"), mean.alias("mean"), "min", "max")
     if with_std:
-        aggs.append(F.stddev_samp(v).alias("std"))
-    stats = df.groupBy(*keys).agg(*aggs)
-    cols = [*keys, "n", from_units("_total").alias("total"),
-            from_units(F.try_divide(F.col("_total"), F.col("n"))).alias("mean"), "min", "max"]
-    if with_std:
-        cols.append("std")
+        apart = join_keys(counts, stats.select(*keys, "mean", "n"), keys)
+        spread = F.sqrt(F.sum(rows * (v - F.col("mean")) * (v - F.col("mean"))) / (F.max("n") - 1))
+        spread = apart.where("n > 1").groupBy(*keys).agg(spread.alias("std"))
+        stats = join_keys(stats, spread, keys, "left")
     if quantiles:
-        stats = join_keys(stats, exact_quantiles(value_counts(df, keys, value), keys, quantiles), keys, "left")
-        cols += [quantile_name(p) for p in quantiles]
-    return stats.select(*cols)
+        stats = join_keys(stats, exact_quantiles(counts, keys, quantiles), keys, "left")
+    return stats
 
 
 def quantile_name(p: float) -> str:
@@ -50,10 +52,10 @@ def quantile_name(p: float) -> str:
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``keys, value_seen, rows_seen``: how many rows have each non-null value."""
-    return (df.where(F.col(value).isNotNull())
-            .groupBy(*keys, F.col(value).cast("double").alias("value_seen"))
-            .agg(F.count(F.lit(1)).alias("rows_seen")))
+    """``keys, value_seen, rows_seen``: how many rows have each value; none for null,
+    which stands for the groups without values."""
+    return (df.groupBy(*keys, F.col(value).cast("double").alias("value_seen"))
+            .agg(F.count(value).alias("rows_seen")))
 
 
 def _range_of(value: Column) -> Column:

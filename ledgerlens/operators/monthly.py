@@ -25,6 +25,7 @@ from ledgerlens.functions.expressions import (
     direction, earliest_by, from_units, pct_change, rnd, usum,
 )
 from ledgerlens.operators.distribution import distribution, median_of
+from ledgerlens.operators.joins import join_keys
 from ledgerlens.operators.repeats import row_repeats
 from ledgerlens.tables import LINE_COLUMNS, SOURCE_COLUMNS
 
@@ -59,7 +60,7 @@ def monthly_metrics(lines: DataFrame, keys: Sequence[str] = YEAR,
     else:
         medians = median_of(lines, g, "amount", "median_price")
     zero = F.lit(0.0)
-    return (monthly.join(medians, g, "left").select(
+    return (join_keys(monthly, medians, g, "left").select(
         *[F.col(k) for k in keys], F.col("month").cast("int").alias("month"), "records",
         F.coalesce(from_units("a_sum"), zero).alias("revenue"),
         "invoices",

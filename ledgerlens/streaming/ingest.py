@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.session import checkpoint_root, output_path
 from ledgerlens.sources import extracts as X
 from ledgerlens.streaming.arrivals import (
@@ -75,13 +76,13 @@ def _process_batch(spark: SparkSession, files: DataFrame, paths: IngestPaths, ba
         periods = touched_periods(ids, files).persist()
         if has_rows(periods):
             kept = kept_among_arrived(spark, paths.arrivals, files).select("file_id", "year", "month")
-            kept = period_filter(kept, periods)
+            kept = bounded_broadcast(period_filter(kept, periods))
             staged = spark.read.schema(STAGED_LINES_SCHEMA).parquet(paths.staged)
-            lines = (staged.join(F.broadcast(kept), "file_id", "inner")
+            lines = (staged.join(kept, "file_id", "inner")
                      .select("file_id", "line_number", "year", "month", *SOURCE_COLUMNS))
             write_per_period(lines, paths.lines, periods)
             bad = (spark.read.schema(STAGED_QUARANTINE_SCHEMA).parquet(paths.staged_quarantine)
-                   .join(F.broadcast(kept), "file_id", "inner"))
+                   .join(kept, "file_id", "inner"))
             write_per_period(bad.select("file_id", "line_number", "line", "field_count",
                                         "expected_fields", "year", "month"), paths.quarantine, periods)
         periods.unpersist()

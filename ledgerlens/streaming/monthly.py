@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.expressions import from_units, usum
+from ledgerlens.operators.distribution import exact_quantiles
+from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.session import checkpoint_root, output_path
 from ledgerlens.streaming.arrivals import (
     has_rows, kept_among_arrived, period_filter, record_arrivals, touched_periods, write_per_file,
@@ -68,7 +70,8 @@ def per_file_amounts(lines: DataFrame) -> DataFrame:
 
 def merge_months(invoices: DataFrame, amounts: DataFrame, kept: DataFrame) -> DataFrame:
     """Monthly metrics from staged per-file results of the kept files."""
-    inv = invoices.join(F.broadcast(kept), "file_id", "inner")
+    kept = bounded_broadcast(kept)
+    inv = invoices.join(kept, "file_id", "inner")
     per_invoice = inv.groupBy("year", "month", "invoice_id").agg(
         F.sum("n").alias("n"), F.sum("a_sum").alias("a_sum"), F.sum("a_n").alias("a_n"),
         F.sum("q_sum").alias("q_sum"), F.sum("q_n").alias("q_n"))
@@ -76,8 +79,9 @@ def merge_months(invoices: DataFrame, amounts: DataFrame, kept: DataFrame) -> Da
         F.sum("n").cast("bigint").alias("records"), F.sum("a_sum").alias("a_sum"),
         F.sum("a_n").alias("a_n"), F.sum("q_sum").alias("q_sum"), F.sum("q_n").alias("q_n"),
         F.count("invoice_id").alias("invoices"))
-    med = (amounts.join(F.broadcast(kept), "file_id", "inner")
-           .groupBy("year", "month").agg(F.percentile("amount", 0.5, F.col("cnt")).alias("median_price")))
+    counts = (amounts.join(kept, "file_id", "inner").groupBy("year", "month", F.col("amount").alias("value_seen"))
+              .agg(F.sum("cnt").alias("rows_seen")))
+    med = exact_quantiles(counts, ["year", "month"], (0.5,)).withColumnRenamed("q_05", "median_price")
     zero = F.lit(0.0)
     return monthly.join(med, ["year", "month"], "left").select(
         F.col("year").cast("int"), F.col("month").cast("int"), "records",
