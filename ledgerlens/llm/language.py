@@ -118,12 +118,14 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
     passed over. If none are left, the model knows no language.
     """
     sample = labelled_sample(labelled, text, language, key)
-    counts = [ngram_counts(t) for t in sample["text"]]
+    # One text at a time, so that only the small logarithms are held.
+    counts = [None if c is None else np.log1p(c).astype(np.float32)
+              for c in map(ngram_counts, sample["text"])]
     usable = [i for i, c in enumerate(counts) if c is not None]
     if not usable:
         nothing = np.zeros((0, FEATURES), np.float32)
         return LanguageModel(nothing.sum(axis=0), nothing, np.empty(0, object), np.empty(0, np.float32))
-    tf = np.log1p(np.array([counts[i] for i in usable], np.float32))
+    tf = np.array([counts[i] for i in usable])
     weights = (np.log((1 + len(tf)) / (1 + (tf > 0).sum(axis=0))) + 1).astype(np.float32)
     rows, own = _normalised(tf * weights), sample["lang"].to_numpy()[usable]
     centroids, languages, least = [], [], []
