@@ -19,6 +19,7 @@ from ledgerlens.operators import describe as D
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import isolation_forest as IF
 from ledgerlens.operators import monthly as M
+from ledgerlens.operators import reissues as RI
 from ledgerlens.operators import revenue as RV
 from ledgerlens.operators import years as Y
 from ledgerlens.plans import reports as R
@@ -421,12 +422,32 @@ def pattern_report(spark, d):
     return R.pattern_report(spark, _lines(spark, d))
 
 
+def client_reports(spark, d):
+    return R.client_reports(spark, _lines(spark, d), _files(spark, d))
+
+
 # ---- billing operations ------------------------------------------------------------------
 
 def billing_lag(spark, d):
     return B.billing_lag(_period_lines(spark, d))
 
 
+def invoice_register(spark, d):
+    return B.invoice_register(_period_lines(spark, d))
+
+
+def charge_pairs(spark, d):
+    return B.charge_pairs(_period_lines(spark, d))
+
+
+def delivery_completeness(spark, d):
+    return S.delivery_completeness(_files(spark, d), _text(spark, d), _lines(spark, d))
+
+
+def revenue_history(spark, d):
+    return RI.revenue_history(_lines(spark, d), _files(spark, d))
+
+
 def delivery_delay(spark, d):
     return S.delivery_delay(_files(spark, d))
 

@@ -10,7 +10,7 @@ import re
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -37,11 +37,15 @@ def cleaned(texts: pd.Series) -> pd.Series:
     return texts.map(clean_description)
 
 
+def trimmed(text: str) -> Column:
+    """A column's text without Unicode white space around it."""
+    return F.regexp_replace(text, rf"^[{_WHITE}]+|[{_WHITE}]+\z", "")
+
+
 def description_spellings(lines: DataFrame) -> DataFrame:
     """``category`` (without white space around it), ``spelling``, its clean
     ``description`` (null if blank) and ``lines``."""
-    category = F.regexp_replace("category", rf"^[{_WHITE}]+|[{_WHITE}]+\z", "")
-    return (lines.select(category.alias("category"), F.col("description").alias("spelling"))
+    return (lines.select(trimmed("category").alias("category"), F.col("description").alias("spelling"))
             .where("category != ''").groupBy("category", "spelling").agg(F.count(F.lit(1)).alias("lines"))
             .select("category", "spelling", cleaned("spelling").alias("description"), "lines"))
 

@@ -18,7 +18,7 @@ from ledgerlens.functions.expressions import (
     direction, earliest_by, from_units, usum, invoice_period, numeric_text, pct_change, rnd, xmean, xsum,
 )
 from ledgerlens.operators.checks import fail_if_empty, fail_when
-from ledgerlens.operators.distribution import distribution, value_counts
+from ledgerlens.operators.distribution import distribution, distribution_of, value_counts
 from ledgerlens.operators.joins import join_keys
 from ledgerlens.operators.repeats import row_repeats
 from ledgerlens.tables import LINE_COLUMNS
@@ -67,7 +67,8 @@ def group_aggregate(lines: DataFrame, group: str = "category", value: str = "amo
             .agg(expr.alias(agg.upper())))
 
 
-def _amount_stats(grouped, value: str, prefix: str = ""):
+def value_stats(value: str, prefix: str = "") -> list[Column]:
+    """Aggregates for the count, sum, mean, sample std, min and max of a column."""
     v = F.col(value)
     return [F.count(v).alias(f"{prefix}count"), xsum(v).alias(f"{prefix}sum"),
             xmean(v).alias(f"{prefix}mean"), F.stddev_samp(v).alias(f"{prefix}std"),
@@ -80,7 +81,7 @@ def period_stats(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     keys = list(keys)
     with_period = lines.select(*keys, invoice_period("invoice_id").alias("invoice_period"), "amount")
     stats = (with_period.where(F.col("invoice_period").isNotNull())
-             .groupBy(*keys, "invoice_period").agg(*_amount_stats(None, "amount")))
+             .groupBy(*keys, "invoice_period").agg(*value_stats("amount")))
     return stats.select(*keys, "invoice_period", "count",
                         *[rnd(c, 2).alias(c) for c in ("sum", "mean", "std", "min", "max")])
 
@@ -115,12 +116,12 @@ def category_stats(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
                                                        "quantity_sum", "quantity_mean")])
 
 
-def category_overview(lines: DataFrame) -> DataFrame:
+def category_overview(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct categories (sorted), their number (null counts as one more) and
     the category on the most lines, ties to the smallest code."""
-    counts = lines.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    counts = lines.groupBy(*keys, "category").agg(F.count(F.lit(1)).alias("n"))
     named = F.col("category").isNotNull()
-    return counts.agg(
+    return counts.groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.when(named, F.col("category")))).alias("categories"),
         F.count(F.lit(1)).alias("category_count"),
         F.min_by(F.when(named, F.col("category")),
@@ -130,9 +131,13 @@ def category_overview(lines: DataFrame) -> DataFrame:
 def price_profile(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Mean, median, sample std, min and max of all amounts, and the number and
     share of lines strictly outside mean ± 2 std. All 0 without amounts."""
+    return profile_of_prices(value_counts(lines, keys, "amount"), keys)
+
+
+def profile_of_prices(hist: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``price_profile`` from the amounts' ``value_counts``."""
     keys = list(keys)
-    d = distribution(lines.select(*keys, "amount"), keys, "amount", (0.5,))
-    hist = value_counts(lines, keys, "amount")
+    d = distribution_of(hist, keys, (0.5,))
     bounds = d.select(*keys, (F.col("mean") - 2 * F.col("std")).alias("lo"),
                       (F.col("mean") + 2 * F.col("std")).alias("hi"))
     outside = (F.col("value_seen") < F.col("lo")) | (F.col("value_seen") > F.col("hi"))
@@ -154,15 +159,14 @@ def price_profile(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         .alias("outlier_percentage"))
 
 
-def price_outliers(lines: DataFrame) -> DataFrame:
-    """Lines whose amount is strictly outside mean ± 2 sample std of all amounts,
-    with their z-score. None when the std is undefined or 0."""
-    stats = lines.agg(xmean("amount").alias("m"), F.stddev_samp("amount").alias("s"))
+def price_outliers(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Lines whose amount is strictly outside mean ± 2 sample std of all amounts
+    (of its group), with their z-score. None when the std is undefined or 0."""
+    stats = lines.groupBy(*keys).agg(xmean("amount").alias("m"), F.stddev_samp("amount").alias("s"))
     a = F.col("amount")
-    return (lines.select("file_id", "invoice_id", "line_no", "category", "amount")
-            .crossJoin(F.broadcast(stats))
+    return (join_keys(lines.select(*keys, "file_id", "invoice_id", "line_no", "category", "amount"), stats, keys)
             .where((F.col("s") > 0) & ((a < F.col("m") - 2 * F.col("s")) | (a > F.col("m") + 2 * F.col("s"))))
-            .select("file_id", "invoice_id", "line_no", "category", "amount",
+            .select(*keys, "file_id", "invoice_id", "line_no", "category", "amount",
                     ((a - F.col("m")) / F.col("s")).alias("z")))
 
 
@@ -198,24 +202,26 @@ def volume_by_category(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return stats.select(*keys, "category", "count", *[rnd(c, 2).alias(c) for c in ("sum", "mean", "std")])
 
 
-def top_volume_descriptions(lines: DataFrame, n: int = 10) -> DataFrame:
+def first_of(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each group in this order, with their ``rank`` from 1."""
+    if not keys:
+        rows = rows.orderBy(*order).limit(n)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int")
+    return rows.withColumn("rank", rank).where(F.col("rank") <= n)
+
+
+def top_volume_descriptions(lines: DataFrame, n: int = 10, keys: Sequence[str] = ()) -> DataFrame:
     """The ``n`` descriptions with the largest rounded quantity sum, with count,
     sum and mean of quantities (2 places); ties by description."""
     q = F.col("quantity")
-    stats = (lines.where(F.col("description").isNotNull()).groupBy("description")
+    stats = (lines.where(F.col("description").isNotNull()).groupBy(*keys, "description")
              .agg(F.count(q).alias("count"), rnd(xsum(q), 2).alias("sum"), rnd(xmean(q), 2).alias("mean")))
-    order = [F.col("sum").desc(), F.col("description").asc()]
-    top = stats.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "description", "count", "sum", "mean")
+    top = first_of(stats, keys, [F.col("sum").desc(), F.col("description").asc()], n)
+    return top.select(*keys, "rank", "description", "count", "sum", "mean")
 
 
-def correlation_matrix(lines: DataFrame, columns: Sequence[str] = CORRELATED,
-                       keys: Sequence[str] = ()) -> DataFrame:
-    """Pairwise-complete Pearson correlations of every ordered pair of
-    ``columns``, unrounded and rounded to 3 places. Null when fewer than two
-    complete rows or either side is constant on them; the diagonal is 1."""
-    columns, keys = list(columns), list(keys)
+def co_moments(columns: Sequence[str] = CORRELATED) -> list[Column]:
+    """The aggregates that ``correlations_of`` needs for these columns."""
     aggs = []
     for i, x in enumerate(columns):
         for y in columns[i:]:
@@ -223,7 +229,20 @@ def correlation_matrix(lines: DataFrame, columns: Sequence[str] = CORRELATED,
             cx, cy = F.col(x).cast("double"), F.col(y).cast("double")
             aggs += [F.regr_count(cy, cx).alias(f"n_{tag}"), F.regr_sxx(cy, cx).alias(f"sxx_{tag}"),
                      F.regr_syy(cy, cx).alias(f"syy_{tag}"), F.regr_sxy(cy, cx).alias(f"sxy_{tag}")]
-    sums = lines.groupBy(*keys).agg(*aggs)
+    return aggs
+
+
+def correlation_matrix(lines: DataFrame, columns: Sequence[str] = CORRELATED,
+                       keys: Sequence[str] = ()) -> DataFrame:
+    """Pairwise-complete Pearson correlations of every ordered pair of
+    ``columns``, unrounded and rounded to 3 places. Null when fewer than two
+    complete rows or either side is constant on them; the diagonal is 1."""
+    return correlations_of(lines.groupBy(*keys).agg(*co_moments(columns)), columns, keys)
+
+
+def correlations_of(sums: DataFrame, columns: Sequence[str] = CORRELATED,
+                    keys: Sequence[str] = ()) -> DataFrame:
+    """``correlation_matrix`` from already computed ``co_moments``."""
     cells = []
     for i, x in enumerate(columns):
         for j, y in enumerate(columns):
@@ -263,11 +282,19 @@ def quality_profile(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def null_counts(lines: DataFrame, columns: Sequence[str] | None = None,
                 keys: Sequence[str] = ()) -> DataFrame:
     """Number of null values in each column, one row per column in table order."""
-    keys = list(keys)
     columns = list(columns or lines.columns)
-    counts = lines.groupBy(*keys).agg(*[F.count_if(F.col(c).isNull()).alias(f"c{i}") for i, c in enumerate(columns)])
-    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("nulls"))
-             for i, c in enumerate(columns)]
+    return nulls_of(lines.groupBy(*keys).agg(*null_figures(columns)), columns, keys)
+
+
+def null_figures(columns: Sequence[str]) -> list[Column]:
+    """The aggregates that ``nulls_of`` needs for these columns."""
+    return [F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in columns]
+
+
+def nulls_of(counts: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """``null_counts`` from already computed ``null_figures``."""
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"nulls_{c}").cast("bigint").alias("nulls"))
+             for c in columns]
     return counts.select(*keys, F.inline(F.array(*cells)))
 
 
@@ -303,7 +330,8 @@ def compare_datasets(lines: DataFrame, current: Column, baseline: Column,
         amount = F.when(side, F.col("amount"))
         figures += [xsum(amount).alias(f"revenue_{tag}"), xmean(amount).alias(f"avg_price_{tag}"),
                     F.count_if(side).cast("double").alias(f"records_{tag}")]
-    both = lines.where(current | baseline).groupBy(*keys).agg(*figures)
+    # A group without lines on either side compares nothing with nothing, as a table would.
+    both = (lines if keys else lines.where(current | baseline)).groupBy(*keys).agg(*figures)
     rows = []
     for metric, strict, arrow in (("revenue", False, True), ("records", False, True),
                                   ("avg_price", True, False)):
@@ -333,25 +361,24 @@ def ranked_categories(lines: DataFrame, keys: Sequence[str], n: int) -> DataFram
 
 
 def top_by_value(lines: DataFrame, n: int = 10, group: str = "category",
-                 value: str = "amount") -> DataFrame:
+                 value: str = "amount", keys: Sequence[str] = ()) -> DataFrame:
     """The ``n`` groups with the largest total value, ranked 1..n; ties by group."""
     if n <= 0:
         raise ValueError(f"n must be positive; got {n}")
     _require_columns(lines, group, value)
-    totals = (lines.where(F.col(group).isNotNull()).groupBy(group)
+    totals = (lines.where(F.col(group).isNotNull()).groupBy(*keys, group)
               .agg(xsum(_numeric(lines, value)).alias("total")))
-    order = [F.col("total").desc(), F.col(group).asc()]
-    top = totals.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), group, "total")
+    top = first_of(totals, keys, [F.col("total").desc(), F.col(group).asc()], n)
+    return top.select(*keys, "rank", group, "total")
 
 
-def category_share(lines: DataFrame) -> DataFrame:
+def category_share(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each category's total amount and its % share of all categories' total."""
-    totals = (lines.where(F.col("category").isNotNull()).groupBy("category")
+    totals = (lines.where(F.col("category").isNotNull()).groupBy(*keys, "category")
               .agg(usum("amount").alias("_t")))
-    grand = totals.agg(F.sum("_t").alias("_g"))
-    return totals.crossJoin(F.broadcast(grand)).select(
-        "category", F.coalesce(from_units("_t"), F.lit(0.0)).alias("total"),
+    grand = totals.groupBy(*keys).agg(F.sum("_t").alias("_g"))
+    return join_keys(totals, grand, keys).select(
+        *keys, "category", F.coalesce(from_units("_t"), F.lit(0.0)).alias("total"),
         (F.try_divide(F.coalesce(F.col("_t"), F.lit(0)), F.when(F.col("_g") != 0, F.col("_g")))
          * 100.0).alias("share_pct"))
 
@@ -378,18 +405,22 @@ def period_totals(lines: DataFrame, periods: Sequence[str] = ("year", "month"),
             .orderBy(*periods))
 
 
-def compare_periods(lines: DataFrame, period1: str = "003", period2: str = "004") -> DataFrame:
+def compare_periods(lines: DataFrame, period1: str = "003", period2: str = "004",
+                    keys: Sequence[str] = ()) -> DataFrame:
     """Total amount of two invoice periods, their difference and % change
-    (2 places; 0 when the first total is 0). A period without rows is an error."""
+    (2 places; 0 when the first total is 0). A period without rows is an error;
+    with ``keys``, a group that lacks a period has no row instead."""
     p = invoice_period("invoice_id")
     a = F.col("amount")
     one, two = p == F.lit(str(period1)), p == F.lit(str(period2))
-    sums = lines.agg(F.count_if(one).alias("n1"), F.count_if(two).alias("n2"),
-                     xsum(F.when(one, a)).alias("t1"), xsum(F.when(two, a)).alias("t2"))
-    sums = fail_when(sums, (F.col("n1") == 0) | (F.col("n2") == 0),
-                     f"invoice period {period1!s} or {period2!s} has no rows")
+    sums = lines.groupBy(*keys).agg(
+        F.count_if(one).alias("n1"), F.count_if(two).alias("n2"),
+        xsum(F.when(one, a)).alias("t1"), xsum(F.when(two, a)).alias("t2"))
+    absent = (F.col("n1") == 0) | (F.col("n2") == 0)
+    sums = sums.where(~absent) if keys else fail_when(
+        sums, absent, f"invoice period {period1!s} or {period2!s} has no rows")
     diff = F.col("t2") - F.col("t1")
-    return sums.select(F.lit(str(period1)).alias("period1"), F.lit(str(period2)).alias("period2"),
+    return sums.select(*keys, F.lit(str(period1)).alias("period1"), F.lit(str(period2)).alias("period2"),
                        F.col("t1").alias("period1_total"), F.col("t2").alias("period2_total"),
                        diff.alias("difference"),
                        F.when(F.col("t1") != 0, rnd(diff / F.col("t1") * 100.0, 2))

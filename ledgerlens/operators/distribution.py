@@ -29,8 +29,13 @@ def distribution(df: DataFrame, keys: Sequence[str], value: str,
 
     Groups whose values are all null appear with ``n`` = 0.
     """
+    return distribution_of(value_counts(df, keys, value), keys, quantiles, with_std)
+
+
+def distribution_of(counts: DataFrame, keys: Sequence[str], quantiles: Sequence[float] = (0.5,),
+                    with_std: bool = True) -> DataFrame:
+    """``distribution`` from already computed ``value_counts``."""
     keys = list(keys)
-    counts = value_counts(df, keys, value)
     v, rows = F.col("value_seen"), F.col("rows_seen")
     stats = counts.groupBy(*keys).agg(
         F.coalesce(F.sum(rows), F.lit(0)).alias("n"), usum(v, "rows_seen").alias("_total"),

@@ -5,7 +5,7 @@ their own names; the tests compare the Spark jobs with it. Rounding is half
 to even (``round_even``); money sums are plain sums.
 """
 
-from ledgerlens.sources.reference_sql import PERIOD_LINES_CTE
+from ledgerlens.sources.reference_sql import FILE_INVENTORY_SQL, KEPT_FILES_CTE, PERIOD_LINES_CTE
 
 
 def _r(expr: str, places: int) -> str:
@@ -766,3 +766,97 @@ SELECT year, month, months_behind, count(*) AS lines, coalesce(sum(amount), 0) A
 FROM lagged GROUP BY year, month, months_behind"""
 
 QUERIES["billing_lag"] = BILLING_LAG_SQL
+
+INVOICE_REGISTER_SQL = PL + """,
+folded AS (
+  SELECT *, count(*) AS copies FROM period_lines GROUP BY ALL
+)
+SELECT client, invoice_id, CAST(min(year * 100 + month) // 100 AS INTEGER) AS year,
+       CAST(min(year * 100 + month) % 100 AS INTEGER) AS month, count(DISTINCT file_id) AS files,
+       CAST(sum(copies) AS BIGINT) AS lines, coalesce(sum(amount * copies), 0) AS amount,
+       coalesce(sum(discount * copies), 0) AS discount, coalesce(sum(tax * copies), 0) AS tax,
+       CAST(sum(copies - 1) AS BIGINT) AS repeated_lines,
+       coalesce(sum(amount * (copies - 1)), 0) AS repeated_amount
+FROM folded GROUP BY client, invoice_id"""
+
+CHARGE_PAIRS_SQL = PL + """,
+charged AS (
+  SELECT DISTINCT invoice_id, regexp_replace(category, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS category
+  FROM period_lines WHERE regexp_replace(category, '[\\s\\p{Z}]+', '', 'g') <> ''
+),
+single AS (SELECT category, count(*) AS n FROM charged GROUP BY category)
+SELECT a.category, b.category AS companion, count(*) AS invoices, any_value(sa.n) AS category_invoices,
+       any_value(sa.n) - count(*) AS missing, count(*) / any_value(sa.n) AS confidence,
+       count(*) / any_value(sa.n) / (any_value(sb.n) / (SELECT count(DISTINCT invoice_id) FROM charged)) AS lift
+FROM charged a JOIN charged b ON a.invoice_id = b.invoice_id AND a.category <> b.category
+JOIN single sa ON sa.category = a.category JOIN single sb ON sb.category = b.category
+GROUP BY a.category, b.category"""
+
+# For every arriving file, the month as it stood then is selected anew.
+REVENUE_HISTORY_SQL = PL + """,
+arrived AS (
+  SELECT n.file_id, n.folder, n.file_name, n.year, n.month, f.modified_at,
+         (SELECT count(*) FROM invoice_lines l WHERE l.file_id = n.file_id) AS rows,
+         (SELECT coalesce(sum(amount), 0) FROM invoice_lines l WHERE l.file_id = n.file_id) AS amount
+  FROM named n JOIN extract_files f USING (file_id)
+  WHERE starts_with(n.file_name, 'Datalle') AND ends_with(n.file_name, '.txt')
+    AND NOT contains(n.file_name, 'V02') AND n.month BETWEEN 1 AND 12
+),
+standing AS (
+  SELECT a.file_id AS at_file, b.file_id, b.rows, b.amount,
+         row_number() OVER (PARTITION BY a.file_id, b.folder ORDER BY b.file_name DESC, b.file_id DESC) AS place,
+         row_number() OVER (PARTITION BY a.file_id, b.folder, b.file_id = a.file_id
+                            ORDER BY b.file_name DESC, b.file_id DESC) AS place_before
+  FROM arrived a JOIN arrived b ON a.year = b.year AND a.month = b.month
+   AND (b.modified_at, b.file_id) <= (a.modified_at, a.file_id)
+)
+SELECT a.file_id, a.year, a.month, a.modified_at AT TIME ZONE 'UTC' AS reported_at,
+       CAST(sum(s.rows) FILTER (WHERE place = 1) AS BIGINT) AS records,
+       sum(s.amount) FILTER (WHERE place = 1) AS revenue,
+       sum(s.amount) FILTER (WHERE place = 1)
+         - coalesce(sum(s.amount) FILTER (WHERE place_before = 1 AND s.file_id <> a.file_id), 0) AS revenue_change
+FROM arrived a JOIN standing s ON s.at_file = a.file_id
+GROUP BY a.file_id, a.year, a.month, a.modified_at
+HAVING bool_or(s.file_id = a.file_id AND place = 1)"""
+
+DELIVERY_COMPLETENESS_SQL = "WITH inventory AS (" + FILE_INVENTORY_SQL + "), " + KEPT_FILES_CTE + """,
+held AS (
+  SELECT k.*, i.row_count AS lines, make_date(k.year, k.month, 1) AS start
+  FROM kept k JOIN inventory i USING (file_id)
+),
+folders AS (
+  SELECT folder, min(start) AS first, median(lines) FILTER (WHERE lines > 0) AS typical_lines
+  FROM held GROUP BY folder
+),
+months AS (
+  SELECT folder, typical_lines,
+         CAST(unnest(generate_series(first, (SELECT max(start) FROM held), INTERVAL 1 MONTH)) AS DATE) AS start
+  FROM folders
+)
+SELECT m.folder, CAST(year(m.start) AS INTEGER) AS year, CAST(month(m.start) AS INTEGER) AS month, h.file_id,
+       coalesce(h.lines, 0) AS lines, m.typical_lines,
+       CASE WHEN h.file_id IS NULL THEN 'missing' WHEN h.lines = 0 THEN 'empty'
+            WHEN h.lines < 0.5 * m.typical_lines THEN 'short' ELSE 'complete' END AS status
+FROM months m LEFT JOIN held h ON h.folder = m.folder AND h.start = m.start"""
+
+CLIENT_REPORTS_SQL = """
+WITH t AS (
+  SELECT client, category, coalesce(sum(amount), 0) AS total FROM invoice_lines
+  WHERE category IS NOT NULL GROUP BY client, category
+),
+r AS (
+  SELECT client, CAST(row_number() OVER (PARTITION BY client ORDER BY round(total, 4) DESC, category) AS INTEGER)
+           AS rank, category, total,
+         CASE WHEN sum(total) OVER (PARTITION BY client) <> 0
+              THEN 100.0 * total / sum(total) OVER (PARTITION BY client) END AS share_pct
+  FROM t
+)
+SELECT * FROM r WHERE rank <= 10"""
+
+QUERIES |= {
+    "invoice_register": INVOICE_REGISTER_SQL,
+    "charge_pairs": CHARGE_PAIRS_SQL,
+    "revenue_history": REVENUE_HISTORY_SQL,
+    "delivery_completeness": DELIVERY_COMPLETENESS_SQL,
+    "client_reports": CLIENT_REPORTS_SQL,
+}

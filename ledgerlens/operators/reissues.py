@@ -68,3 +68,29 @@ def reissue_changes(changes: DataFrame, chain: DataFrame) -> DataFrame:
     return chain.where("previous_file_id is not null").join(counts, "file_id").select(
         "file_id", "previous_file_id", "folder", "year", "month", "same", "changed", "added", "dropped",
         "revenue_before", "revenue_after")
+
+
+def revenue_history(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Each month's records and revenue right after every delivery that changed them.
+
+    A delivered file counts if its name beats those that its folder had for the month
+    until then; it then replaces the file that counted before. One row per such file.
+    """
+    loaded = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"), usum("amount").alias("units"))
+    zero = F.lit(0)
+    arrived = (period_deliveries(files).where(~F.col("file_name").contains("V02")).join(loaded, "file_id", "left")
+               .withColumns({"records": F.coalesce("records", zero), "units": F.coalesce("units", F.lit(0.0))}))
+    period = ["year", "month"]
+    order = ["modified_at", "file_id"]
+    earlier = Window.partitionBy("folder", *period).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    name = F.struct("file_name", "file_id")
+    best = F.max(F.struct("file_name", "file_id", "records", "units")).over(earlier)
+    counted = arrived.withColumn("before", best).where(
+        F.col("before").isNull() | (name > F.struct("before.file_name", "before.file_id")))
+    so_far = Window.partitionBy(*period).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    change = {c: F.col(c) - F.coalesce(f"before.{c}", zero) for c in ("records", "units")}
+    return counted.select(
+        "file_id", *period, F.col("modified_at").alias("reported_at"),
+        F.sum(change["records"]).over(so_far).alias("records"),
+        from_units(F.sum(change["units"]).over(so_far)).alias("revenue"),
+        from_units(change["units"]).alias("revenue_change"))

@@ -26,6 +26,7 @@ from ledgerlens.operators import describe as D
 from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import isolation_forest as IF
 from ledgerlens.operators import monthly as M
+from ledgerlens.operators import patterns as PT
 from ledgerlens.operators import reissues as RI
 from ledgerlens.operators import revenue as RV
 from ledgerlens.operators import years as Y
@@ -226,31 +227,51 @@ def pattern_report(spark: SparkSession, lines: DataFrame, root: str | None = Non
     outliers (returned), plus per-file period statistics and extremes, category,
     price and volume profiles, correlations and null counts."""
     out = TableWriter(spark, "pattern_report", root)
-    fid = ["file_id"]
-    stats = out.write("period_stats", D.period_stats(lines, fid))
-    out.write("period_extremes", D.extremes_of_periods(stats, fid))
-    out.write("category_stats", D.category_stats(lines, fid))
-    out.write("price_by_category", D.price_by_category(lines, fid))
-    out.write("volume_profile", D.volume_profile(lines, fid))
-    out.write("volume_by_category", D.volume_by_category(lines, fid))
-    out.write("correlation_matrix", D.correlation_matrix(lines, keys=fid))
-    out.write("null_counts", D.null_counts(lines, [c for c in lines.columns if c != "file_id"], fid))
-    quality = D.quality_profile(lines, fid)
-    cats = (lines.groupBy("file_id", "category").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("file_id").agg(
-                F.count(F.lit(1)).alias("category_count"),
-                F.min_by(F.when(F.col("category").isNotNull(), F.col("category")),
-                         F.when(F.col("category").isNotNull(),
-                                F.struct((-F.col("n")).alias("n"), "category"))).alias("dominant_category")))
-    prices = out.write("price_profile", D.price_profile(lines, fid)).select(
-        "file_id", "outlier_count", "outlier_percentage")
-    report = (quality.join(cats, "file_id", "inner").join(prices, "file_id", "left")
-              .select("file_id", F.col("rows").alias("records"), "zero_price", "negative_prices",
-                      "duplicate_records", "duplicate_percentage", "unique_descriptions",
-                      F.col("category_count").cast("bigint"), "dominant_category",
-                      F.coalesce("outlier_count", F.lit(0).cast("bigint")).alias("outlier_count"),
-                      F.coalesce("outlier_percentage", F.lit(0.0)).alias("outlier_percentage")))
-    return out.write("pattern_report", report)
+    stats = out.write("part_statistics", PT.part_statistics(lines))
+    for name, table in {**PT.part_tables(stats), **PT.cell_tables(lines)}.items():
+        out.write(name, table)
+    return out.write("pattern_report", PT.file_patterns(lines, stats, out.read("price_profile")))
+
+
+# ---- per client --------------------------------------------------------------------------
+
+def client_reports(spark: SparkSession, lines: DataFrame, files: DataFrame, n: int = 10,
+                   years: tuple[int, int] = (2024, 2025), periods: tuple[str, str] = ("003", "004"),
+                   root: str | None = None) -> DataFrame:
+    """Every client's own report: its leading ``n`` charges with their share (returned),
+    comparisons of its years, seasons, billing periods and datasets, and its outliers.
+
+    A client is compared over its own months only, and has no rows in a comparison of
+    years or periods that it lacks.
+    """
+    out = TableWriter(spark, "client_reports", root)
+    client, (before, after) = ["client"], years
+    pl = S.period_lines(lines, files)
+
+    metrics = out.write("monthly_metrics", M.monthly_metrics(pl, ["client", "year"]))
+    summary = out.write("yearly_summary", M.yearly_summary(metrics, ["client", "year"]))
+    totals = out.write("yearly_totals", Y.yearly_totals(summary, client))
+    out.write("growth_rates", Y.growth_rates(totals, client))
+    out.write("compare_years", Y.compare_years(totals, before, after, client))
+    out.write("common_months", Y.common_months(metrics, client))
+    out.write("seasonal_breakdown", Y.seasonal_breakdown(metrics, summary, client))
+    out.write("recurring_extremes", Y.recurring_extremes(summary, client))
+    top = out.write("top_categories", C.top_categories(pl.where(F.col("year").isin(*years)), n, ["client", "year"]))
+    out.write("compare_year_categories", Y.compare_year_categories(
+        top.where(F.col("year") == before), top.where(F.col("year") == after), client))
+
+    # Clients whose files all lost to others still have lines here, without a year.
+    every = lines.join(S.kept_file_periods(files), "file_id", "left")
+    out.write("compare_datasets", D.compare_datasets(
+        every, F.col("year").eqNullSafe(after), F.col("year").eqNullSafe(before), client))
+    out.write("compare_periods", D.compare_periods(lines, *periods, client))
+    out.write("category_overview", D.category_overview(lines, client))
+    out.write("top_volume_descriptions", D.top_volume_descriptions(lines, 10, client))
+    out.write("price_outliers", D.price_outliers(lines, client))
+    shares = out.write("category_share", D.category_share(lines, client))
+    return out.write("top_by_value", D.first_of(
+        shares, client, [F.col("total").desc(), F.col("category").asc()], n).select(
+        "client", "rank", "category", "total", "share_pct"))
 
 
 # ---- raw extracts ------------------------------------------------------------------------

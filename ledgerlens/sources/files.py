@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import file_period, rnd, strip_cr
 from ledgerlens.operators.joins import bounded_broadcast
+from ledgerlens.session import materialised
 from ledgerlens.tables import LINE_COLUMNS, SOURCE_COLUMNS, SOURCE_HEADER
 
 MIB = 1048576.0
@@ -78,6 +79,30 @@ def delivery_delay(files: DataFrame) -> DataFrame:
         *period, "file_id", "delay_days", "reissues", "corrections")
 
 
+def delivery_completeness(files: DataFrame, text: DataFrame, lines: DataFrame,
+                          short: float = 0.5) -> DataFrame:
+    """Every folder's months with the state of their kept file: complete, missing, empty,
+    or short (fewer lines than ``short`` times the folder's median).
+
+    A folder's months run without gaps from its first kept period to the latest of any
+    folder.
+    """
+    kept = select_period_files(files).join(
+        file_inventory(files, text, lines).select("file_id", F.col("row_count").alias("lines")), "file_id")
+    kept = materialised(kept.withColumn("start", F.make_date("year", "month", F.lit(1))))
+    folders = kept.groupBy("folder").agg(
+        F.min("start").alias("first"), F.median(F.when(F.col("lines") > 0, F.col("lines"))).alias("typical_lines"))
+    month = F.sequence("first", "latest", F.expr("interval 1 month"))
+    months = folders.crossJoin(F.broadcast(kept.agg(F.max("start").alias("latest")))).select(
+        "folder", "typical_lines", F.explode(month).alias("start"))
+    count = F.coalesce("lines", F.lit(0))
+    status = (F.when(F.col("file_id").isNull(), "missing").when(count == 0, "empty")
+              .when(count < short * F.col("typical_lines"), "short").otherwise("complete"))
+    return months.join(kept.select("folder", "start", "file_id", "lines"), ["folder", "start"], "left").select(
+        "folder", F.year("start").alias("year"), F.month("start").alias("month"), "file_id",
+        count.alias("lines"), "typical_lines", status.alias("status"))
+
+
 def kept_file_periods(files: DataFrame, **selection) -> DataFrame:
     """Kept files as ``(file_id, year, month)``, checked small and marked for broadcast."""
     return bounded_broadcast(select_period_files(files, **selection).select("file_id", "year", "month"), bound=files)
