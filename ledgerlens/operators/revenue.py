@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import from_units, rnd, usum, xsum
@@ -68,24 +68,54 @@ def revenue_bridge(lines: DataFrame, year_a: int = 2024, year_b: int = 2025) ->
     return fail_if_empty(bridge, f"no month is loaded in both {year_a} and {year_b}")
 
 
+def _invoice_cells(lines: DataFrame) -> DataFrame:
+    """Distinct invoices per client, category and month, such that they can be added up.
+
+    Nearly every invoice has one client and month. These are counted per cell
+    (``counted`` = category) and once without a category (``counted`` = total). Only the
+    others keep their ``invoice_id``, since their cells overlap in the totals.
+    """
+    period = ["client", "year", "month"]
+    cells = (lines.where("invoice_id is not null").groupBy("invoice_id")
+             .agg(F.collect_set(F.struct(*period, "category")).alias("cells")))
+    homes = F.array_distinct(F.transform("cells", lambda c: F.struct(*[c[p].alias(p) for p in period])))
+
+    def rows(found: Column, counted: str, category: bool, invoice: Column) -> Column:
+        return F.transform(found, lambda c: F.struct(
+            *[c[p].alias(p) for p in period],
+            (c["category"] if category else F.lit(None).cast("string")).alias("category"),
+            F.lit(counted).alias("counted"), invoice.alias("invoice_id")))
+
+    none = F.lit(None).cast("string")
+    single = F.concat(rows(F.col("cells"), "category", True, none), rows(F.col("homes"), "total", False, none))
+    several = rows(F.col("cells"), "invoice", True, F.col("invoice_id"))
+    found = cells.withColumn("homes", homes).select(
+        F.inline(F.when(F.size("homes") == 1, single).otherwise(several)))
+    return found.groupBy(*period, "category", "counted", "invoice_id").agg(F.count(F.lit(1)).alias("invoices"))
+
+
 def revenue_cube(lines: DataFrame) -> DataFrame:
     """Lines, revenue and distinct invoices for one or all clients, one or all
     categories, and a month, a year or all time.
 
-    Lines are reduced to invoices before they are multiplied for the 12 levels,
-    and totals are built from invoices spread over all tasks.
+    Only sums per client, category and month are multiplied for the 12 levels, and
+    the few invoices that have several clients or months.
     """
-    invoices = lines.groupBy("client", "category", "year", "month", "invoice_id").agg(
+    sums = lines.groupBy("client", "category", "year", "month").agg(
         F.count(F.lit(1)).alias("n"), usum("amount").alias("units"))
-    levels = [[*client, *category, *time, "invoice_id"] for client in (["client"], [])
+    parts = sums.unionByName(_invoice_cells(lines), allowMissingColumns=True)
+    levels = [[*client, *category, *time, "counted", "invoice_id"] for client in (["client"], [])
               for category in (["category"], []) for time in (["year", "month"], ["year"], [])]
     totalled = {c: F.grouping(c).cast("boolean") for c in ("client", "category", "year", "month")}
-    spread = invoices.groupingSets(levels, "client", "category", "year", "month", "invoice_id").agg(
+    spread = parts.groupingSets(levels, "client", "category", "year", "month", "counted", "invoice_id").agg(
         *[flag.alias(f"all_{c}") for c, flag in totalled.items()],
-        F.sum("n").alias("n"), F.sum("units").alias("units"))
+        F.sum("n").alias("n"), F.sum("units").alias("units"), F.sum("invoices").alias("invoices"))
+    counted = F.col("counted")
+    invoices = F.when(counted == "invoice", 1).when(
+        counted == F.when(F.col("all_category"), "total").otherwise("category"), F.col("invoices"))
     level = ["client", "category", "year", "month", *[f"all_{c}" for c in totalled]]
     return spread.groupBy(*level).agg(
         F.sum("n").alias("lines"), F.coalesce(from_units(F.sum("units")), F.lit(0.0)).alias("revenue"),
-        F.count("invoice_id").alias("invoices")).select(
+        F.coalesce(F.sum(invoices), F.lit(0)).alias("invoices")).where("lines > 0").select(
         "client", "category", "year", "month", F.col("all_client").alias("all_clients"),
         F.col("all_category").alias("all_categories"), "lines", "revenue", "invoices")

@@ -77,6 +77,19 @@ def test_revenue_bridge(spark):
         RV.revenue_bridge(lines_df(spark, rows[:1])).collect()
 
 
+def test_cube_multiplies_cells_not_invoices(spark):
+    rows = month_rows(2025, 1, 10.0) + [
+        line(invoice_id="both", client=client, month=month, category=None) for client in "12" for month in (2, 3)]
+    lines = lines_df(spark, rows)
+    # Two categories and their total, and the four cells of the one invoice that overlap.
+    assert RV._invoice_cells(lines).count() == 3 + 4
+    cube = {(r.client, r.category, r.year, r.month, r.all_categories): r.invoices
+            for r in RV.revenue_cube(lines).collect()}
+    assert cube[None, None, None, None, True] == 101
+    assert cube[None, None, 2025, None, False] == cube["2", None, 2025, None, True] == 1
+    assert cube["1", None, 2025, 1, True] == 100 and cube["1", "AG01", None, None, False] == 60
+
+
 def test_revenue_cube(spark):
     rows = [line(invoice_id="i1", amount=1.0), line(invoice_id="i1", amount=2.0, category=None),
             line(invoice_id="i2", amount=None, client="2", month=2)]
