@@ -184,17 +184,33 @@ def quarantined_lines(text: DataFrame, files: DataFrame) -> DataFrame:
     return quarantine_rows(parse_kept_extracts(text, files))
 
 
+def typed_and_quarantined(parsed: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """All parsed lines, typed, with ``malformed`` and both field counts; ``line`` holds the
+    text of the malformed ones."""
+    kept = F.when(F.col("malformed"), F.col("line"))
+    rows = _with_types(parsed.withColumn("quarantined", kept), columns,
+                       "malformed", "quarantined", "field_count", "expected_fields")
+    return rows.withColumnRenamed("quarantined", "line")
+
+
+def _write_by_period(rows: DataFrame, path: str, *by: str) -> None:
+    """Replace a table by rows partitioned by the columns ``by``.
+
+    Each task sorts its rows by these columns. Rebalanced, it gets a bounded number of
+    bytes, however large the files are that the rows come from; a large period is
+    divided among tasks, and a small one doesn't end in a file from every task.
+    """
+    (rows.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*by).parquet(path))
+
+
 def write_ingest(parsed: DataFrame, path: str, columns: Sequence[str] = SOURCE_COLUMNS) -> None:
     """Write parsed lines in one pass: typed lines in ``malformed=false``, partitioned by
     period, and quarantined ones with their text in ``malformed=true``.
 
     A rerun replaces its own output and adds nothing.
     """
-    kept = F.when(F.col("malformed"), F.col("line")).alias("line")
-    rows = _with_types(parsed.select("*", kept.alias("quarantined")), columns,
-                       "malformed", "quarantined", "field_count", "expected_fields")
-    (rows.withColumnRenamed("quarantined", "line").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("malformed", "year", "month").parquet(path))
+    _write_by_period(typed_and_quarantined(parsed, columns), path, "malformed", "year", "month")
 
 
 def read_ingest(spark: SparkSession, path: str, malformed: bool = False,
@@ -251,9 +267,7 @@ def write_merged(lines: DataFrame, files: DataFrame, text: DataFrame, path: str)
     table, and nothing stays of a file that another one replaced, even if that
     one has no lines yet.
     """
-    (merged_lines(lines, files, text).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static")
-     .partitionBy("year", "month").parquet(path))
+    _write_by_period(merged_lines(lines, files, text), path, "year", "month")
 
 
 __all__ = [

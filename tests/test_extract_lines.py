@@ -59,6 +59,15 @@ def test_merge_leaves_nothing_of_a_replaced_file(spark, scratch):
         f"{scratch}/merge_reissued_periods/lines").collect()] == []
 
 
+def test_merge_gathers_a_month_from_all_tasks(spark, scratch):
+    """The rows that a task sorts and writes don't depend on how the lines were stored."""
+    rows = spark.range(80).selectExpr("1L as file_id", "string(id) as invoice_id").repartition(8)
+    loaded = spark.createDataFrame([], LINE_SCHEMA).unionByName(rows, allowMissingColumns=True)
+    raw = spark.createDataFrame([], TEXT)
+    assert merge_reissued_periods(spark, loaded, listing(spark, "Datalle 0125.txt"), raw, scratch).head().lines == 80
+    assert len(spark.read.parquet(f"{scratch}/merge_reissued_periods/lines").inputFiles()) == 1
+
+
 def test_ingest_without_a_kept_file_has_no_rows(spark, scratch):
     raw = spark.createDataFrame([(1, 1, "|".join(SOURCE_HEADER)), (1, 2, "1|2")], TEXT)
     assert ingest_extracts(spark, raw, listing(spark, "resumen.txt"), scratch).count() == 0
