@@ -1,12 +1,16 @@
 """Shared bookkeeping of the streaming jobs: which files have arrived, and
 which of them each folder-period keeps.
 
+A micro-batch takes all files that have arrived since the last one, up to a
+number of bytes: a file that arrives alone is processed at once, and a backlog
+of thousands costs as much as its data, not a round of jobs for each file.
+
 Every micro-batch records the ids of the files it carried under its own
 batch id, overwriting that record, so a batch replayed after a restart
-leaves the same record. Per-file results are written partitioned by
-``file_id`` with dynamic partition overwrite, for the same reason. The files
+leaves the same record. Its results are staged in the same way. The files
 kept so far are the file-name selection applied to the arrived files, so a
-later-named file replaces an earlier one as soon as it arrives.
+later-named file replaces an earlier one as soon as it arrives. A file that
+arrives again counts as it was in its last batch.
 """
 
 from __future__ import annotations
@@ -16,18 +20,27 @@ from pyspark.sql import functions as F
 
 from ledgerlens.sources.files import select_period_files
 
+# Most bytes of landed files that one micro-batch takes.
+BATCH_BYTES = 8 << 30
 
-def record_arrivals(batch: DataFrame, batch_id: int, arrivals_path: str) -> DataFrame:
-    """Write the distinct file ids of a batch under its batch id; return them."""
-    ids = batch.select("file_id").distinct()
-    ids.write.mode("overwrite").parquet(f"{arrivals_path}/batch={batch_id}")
-    return ids
 
+def arriving_files(spark: SparkSession, landing: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """The stream of files landing in a folder, in batches of ``files_per_batch`` files,
+    or of ``BATCH_BYTES`` if that is None."""
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else (
+        "maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(landing)
 
-def write_per_file(df: DataFrame, path: str) -> None:
-    """Write per-file rows, replacing only the files present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_id").parquet(path))
+
+def stage(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows under its batch id, replacing only those."""
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def record_arrivals(batch: DataFrame, batch_id: int, arrivals_path: str) -> DataFrame:
+    """Write the distinct file ids of a batch under its batch id; return them."""
+    stage(batch.select("file_id").distinct(), arrivals_path, batch_id)
+    return batch.sparkSession.read.schema("file_id bigint").parquet(f"{arrivals_path}/batch={batch_id}")
 
 
 def write_per_period(df: DataFrame, path: str, periods: DataFrame | None = None) -> None:
@@ -35,7 +48,7 @@ def write_per_period(df: DataFrame, path: str, periods: DataFrame | None = None)
 
     ``periods`` lists every period being replaced; those that receive no row
     are emptied, so a period whose new file has no lines loses the old ones.
-    It holds the periods of one micro-batch's files, a handful of rows.
+    It holds the periods of one micro-batch's files: at most one row per month.
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(path))
@@ -48,11 +61,13 @@ def write_per_period(df: DataFrame, path: str, periods: DataFrame | None = None)
 
 
 def kept_among_arrived(spark: SparkSession, arrivals_path: str, files: DataFrame) -> DataFrame:
-    """``(file_id, folder, year, month)`` kept by the file-name rules among the
-    files that have arrived so far."""
-    arrived = spark.read.schema("file_id bigint").parquet(arrivals_path).select("file_id").distinct()
+    """``(batch, file_id, year, month)`` of the files kept by the file-name rules among
+    those that have arrived so far; ``batch`` is the last that carried the file."""
+    arrived = (spark.read.schema("file_id bigint, batch bigint").parquet(arrivals_path)
+               .groupBy("file_id").agg(F.max("batch").alias("batch")))
     listing = files.join(arrived, "file_id", "left_semi")
-    return select_period_files(listing).select("file_id", "folder", "year", "month")
+    return (select_period_files(listing).join(arrived, "file_id")
+            .select("batch", "file_id", "year", "month"))
 
 
 def touched_periods(batch_ids: DataFrame, files: DataFrame) -> DataFrame:
@@ -66,5 +81,5 @@ def has_rows(df: DataFrame) -> bool:
 
 
 def period_filter(df: DataFrame, periods: DataFrame) -> DataFrame:
-    """Rows of ``df`` in the given ``(year, month)`` periods (a few rows, broadcast)."""
+    """Rows of ``df`` in the given ``(year, month)`` periods (one row per month, broadcast)."""
     return df.join(F.broadcast(periods), ["year", "month"], "left_semi")

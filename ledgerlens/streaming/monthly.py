@@ -1,11 +1,11 @@
 """Monthly metrics kept current while loaded lines arrive file by file.
 
 Source: a folder where each arriving file's invoice lines land as one
-Parquet file; one file per micro-batch, in arrival order, with progress in a
-checkpoint.
+Parquet file; each micro-batch takes the files that have arrived since the
+last one, with progress in a checkpoint.
 
 Each micro-batch reduces its files to per-file partial results and stages
-them (dynamic overwrite by ``file_id``):
+them under its batch id:
 
 * per invoice: lines, exact amount and quantity sums (in units) and counts,
   which merge across files into records, revenue, means and the exact
@@ -30,15 +30,15 @@ from ledgerlens.operators.distribution import exact_quantiles
 from ledgerlens.operators.joins import bounded_broadcast
 from ledgerlens.session import checkpoint_root, output_path
 from ledgerlens.streaming.arrivals import (
-    has_rows, kept_among_arrived, period_filter, record_arrivals, touched_periods, write_per_file,
+    arriving_files, has_rows, kept_among_arrived, period_filter, record_arrivals, stage, touched_periods,
     write_per_period,
 )
 from ledgerlens.tables import LINE_SCHEMA
 
 # Staged per-file results, read with their schema: a stage may hold no file yet.
 STAGED_INVOICES_SCHEMA = ("invoice_id string, n bigint, a_sum double, a_n bigint, q_sum double, q_n bigint, "
-                          "file_id bigint")
-STAGED_AMOUNTS_SCHEMA = "amount double, cnt bigint, file_id bigint"
+                          "file_id bigint, batch bigint")
+STAGED_AMOUNTS_SCHEMA = "amount double, cnt bigint, file_id bigint, batch bigint"
 
 METRIC_COLUMNS = ["year", "month", "records", "revenue", "invoices", "avg_price", "median_price",
                   "avg_quantity"]
@@ -71,7 +71,7 @@ def per_file_amounts(lines: DataFrame) -> DataFrame:
 def merge_months(invoices: DataFrame, amounts: DataFrame, kept: DataFrame) -> DataFrame:
     """Monthly metrics from staged per-file results of the kept files."""
     kept = bounded_broadcast(kept)
-    inv = invoices.join(kept, "file_id", "inner")
+    inv = invoices.join(kept, ["batch", "file_id"])
     per_invoice = inv.groupBy("year", "month", "invoice_id").agg(
         F.sum("n").alias("n"), F.sum("a_sum").alias("a_sum"), F.sum("a_n").alias("a_n"),
         F.sum("q_sum").alias("q_sum"), F.sum("q_n").alias("q_n"))
@@ -79,7 +79,7 @@ def merge_months(invoices: DataFrame, amounts: DataFrame, kept: DataFrame) -> Da
         F.sum("n").cast("bigint").alias("records"), F.sum("a_sum").alias("a_sum"),
         F.sum("a_n").alias("a_n"), F.sum("q_sum").alias("q_sum"), F.sum("q_n").alias("q_n"),
         F.count("invoice_id").alias("invoices"))
-    counts = (amounts.join(kept, "file_id", "inner").groupBy("year", "month", F.col("amount").alias("value_seen"))
+    counts = (amounts.join(kept, ["batch", "file_id"]).groupBy("year", "month", F.col("amount").alias("value_seen"))
               .agg(F.sum("cnt").alias("rows_seen")))
     med = exact_quantiles(counts, ["year", "month"], (0.5,)).withColumnRenamed("q_05", "median_price")
     zero = F.lit(0.0)
@@ -95,30 +95,27 @@ def _process_batch(spark: SparkSession, files: DataFrame, paths: MonthlyPaths, b
                    batch_id: int) -> None:
     if not has_rows(batch):
         return
-    batch = batch.persist()
-    try:
-        write_per_file(per_file_invoices(batch), paths.invoices)
-        write_per_file(per_file_amounts(batch), paths.amounts)
-        ids = record_arrivals(batch, batch_id, paths.arrivals)
-        periods = touched_periods(ids, files).persist()
-        if has_rows(periods):
-            kept = period_filter(kept_among_arrived(spark, paths.arrivals, files)
-                                 .select("file_id", "year", "month"), periods)
-            inv = spark.read.schema(STAGED_INVOICES_SCHEMA).parquet(paths.invoices)
-            amt = spark.read.schema(STAGED_AMOUNTS_SCHEMA).parquet(paths.amounts)
-            write_per_period(merge_months(inv, amt, kept), paths.metrics)
-        periods.unpersist()
-    finally:
-        batch.unpersist()
+    stage(per_file_invoices(batch), paths.invoices, batch_id)
+    stage(per_file_amounts(batch), paths.amounts, batch_id)
+    ids = record_arrivals(batch, batch_id, paths.arrivals)
+    periods = touched_periods(ids, files).persist()
+    if has_rows(periods):
+        kept = period_filter(kept_among_arrived(spark, paths.arrivals, files), periods)
+        inv = spark.read.schema(STAGED_INVOICES_SCHEMA).parquet(paths.invoices)
+        amt = spark.read.schema(STAGED_AMOUNTS_SCHEMA).parquet(paths.amounts)
+        write_per_period(merge_months(inv, amt, kept), paths.metrics)
+    periods.unpersist()
 
 
 def start_monthly_stream(spark: SparkSession, landing: str, files: DataFrame,
                          paths: MonthlyPaths | None = None, available_now: bool = True,
-                         files_per_batch: int = 1) -> StreamingQuery:
-    """Start keeping monthly metrics of the lines landing in ``landing``."""
+                         files_per_batch: int | None = None) -> StreamingQuery:
+    """Start keeping monthly metrics of the lines landing in ``landing``.
+
+    A micro-batch takes at most ``files_per_batch`` files, or a bounded number of bytes.
+    """
     paths = paths or MonthlyPaths(spark)
-    raw = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-           .parquet(landing))
+    raw = arriving_files(spark, landing, LINE_SCHEMA, files_per_batch)
     writer = (raw.writeStream.foreachBatch(lambda df, bid: _process_batch(spark, files, paths, df, bid))
               .option("checkpointLocation", paths.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
