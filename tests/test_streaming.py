@@ -75,3 +75,15 @@ def test_monthly_batches_replay_and_replace(spark, scratch):
     SM._process_batch(spark, files, paths, rows(2, [5.0]), 1)
     m = SM.read_metrics(spark, paths).first()
     assert (m.records, m.revenue, m.invoices, m.median_price) == (1, 5.0, 1, 5.0)
+
+
+def test_backlog_is_one_batch(spark, scratch):
+    """Files that arrived together share one round of jobs; the greatest name counts."""
+    landing = os.path.join(scratch, "landing")
+    rows = [(i, f"001-003-{i}", float(i), 1.0) for i in (1, 2, 3)]
+    spark.createDataFrame(rows, "file_id long, invoice_id string, amount double, quantity double").write.partitionBy(
+        "file_id").parquet(landing)
+    paths = SM.MonthlyPaths(spark, metrics=os.path.join(scratch, "m"), state=os.path.join(scratch, "s"))
+    SM.start_monthly_stream(spark, landing, _files(spark), paths).awaitTermination()
+    assert [n for n in os.listdir(paths.arrivals) if n.startswith("batch=")] == ["batch=0"]
+    assert [(m.records, m.revenue) for m in SM.read_metrics(spark, paths).collect()] == [(1, 2.0)]
