@@ -7,9 +7,10 @@ the union estimates the similarity, and full sets confirm it.
 Two similar sketches share many hashes, so they share one of each sketch's
 rarest ones: only those are listed, and passages that many documents have in
 common don't bring them together. Within a list, texts are compared with one
-pivot first. Only texts that this leaves in different components are compared
-further, by the rarest shingles of their full sets, so a large group of copies costs
-about as many comparisons as it has texts. Equal sets are one class from the start.
+pivot first. Texts that this leaves in different components are compared further, by
+the rarest shingles of their full sets: again with one pivot for each shingle, and only
+those still apart with all. So a large group of copies costs about as many comparisons
+as it has texts. Equal sets are one class from the start.
 """
 
 from __future__ import annotations
@@ -140,15 +141,18 @@ def _full_sets(wanted: DataFrame, classes: DataFrame, texts: DataFrame) -> DataF
     return stored(found.select(whole_sets("text").alias("s")).select("s.*").dropDuplicates(["class"]))
 
 
+def _in_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows with the ``component`` of each ``class``; one without links is its own."""
+    rows = rows.join(components.withColumnRenamed("node", "class"), "class", "left")
+    return rows.withColumn("component", F.coalesce("component", "class"))
+
+
 def _still_apart(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """The rows of lists whose classes are in several components, each with its own
-    ``component``."""
-    rows = rows.join(
-        components.withColumnRenamed("node", "class"), "class", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "class"))
+    """The rows of lists whose classes are in several components."""
+    rows = _in_components(rows, components)
     parts = rows.select("value", "component").distinct()
     split = parts.groupBy("value").agg(F.count("*").alias("parts")).where("parts > 1")
-    return rows.join(split.drop("parts"), "value")
+    return rows.join(split.drop("parts"), "value").drop("component")
 
 
 def _rarest_of_sets(classes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -158,8 +162,7 @@ def _rarest_of_sets(classes: DataFrame, sets: DataFrame) -> DataFrame:
     first quarter. ``place`` counts from 1; shingles that no other set has link
     nothing, but come first.
     """
-    each = sets.join(classes, "class").select(
-        "class", "n", "component", F.explode("set").alias("shingle"))
+    each = sets.join(classes, "class").select("class", "n", F.explode("set").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
     own = Window.partitionBy("class")
     place = (F.col("n") - F.count("*").over(own)
@@ -167,6 +170,25 @@ def _rarest_of_sets(classes: DataFrame, sets: DataFrame) -> DataFrame:
     return each.join(shared, "shingle").withColumn("place", place).where("4 * (place - 1) <= n").drop("df")
 
 
+def _with_plainest(rarest: DataFrame) -> DataFrame:
+    """Each class outside a shingle's largest component, with one class of that component.
+
+    That is the one with the fewest rarer shingles. Edits make rare shingles, so among
+    the copies that share an edit it is the one with the fewest others, and most similar
+    to the rest. Where several have as few, each shingle draws its own.
+    """
+    parts = rarest.groupBy("shingle", "component").agg(
+        F.count("*").alias("size"), F.min(F.struct(
+            "place", F.xxhash64("shingle", "class").alias("draw"), "class", "n")).alias("pivot"))
+    split = parts.groupBy("shingle").agg(
+        F.max(F.struct("size", "component", "pivot")).alias("largest"),
+        F.count("*").alias("parts")).where("parts > 1").select("shingle", "largest")
+    return (rarest.join(split, "shingle").where("component != largest.component")
+            .where(_sizes_fit("n", "largest.pivot.n"))
+            .select(F.least("class", "largest.pivot.class").alias("a"),
+                    F.greatest("class", "largest.pivot.class").alias("b")).distinct())
+
+
 def _size_class(n: Column) -> Column:
     """Numbers sizes that differ by up to 3 % alike."""
     return F.floor(F.log(n) / math.log(1.03)).cast("int")
@@ -188,14 +210,14 @@ def _meeting_places(rarest: DataFrame) -> tuple[DataFrame, DataFrame]:
     return smaller, larger
 
 
-def _pairs_apart(classes: DataFrame, sets: DataFrame) -> DataFrame:
+def _pairs_apart(rarest: DataFrame) -> DataFrame:
     """Pairs of classes in different components whose sets may be similar.
 
-    ``classes`` has each ``class`` with ``n`` and ``component``. Where many sets meet,
-    most are in one component; each of the others is compared with all.
+    Where many sets meet, most are in one component; each of the others is compared
+    with all.
     """
     place = ["shingle", "sizes"]
-    smaller, larger = map(stored, _meeting_places(stored(_rarest_of_sets(classes, sets))))
+    smaller, larger = map(stored, _meeting_places(rarest))
     parts = (smaller.select(*place, "component").union(larger.select(*place, "component"))
              .groupBy(*place, "component").agg(F.count("*").alias("size")))
     split = parts.groupBy(*place).agg(
@@ -258,15 +280,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     pairs = stored(_estimated(_with_pivots(lists), classes))
     sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("class")), classes, texts)
     links = stored(_confirmed(pairs, sets))
-    apart = stored(_still_apart(lists, connected_components(links))
-                   .select("class", "n", "component").distinct())
+    components = connected_components(links)
+    apart = stored(_still_apart(lists, components).select("class", "n").distinct())
     sets = _full_sets(apart.select("class"), classes, texts)
-    pairs = _pairs_apart(apart, sets)
-    components = connected_components(links.union(_confirmed(_estimated(pairs, classes), sets)))
+    rarest = stored(_rarest_of_sets(apart, sets))
+    for candidates in (_with_plainest, _pairs_apart):
+        pairs = stored(candidates(stored(_in_components(rarest, components))))
+        components = connected_components(components.union(_confirmed(_estimated(pairs, classes), sets)))
 
-    members = classes.select("class", "key").join(
-        components.withColumnRenamed("node", "class"), "class", "left")
-    members = members.withColumn("component", F.coalesce("component", "class"))
+    members = _in_components(classes.select("class", "key"), components)
     first = members.groupBy("component").agg(F.min("key").alias("component_id"))
     found = members.join(first, "component").select("class", "component_id")
     out = rows.select("key", "n", F.when(F.col("n") > 0, F.col("class")).alias("class"))
