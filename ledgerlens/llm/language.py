@@ -118,16 +118,19 @@ def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang
     passed over. If none are left, the model knows no language.
     """
     sample = labelled_sample(labelled, text, language, key)
-    # One text at a time, so that only the small logarithms are held.
-    counts = [None if c is None else np.log1p(c).astype(np.float32)
-              for c in map(ngram_counts, sample["text"])]
-    usable = [i for i, c in enumerate(counts) if c is not None]
+    # One table holds the sample and is worked on in place: it is large for one machine.
+    rows, usable = np.empty((len(sample), FEATURES), np.float32), []
+    for i, text_counts in enumerate(map(ngram_counts, sample["text"])):
+        if text_counts is not None:
+            rows[len(usable)] = np.log1p(text_counts)
+            usable.append(i)
     if not usable:
         nothing = np.zeros((0, FEATURES), np.float32)
         return LanguageModel(nothing.sum(axis=0), nothing, np.empty(0, object), np.empty(0, np.float32))
-    tf = np.array([counts[i] for i in usable])
-    weights = (np.log((1 + len(tf)) / (1 + (tf > 0).sum(axis=0))) + 1).astype(np.float32)
-    rows, own = _normalised(tf * weights), sample["lang"].to_numpy()[usable]
+    rows, own = rows[:len(usable)], sample["lang"].to_numpy()[usable]
+    weights = (np.log((1 + len(rows)) / (1 + np.count_nonzero(rows, axis=0))) + 1).astype(np.float32)
+    for at in range(0, len(rows), 512):
+        rows[at:at + 512] = _normalised(rows[at:at + 512] * weights)
     centroids, languages, least = [], [], []
     for lang in sorted(set(own)):
         members = rows[own == lang]

@@ -1,6 +1,7 @@
 """Very long, broken and empty input to the corpus operators. All texts are made up."""
 
 import time
+import tracemalloc
 
 import numpy as np
 from ledgerlens.llm import embeddings, html_text, language, quality, secrets
@@ -52,3 +53,17 @@ def test_junk_lines_are_rejected_and_prose_is_kept(spark):
              "cut": "\n".join(w + "..." for w in words), "digits": " ".join(str(i * 7919) for i in range(90))}
     docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
     assert {r.doc_id for r in quality.quality_report(docs).collect() if r.kept} == {"prose"}
+
+
+def test_language_sample_is_held_once(spark):
+    """Learning takes little more memory than the sample's own table."""
+    docs = spark.range(2400).selectExpr("id as doc_id", "concat('some words ', id) as text",
+                                        "concat('l', id % 6) as lang")
+    tracemalloc.start()
+    try:
+        model = language.fit_languages(docs)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(set(model.languages)) == 6
+    assert peak < 2.5 * 2400 * language.FEATURES * 4
