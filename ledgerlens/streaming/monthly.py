@@ -97,7 +97,8 @@ def _process_batch(spark: SparkSession, files: DataFrame, paths: MonthlyPaths, b
         return
     stage(per_file_invoices(batch), paths.invoices, batch_id)
     stage(per_file_amounts(batch), paths.amounts, batch_id)
-    ids = record_arrivals(batch, batch_id, paths.arrivals)
+    staged = spark.read.schema(STAGED_INVOICES_SCHEMA).parquet(f"{paths.invoices}/batch={batch_id}")
+    ids = record_arrivals(staged, batch_id, paths.arrivals)
     periods = touched_periods(ids, files).persist()
     if has_rows(periods):
         kept = period_filter(kept_among_arrived(spark, paths.arrivals, files), periods)
