@@ -3,9 +3,10 @@
 Frequent phrases are found by sampling first. The frequent phrases of a sample are
 proposed, and one pass over all texts counts these exactly, together with their
 negative border: every phrase whose two shorter parts are proposed. If a phrase of
-the border turns out frequent, phrases that contain it may be frequent too, so
-another pass counts those, until a pass finds nothing new. The sample decides how
-many passes are needed, never the result.
+the border turns out frequent, the sample missed it, and longer phrases that contain
+it may be frequent too. A second pass counts all of these at once, looking only at
+places near a missed phrase. The sample decides how much the second pass has to
+count, never the result.
 
 A proposal is a bit in a table of fixed size. Phrases that share a bit only cause
 others to be counted in vain.
@@ -72,10 +73,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
-def _has(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
-    """Whether the phrases are in a table of bits; an absent one holds nothing."""
-    if table is None:
-        return np.zeros(len(hashes), bool)
+def _has(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the phrases are in a table of bits."""
     at = hashes >> np.uint64(64 - BITS)
     return (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
@@ -103,38 +102,70 @@ def bit_of(languages: pd.Series, phrases: pd.Series) -> pd.Series:
     return pd.Series((hashes >> np.uint64(64 - BITS)).astype(np.int64))
 
 
-def phrase_counts(block: bytes, language: str, proposed: np.ndarray | None,
-                  counted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Occurrences of the block's phrases whose shorter parts are both proposed.
+def _tokens(block: bytes, language: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The block's different words, their hashes, and which word is at each place.
 
-    What an earlier pass with the proposals ``counted`` has counted is left out. Single
-    words, and the number of all words (as an empty phrase), are counted in the first
-    pass, which has no such table.
+    The first word is the sign that ends a piece.
     """
     tokens = pc.ascii_split_whitespace(pa.array([b". " + block.replace(_BREAK, b" . ")]).cast(pa.string()))
     tokens = tokens.flatten()
     tokens = tokens.filter(pc.not_equal(tokens, "")).dictionary_encode()
     words = tokens.dictionary
     hashed = _word_hashes(words.to_numpy(zero_copy_only=False), np.array([language], object))
+    return words, hashed, tokens.indices.to_numpy().astype(np.int64)
+
+
+def _extendable(hashed: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that can still grow: the places where phrases begin, and their hashes."""
+    word, inside = hashed[at], at > 0
+    hashes, whole = word, inside
+    for length in range(1, LONGEST):
+        if length > 1:
+            hashes = _longer(hashes[:-1], word[length - 1:])
+            whole = whole[:-1] & inside[length - 1:]
+        places = np.flatnonzero(whole)
+        yield places, hashes[places]
+
+
+def _near(missed: np.ndarray, hashed: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether each place can be part of a phrase that contains a missed one."""
+    near = np.zeros(len(at), bool)
+    for length, (places, hashes) in enumerate(_extendable(hashed, at), 1):
+        around = np.add.outer(places[_has(missed, hashes)], np.arange(length - LONGEST, LONGEST))
+        near[around.clip(0, len(at) - 1)] = True
+    return near
+
+
+def phrase_counts(block: bytes, language: str, proposed: np.ndarray,
+                  frequent: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Occurrences of the block's phrases whose shorter parts are both proposed.
+
+    Single words, and the number of all words (as an empty phrase), are counted too.
+    With the table of phrases that such a pass found to be ``frequent``, only phrases
+    that it left out are counted: those whose shorter parts are frequent, or were left
+    out as well.
+    """
+    words, hashed, at = _tokens(block, language)
+    if frequent is None:
+        yield _batch(language, pa.array([""]), np.array([np.count_nonzero(at)]))
+    else:
+        at = np.where(_near(frequent & ~proposed, hashed, at), at, 0)
     # For each place: the phrase of the current length that begins there, or -1.
-    at = tokens.indices.to_numpy().astype(np.int64)
-    n = np.bincount(at)
+    at = np.where(at > 0, at, -1)
+    n = np.bincount(at[at >= 0], minlength=len(words))
     names, hashes, last = words, hashed, np.arange(len(words))
-    seen = np.full(len(words), counted is not None)
-    new = ~seen
-    new[0] = False
-    if counted is None:
-        yield _batch(language, pa.array([""]), np.array([len(at) - n[0]]))
+    seen = np.full(len(words), frequent is not None)
     for length in range(1, LONGEST + 1):
+        new = ~seen & (n > 0)
         if new.any():
             yield _batch(language, names.filter(pa.array(new)), n[new])
         if length == LONGEST:
             return
-        # Parts from which the earlier pass and this one go on to longer phrases.
-        seen &= _has(counted, hashes)
-        usable = _has(proposed, hashes)
-        if length == 1:
-            usable[0] = False
+        if frequent is None:
+            usable = _has(proposed, hashes)
+        else:
+            usable = ~seen | _has(frequent, hashes)
+            seen &= _has(proposed, hashes)
         at = np.where((at >= 0) & usable[at], at, -1)
         both = (at[:-1] >= 0) & (at[1:] >= 0)
         found, pairs = pd.factorize(at[:-1][both] * len(hashes) + at[1:][both])
@@ -145,7 +176,6 @@ def phrase_counts(block: bytes, language: str, proposed: np.ndarray | None,
         at[both] = found
         first, second = np.divmod(pairs, len(hashes))
         seen = seen[first] & seen[second]
-        new = ~seen
         last = last[second]
         hashes = _longer(hashes[first], hashed[last])
         names = pc.binary_join_element_wise(names.take(pa.array(first)), words.take(pa.array(last)), " ")
@@ -157,30 +187,34 @@ def _batch(language: str, names: pa.Array, n: np.ndarray) -> pa.RecordBatch:
         ["lang", "phrase", "n"])
 
 
-def _counted(docs: DataFrame, proposed: np.ndarray, counted: np.ndarray | None) -> DataFrame:
+def _blocks_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, str]]:
+    for batch in batches:
+        for language in pc.unique(batch["lang"]).to_pylist():
+            own = batch.filter(pc.equal(batch["lang"], language))
+            for block in blocks(x.as_py() for x in own["text"]):
+                yield block, language
+
+
+def _counted(docs: DataFrame, *tables: np.ndarray) -> DataFrame:
     """One pass over all texts; see ``phrase_counts``."""
     # Mostly zeros while phrases are few, so every executor gets them compressed.
-    tables = docs.sparkSession.sparkContext.broadcast(
-        [None if table is None else zlib.compress(table, 1) for table in (proposed, counted)])
+    sent = docs.sparkSession.sparkContext.broadcast([zlib.compress(table, 1) for table in tables])
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_tables = [table and np.frombuffer(zlib.decompress(table), np.uint8) for table in tables.value]
-        for batch in batches:
-            for language in pc.unique(batch["lang"]).to_pylist():
-                own = batch.filter(pc.equal(batch["lang"], language))
-                for block in blocks(x.as_py() for x in own["text"]):
-                    yield from phrase_counts(block, language, *own_tables)
+        own_tables = [np.frombuffer(zlib.decompress(table), np.uint8) for table in sent.value]
+        for block, language in _blocks_by_language(batches):
+            yield from phrase_counts(block, language, *own_tables)
 
     found = docs.mapInArrow(task, "lang string, phrase string, n long")
     # A task has few phrases twice, so counting before the exchange would gain little.
     return found.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _bits_of(found: DataFrame) -> np.ndarray:
-    """The table of bits of these phrases: 8 MB, however many they are."""
-    at = bit_of("lang", "phrase") + 1
-    held = found.where("phrase != ''").select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+def _table_of(bits: DataFrame) -> np.ndarray:
+    """The table with these bits (``at``) set: 8 MB, however many they are."""
+    at = F.col("at") + 1
+    held = bits.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
     table = np.zeros(1 << (BITS - 3), np.uint8)
     for row in held.toLocalIterator():
         bits = np.frombuffer(row["bits"], np.uint8)
@@ -188,22 +222,34 @@ def _bits_of(found: DataFrame) -> np.ndarray:
     return table
 
 
+def propose(sample: DataFrame, min_count: int) -> np.ndarray:
+    """The table of phrases with at least ``min_count`` occurrences in a sample.
+
+    Phrases of LONGEST words are left out, as none contains them. Hashes stand for the
+    phrases, since a proposal needs no name.
+    """
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, language in _blocks_by_language(batches):
+            _, hashed, at = _tokens(block, language)
+            hashes, n = np.unique(np.concatenate([own for _, own in _extendable(hashed, at)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    found = sample.mapInArrow(task, "hash long, n long").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
+    return _table_of(found.where(F.col("n") >= min_count).select(
+        F.shiftrightunsigned("hash", 64 - BITS).alias("at")))
+
+
 def frequent_phrases(docs: DataFrame, min_count: int, proposed: np.ndarray) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of every phrase of up to LONGEST words with at least
     ``min_count`` occurrences, counted over all of ``docs`` (``lang`` and ``text``). The
     empty phrase counts all words of its language."""
-    passes, counted = [], None
-    while True:
-        passes.append(stored(_counted(docs, proposed, counted).where(
-            (F.col("n") >= min_count) | (F.col("phrase") == ""))))
-        grown = proposed | _bits_of(passes[-1])
-        if (grown == proposed).all():
-            break
-        counted, proposed = proposed, grown
-    found = passes[0]
-    for other in passes[1:]:
-        found = found.union(other)
-    return found
+    enough = (F.col("n") >= min_count) | (F.col("phrase") == "")
+    found = stored(_counted(docs, proposed).where(enough))
+    extendable = (F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < LONGEST)
+    frequent = _table_of(found.where(extendable).select(bit_of("lang", "phrase").alias("at")))
+    if not (frequent & ~proposed).any():
+        return found
+    return found.union(stored(_counted(docs, proposed, frequent).where(enough)))
 
 
 def _scored(found: DataFrame) -> DataFrame:
@@ -251,9 +297,8 @@ def mine_phrases(docs: DataFrame, text: str = "text", language: str = "lang",
     """
     rows = docs.select(F.coalesce(docs[language].cast("string"), F.lit("und")).alias("lang"),
                        docs[text].alias("text"))
-    nothing = np.zeros(1 << (BITS - 3), np.uint8)
-    sample = frequent_phrases(rows.sample(1 / SAMPLE_ONE_IN, seed=11), SAMPLE_MIN_COUNT, nothing)
-    found = frequent_phrases(rows, min_count, _bits_of(sample))
+    proposed = propose(rows.sample(1 / SAMPLE_ONE_IN, seed=11), SAMPLE_MIN_COUNT)
+    found = frequent_phrases(rows, min_count, proposed)
 
     scored = stored(_scored(found))
     longer = (scored.where("length > 2")

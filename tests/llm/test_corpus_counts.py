@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 from ledgerlens.llm import phrases
 from ledgerlens.llm.filter_audit import audit_filters
@@ -82,13 +83,31 @@ def test_long_texts_are_cut_where_pieces_end(monkeypatch):
 
 
 def test_failures_of_the_border_are_followed(spark, monkeypatch):
-    """Nothing is proposed, so every longer phrase is found by a pass of its own."""
+    """Nothing is proposed, so every longer phrase is found by a second pass."""
     monkeypatch.setattr(phrases, "SAMPLE_MIN_COUNT", 10**9)
     docs = spark.createDataFrame([("a b c d. " * 40, "en")], "text string, lang string")
     found = phrases.mine_phrases(docs).collect()
     assert [(r.phrase, r.a, r.l, r.r, r.n, r.score) for r in found] == [("a b c d", 40, 40, 40, 160, 1000000)]
 
 
+@pytest.mark.parametrize("share", [0, 0.5, 0.9])
+def test_two_passes_find_whatever_the_sample_missed(spark, texts, share, monkeypatch):
+    """Only a share of the frequent phrases is proposed, so phrases of all lengths are missed."""
+    count, propose, passes = phrases._counted, phrases.propose, []
+
+    def thinned(sample, min_count):
+        table = propose(docs.select("lang", "text"), 1)
+        kept = np.random.default_rng(3).random(len(table)) < share
+        return np.where(kept, table, 0).astype(np.uint8)
+
+    monkeypatch.setattr(phrases, "propose", thinned)
+    monkeypatch.setattr(phrases, "_counted", lambda *args: passes.append(args) or count(*args))
+    docs = spark.createDataFrame([(i, t, lang or "und") for i, t, lang in texts], "doc_id long, text string, lang string")
+    found = sorted(tuple(r) for r in phrases.mine_phrases(docs, min_count=12, top=40).collect())
+    assert found == brute_phrases(texts, 12, 40)
+    assert len(passes) == 2
+
+
 def test_phrases_of_an_empty_table(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "text string, lang string")).isEmpty()
 
